@@ -46,12 +46,14 @@ def attribute_orders(carts: DataFrame, orders: DataFrame, spec: BuildSpec) -> Da
     )
 
 
-def lookup_conversion(clicks: DataFrame, rates: DataFrame, spec: BuildSpec) -> DataFrame:
+def lookup_conversion(
+    clicks: DataFrame, rates: DataFrame, spec: BuildSpec, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Each clean click with its expected orders from the conversion-rate lookup.
 
     A left equi-join on (hid, cpa, home flag). The lookup has a fixed size, so
     it is broadcast behind a row-count check; a key present twice gives two
-    rows. NULL keys never match.
+    rows. NULL keys never match. ``extra_columns`` of the click are kept too.
     """
     lookup = checked_broadcast(rates.select(*LOOKUP_KEYS, "aconv_b"), RATES_BROADCAST_MAX_ROWS)
     return clicks.join(lookup, list(LOOKUP_KEYS), "left").select(
@@ -63,4 +65,5 @@ def lookup_conversion(clicks: DataFrame, rates: DataFrame, spec: BuildSpec) -> D
         click_price_conversion("price", spec).alias("click_price_rub"),
         "test_buckets",
         F.col("aconv_b").cast("decimal(18,8)").alias("orders_num"),
+        *extra_columns,
     )

@@ -61,9 +61,12 @@ def cube_metric_columns() -> list[Column]:
 
 
 def split_id_column(num_splits: Column | int) -> Column:
-    """Slot folded into a split by remainder; NULL when the slot is missing or not digits."""
-    n = num_splits if isinstance(num_splits, Column) else F.lit(num_splits)
-    return digits_to_int("test_bucket_split_id", "long") % n.cast("long")
+    """Slot folded into a split by remainder; NULL when the slot is missing or not digits.
+
+    A split count below 1 has no splits, so every slot folds into NULL.
+    """
+    n = (num_splits if isinstance(num_splits, Column) else F.lit(num_splits)).cast("long")
+    return F.when(n >= 1, F.try_mod(digits_to_int("test_bucket_split_id", "long"), n))
 
 
 def bucket_id_column() -> Column:
