@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from armlift.config import BOX_METRICS, ExperimentSpec
 from armlift.operators import metrics, report, stats
 from armlift.plans.inputs import (
+    FACT_BUILD_CTES_SQL,
     FIFTY_SPLIT_EXPERIMENT,
     HOME_REGION_EXPERIMENT,
     STANDARD_EXPERIMENT,
+    digits_int_sql,
     facts_from_logs,
 )
 from armlift.sources import tables
@@ -148,3 +150,214 @@ def request_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def significance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, level and pair: metrics found significant by each test."""
     return report.significance_summary(analyze_experiments(spark, data_dir))
+
+
+# DuckDB reference SQL of the jobs above, over the input tables as views.
+
+_NULL_SAFE = {
+    "cpc_clicks_num": "BIGINT",
+    "cpa_clicks_num": "BIGINT",
+    "cpc_clicks_price": "DECIMAL(30,2)",
+    "cpc_orders_num": "DECIMAL(28,8)",
+    "cpa_orders_num": "BIGINT",
+    "cpa_order_is_billed_num": "BIGINT",
+    "cpa_order_is_billed_revenue": "DECIMAL(31,2)",
+    "all_clicks_num": "BIGINT",
+    "all_money": "DECIMAL(32,2)",
+    "all_orders": "DECIMAL(28,8)",
+}
+
+CUBE_METRICS_SQL = """
+  count(*) FILTER (WHERE click_type = 'cpc') AS cpc_clicks_num,
+  count(*) FILTER (WHERE click_type = 'cpa') AS cpa_clicks_num,
+  CAST(sum(CASE WHEN click_type = 'cpc' THEN click_price_rub ELSE 0 END) AS DECIMAL(30,2)) AS cpc_clicks_price,
+  CAST(sum(CASE WHEN click_type = 'cpc' THEN orders_num ELSE 0 END) AS DECIMAL(28,8)) AS cpc_orders_num,
+  CAST(sum(CASE WHEN click_type = 'cpa' THEN orders_num ELSE 0 END) AS BIGINT) AS cpa_orders_num,
+  CAST(sum(CASE WHEN click_type = 'cpa' THEN order_is_billed ELSE 0 END) AS BIGINT) AS cpa_order_is_billed_num,
+  CAST(sum(CASE WHEN click_type = 'cpa' THEN revenue_is_billed_rub ELSE 0 END) AS DECIMAL(31,2))
+    AS cpa_order_is_billed_revenue,
+  count(*) AS all_clicks_num,
+  CAST(coalesce(sum(click_price_rub), 0) + coalesce(sum(revenue_is_billed_rub), 0) AS DECIMAL(32,2)) AS all_money,
+  CAST(coalesce(sum(orders_num), 0) AS DECIMAL(28,8)) AS all_orders"""
+
+
+def _spec_cube_ctes(spec: ExperimentSpec) -> str:
+    """CTEs ``cube``, ``rollup`` and ``samples`` of one request, after the fact build."""
+    segment = "" if spec.segment_geo_id is None else f" AND geo_id = {spec.segment_geo_id}"
+    ids = ", ".join(str(b) for b in spec.bucket_ids())
+    return f""",
+cube_rows AS (
+  SELECT *, {digits_int_sql("test_bucket_id")} AS bucket,
+         CASE WHEN regexp_full_match(test_bucket_split_id, '[0-9]+')
+              THEN TRY_CAST(test_bucket_split_id AS BIGINT) % {spec.num_splits} END AS split_id
+  FROM facts
+  WHERE pp_market AND day BETWEEN DATE '{spec.start_day}' AND DATE '{spec.end_day}'{segment}
+),
+cube AS (
+  SELECT bucket AS test_bucket_id, split_id, pp_do, pp_km, pp_market,{CUBE_METRICS_SQL}
+  FROM cube_rows WHERE bucket IN ({ids})
+  GROUP BY bucket, split_id, pp_do, pp_km, pp_market
+),
+{_ROLLUP_AND_SAMPLES_CTES}"""
+
+
+def _rollup_select(level: str, keys: str) -> str:
+    sums = ",\n    ".join(
+        f"CAST(CASE WHEN count({m}) = count(*) THEN sum({m}) END AS {t}) AS {m}" for m, t in _NULL_SAFE.items()
+    )
+    return f"""  SELECT {keys}'{level}' AS pplevel, test_bucket_id, split_id,
+    {sums}
+  FROM cube WHERE {level} GROUP BY {keys}test_bucket_id, split_id"""
+
+
+def _rollup_and_samples(keys: str) -> str:
+    rollup = "\n  UNION ALL\n".join(_rollup_select(level, keys) for level in ("pp_do", "pp_km", "pp_market"))
+    samples = "\n  UNION ALL\n".join(
+        f"  SELECT {keys}pplevel, test_bucket_id, split_id, '{m}' AS param, CAST({m} AS DECIMAL(38,8)) AS value"
+        f" FROM rollup"
+        for m in _NULL_SAFE
+    )
+    return f"rollup AS (\n{rollup}\n),\nsamples AS (\n{samples}\n)"
+
+
+_ROLLUP_AND_SAMPLES_CTES = _rollup_and_samples("")
+
+_ARM_SUMMARY_SELECT = """
+  SELECT {keys}pplevel, test_bucket_id, param, count(*) AS n_samples, count(value) AS n_values,
+         CASE WHEN count(value) = count(*) THEN CAST(sum(value) AS DOUBLE) / count(*) END AS mean,
+         CAST(sum(value) AS DOUBLE) / count(value) AS mean_non_null,
+         var_samp(CAST(value AS DOUBLE)) AS var_samp
+  FROM samples GROUP BY {keys}pplevel, test_bucket_id, param"""
+
+
+def _pairs_and_grid(spec: ExperimentSpec) -> str:
+    pairs = ", ".join(f"({c}, {t})" for c in dict.fromkeys(spec.control_ids) for t in dict.fromkeys(spec.test_ids))
+    params = ", ".join(f"('{m}')" for m in _NULL_SAFE)
+    return f""",
+pairs AS (SELECT * FROM (VALUES {pairs}) p(control_id, test_id)),
+grid AS (
+  SELECT l.pplevel, p.control_id, p.test_id, m.param
+  FROM (VALUES ('pp_do'), ('pp_km'), ('pp_market')) l(pplevel), pairs p, (VALUES {params}) m(param)
+),
+arms AS ({_ARM_SUMMARY_SELECT.format(keys="")}
+)"""
+
+
+_WELCH_CTES = """,
+welch_inputs AS (
+  SELECT g.pplevel, g.control_id, g.test_id, g.param,
+         coalesce(t.n_values, 0) AS n_test, coalesce(c.n_values, 0) AS n_control,
+         t.mean_non_null AS m1, c.mean_non_null AS m2,
+         t.var_samp / t.n_values AS a, c.var_samp / c.n_values AS b
+  FROM grid g
+  LEFT JOIN arms t ON t.pplevel = g.pplevel AND t.param = g.param AND t.test_bucket_id = g.test_id
+  LEFT JOIN arms c ON c.pplevel = g.pplevel AND c.param = g.param AND c.test_bucket_id = g.control_id
+),
+welch AS (
+  SELECT *,
+         CASE WHEN n_test >= 2 AND n_control >= 2 AND a + b > 0 THEN (m1 - m2) / sqrt(a + b) END AS t,
+         CASE WHEN n_test >= 2 AND n_control >= 2 AND a + b > 0
+              THEN (a + b) * (a + b) / (a * a / (n_test - 1) + b * b / (n_control - 1)) END AS df
+  FROM welch_inputs
+),
+welch_integral AS (
+  SELECT pplevel, control_id, test_id, param,
+         sum(CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+             * pow(cos(i * atan(abs(t) / sqrt(df)) / 2000.0), df - 1))
+           * atan(abs(t) / sqrt(df)) / 2000.0 / 3.0 AS integral
+  FROM welch, range(2001) r(i)
+  WHERE t IS NOT NULL
+  GROUP BY pplevel, control_id, test_id, param, t, df
+),
+welch_p AS (
+  SELECT w.*, 1 - 2 * exp(lgamma((w.df + 1) / 2) - lgamma(w.df / 2)) / sqrt(pi()) * i.integral AS p_value
+  FROM welch w LEFT JOIN welch_integral i USING (pplevel, control_id, test_id, param)
+)"""
+
+_POOLED_CTES = """,
+pooled AS (
+  SELECT s.pplevel, p.control_id, p.test_id, s.param, 'test' AS arm, s.split_id, s.value
+  FROM samples s JOIN pairs p ON s.test_bucket_id = p.test_id WHERE s.value IS NOT NULL
+  UNION ALL
+  SELECT s.pplevel, p.control_id, p.test_id, s.param, 'control' AS arm, s.split_id, s.value
+  FROM samples s JOIN pairs p ON s.test_bucket_id = p.control_id WHERE s.value IS NOT NULL
+),
+midranks AS (
+  SELECT pplevel, control_id, test_id, param, arm, split_id, CAST(value AS DOUBLE) AS value,
+         CAST(rank() OVER (PARTITION BY pplevel, control_id, test_id, param ORDER BY value)
+              + (count(*) OVER (PARTITION BY pplevel, control_id, test_id, param, value) - 1) / 2.0 AS DOUBLE)
+           AS midrank
+  FROM pooled
+)"""
+
+
+def _box_select(keys: str, metrics: tuple[str, ...]) -> str:
+    names = ", ".join(f"'{m}'" for m in metrics)
+    return f""",
+box_values AS (
+  SELECT {keys}pplevel, test_bucket_id, param, CAST(value AS DOUBLE) AS v FROM samples WHERE param IN ({names})
+),
+box_quartiles AS (
+  SELECT {keys}pplevel, test_bucket_id, param, count(v) AS n,
+         quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM box_values GROUP BY {keys}pplevel, test_bucket_id, param
+)
+SELECT {keys}pplevel, test_bucket_id, param, n,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low, q1, median, q3,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       CASE WHEN n > 0 THEN coalesce(list_sort(list(v) FILTER (WHERE v < q1 - 1.5 * (q3 - q1)
+                                                         OR v > q3 + 1.5 * (q3 - q1))), []::DOUBLE[]) END
+         AS outliers
+FROM box_quartiles JOIN box_values USING ({keys}pplevel, test_bucket_id, param)
+GROUP BY {keys}pplevel, test_bucket_id, param, n, q1, median, q3"""
+
+
+_STANDARD = f"WITH {FACT_BUILD_CTES_SQL}" + _spec_cube_ctes(STANDARD_EXPERIMENT)
+
+EXPERIMENT_CUBE_SQL = _STANDARD + "\nSELECT * FROM cube"
+
+LEVEL_ROLLUP_SQL = _STANDARD + "\nSELECT * FROM rollup"
+
+UNPIVOT_METRICS_SQL = _STANDARD + "\nSELECT * FROM samples"
+
+ARM_SUMMARY_SQL = _STANDARD + _pairs_and_grid(STANDARD_EXPERIMENT) + "\nSELECT * FROM arms"
+
+POOLED_MIDRANKS_SQL = _STANDARD + _pairs_and_grid(STANDARD_EXPERIMENT) + _POOLED_CTES + "\nSELECT * FROM midranks"
+
+WELCH_T_TEST_SQL = (
+    _STANDARD
+    + _pairs_and_grid(STANDARD_EXPERIMENT)
+    + _WELCH_CTES
+    + """
+SELECT pplevel, CAST(control_id AS INTEGER) AS control_id, CAST(test_id AS INTEGER) AS test_id, param,
+       CAST(n_test AS BIGINT) AS n_test, CAST(n_control AS BIGINT) AS n_control, t, df, p_value
+FROM welch_p"""
+)
+
+BOX_SUMMARY_SQL = _STANDARD + _box_select("", BOX_METRICS)
+
+_REQUEST_CUBE_CTES = f"""WITH {FACT_BUILD_CTES_SQL},
+request_buckets AS (
+  SELECT request_id, unnest(list_distinct(list_concat(test_ids, control_ids))) AS bucket,
+         start_day, end_day, num_splits, segment_geo_id
+  FROM analysis_requests
+),
+cube_rows AS (
+  SELECT f.*, r.request_id,
+         CASE WHEN regexp_full_match(f.test_bucket_split_id, '[0-9]+') AND r.num_splits >= 1
+              THEN TRY_CAST(f.test_bucket_split_id AS BIGINT) % r.num_splits END AS split_id,
+         r.bucket
+  FROM facts f JOIN request_buckets r ON {digits_int_sql("f.test_bucket_id")} = r.bucket
+  WHERE f.pp_market AND f.day BETWEEN r.start_day AND r.end_day
+    AND (r.segment_geo_id IS NULL OR f.geo_id = r.segment_geo_id)
+),
+cube AS (
+  SELECT request_id, bucket AS test_bucket_id, split_id, pp_do, pp_km, pp_market,{CUBE_METRICS_SQL}
+  FROM cube_rows
+  GROUP BY request_id, bucket, split_id, pp_do, pp_km, pp_market
+),
+{_rollup_and_samples("request_id, ")}"""
+
+REQUEST_CUBES_SQL = _REQUEST_CUBE_CTES + "\nSELECT * FROM cube"
+
+REQUEST_BOX_SUMMARIES_SQL = _REQUEST_CUBE_CTES + _box_select("request_id, ", BOX_METRICS)

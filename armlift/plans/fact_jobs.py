@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from armlift.operators import attribution, facts
-from armlift.plans.inputs import STANDARD_BUILD, clean_carts, clean_clicks, valid_orders
+from armlift.plans.inputs import FACT_BUILD_CTES_SQL, STANDARD_BUILD, clean_carts, clean_clicks, valid_orders
 from armlift.sources import tables
 
 
@@ -48,3 +48,47 @@ def placement_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.placement_flags(
         tables.scan_cart_events(spark, data_dir), tables.scan_click_events(spark, data_dir), STANDARD_BUILD.levels
     )
+
+
+# DuckDB reference SQL of the jobs above, over the input tables as views.
+_WITH = f"WITH {FACT_BUILD_CTES_SQL}\n"
+
+CLEAN_CART_EVENTS_SQL = _WITH + "SELECT * FROM clean_cart_events"
+
+CLEAN_CLICK_EVENTS_SQL = _WITH + "SELECT * FROM clean_click_events"
+
+VALID_ORDER_LINES_SQL = _WITH + "SELECT * FROM valid_order_lines"
+
+ATTRIBUTE_ORDERS_SQL = _WITH + "SELECT * FROM attribute_orders"
+
+LOOKUP_CONVERSION_SQL = _WITH + (
+    "SELECT event_id, show_uid, day, pp, geo_id, click_price_rub, test_buckets, orders_num FROM lookup_conversion"
+)
+
+EXPLODE_BUCKETS_SQL = _WITH + """,
+events AS (
+  SELECT 'cpa' AS click_type, event_id, string_split(test_buckets, ';') AS pieces FROM clean_cart_events
+  UNION ALL
+  SELECT 'cpc' AS click_type, event_id, string_split(test_buckets, ';') AS pieces FROM clean_click_events
+),
+tokens AS (
+  SELECT click_type, event_id, unnest(pieces) AS token, generate_subscripts(pieces, 1) - 1 AS token_pos FROM events
+)
+SELECT click_type, event_id, CAST(token_pos AS INTEGER) AS token_pos,
+       string_split(token, ',')[1] AS test_bucket_id, string_split(token, ',')[3] AS test_bucket_split_id
+FROM tokens"""
+
+PLACEMENT_FLAGS_SQL = _WITH + """
+SELECT DISTINCT pp, pp_do, pp_km, pp_market FROM (
+  SELECT pp,
+         coalesce(pp IN ({do}), false) AS pp_do,
+         coalesce(pp IN ({km}), false) AS pp_km,
+         coalesce(pp IN ({market}), false) AS pp_market
+  FROM (SELECT pp FROM cart_log UNION ALL SELECT pp FROM click_log) codes
+) flagged""".format(
+    do=", ".join(map(str, STANDARD_BUILD.levels["pp_do"])),
+    km=", ".join(map(str, STANDARD_BUILD.levels["pp_km"])),
+    market=", ".join(map(str, STANDARD_BUILD.levels["pp_market"])),
+)
+
+BUILD_CLICK_FACTS_SQL = _WITH + "SELECT * FROM facts"

@@ -70,3 +70,87 @@ def clean_clicks(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_
 
 def valid_orders(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> DataFrame:
     return cleaning.valid_order_lines(tables.scan_order_lines(spark, data_dir), spec)
+
+
+def _codes(codes) -> str:
+    return ", ".join(str(c) for c in codes)
+
+
+def _event_cte(table: str, extra: str) -> str:
+    return f"""
+  SELECT event_id, show_uid, day, pp, geo_id, price, test_buckets, ware_md5, block_id{extra}
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY ware_md5, block_id ORDER BY event_id) AS rn
+    FROM {table}
+    WHERE day BETWEEN DATE '{STANDARD_BUILD.start_day}' AND DATE '{STANDARD_BUILD.end_day}'
+      AND (filter_code IS NULL OR filter_code = 0)
+      AND (state_code IS NULL OR state_code = 1)
+      AND show_uid IS NOT NULL AND show_uid <> ''
+      AND test_buckets IS NOT NULL AND test_buckets <> ''
+  ) ranked
+  WHERE rn = 1"""
+
+
+_LEVELS = STANDARD_BUILD.levels
+
+# DuckDB reference SQL of the standard fact build, as a list of named CTEs:
+# clean_cart_events, clean_click_events, valid_order_lines, attribute_orders,
+# lookup_conversion, channel_rows, fact_tokens and facts. Used as the shared
+# prefix of the reference SQL of every job that reads the facts.
+FACT_BUILD_CTES_SQL = f"""
+clean_cart_events AS ({_event_cte("cart_log", "")}
+),
+clean_click_events AS ({_event_cte("click_log", ", hid, cpa, CASE WHEN geo_id = 213 THEN 1 ELSE 0 END AS is_home_region")}
+),
+valid_order_lines AS (
+  SELECT order_id, line_no, show_uid, creation_day,
+         CASE WHEN order_is_billed = 1 THEN 1 ELSE 0 END AS order_is_billed,
+         CAST(CASE WHEN order_is_billed = 1 THEN item_revenue * 30 ELSE 0 END AS DECIMAL(21,2)) AS revenue_is_billed_rub
+  FROM order_log
+  WHERE creation_day BETWEEN DATE '{STANDARD_BUILD.start_day}' AND DATE '{STANDARD_BUILD.order_end_day}'
+    AND NOT order_is_fake AND NOT buyer_is_fake AND NOT shop_is_fake
+    AND show_uid IS NOT NULL AND show_uid <> ''
+),
+attribute_orders AS (
+  SELECT c.event_id, c.show_uid, c.day, c.pp, c.geo_id,
+         CAST(c.price * 0.3 AS DECIMAL(20,2)) AS click_price_rub, c.test_buckets,
+         CASE WHEN o.order_id IS NOT NULL THEN 1 ELSE 0 END AS orders_num,
+         CASE WHEN o.order_id IS NOT NULL THEN o.order_is_billed ELSE 0 END AS order_is_billed,
+         CAST(CASE WHEN o.order_id IS NOT NULL THEN o.revenue_is_billed_rub ELSE 0 END AS DECIMAL(21,2))
+           AS revenue_is_billed_rub
+  FROM clean_cart_events c LEFT JOIN valid_order_lines o ON c.show_uid = o.show_uid
+),
+lookup_conversion AS (
+  SELECT c.event_id, c.show_uid, c.day, c.pp, c.geo_id,
+         CAST(c.price * 0.3 AS DECIMAL(20,2)) AS click_price_rub, c.test_buckets,
+         CAST(r.aconv_b AS DECIMAL(18,8)) AS orders_num, c.hid
+  FROM clean_click_events c LEFT JOIN conversion_rates r
+    ON c.hid = r.hid AND c.cpa = r.cpa AND c.is_home_region = r.is_home_region
+),
+channel_rows AS (
+  SELECT show_uid, 'cpa' AS click_type, day, pp, geo_id, click_price_rub,
+         CAST(orders_num AS DECIMAL(18,8)) AS orders_num, order_is_billed, revenue_is_billed_rub, test_buckets
+  FROM attribute_orders
+  UNION ALL
+  SELECT show_uid, 'cpc' AS click_type, day, pp, geo_id, click_price_rub, orders_num,
+         CAST(NULL AS INTEGER) AS order_is_billed, CAST(NULL AS DECIMAL(21,2)) AS revenue_is_billed_rub, test_buckets
+  FROM lookup_conversion
+),
+fact_tokens AS (
+  SELECT *, unnest(string_split(test_buckets, ';')) AS token FROM channel_rows
+),
+facts AS (
+  SELECT show_uid, click_type, day, pp, geo_id, click_price_rub, orders_num, order_is_billed,
+         revenue_is_billed_rub,
+         string_split(token, ',')[1] AS test_bucket_id,
+         string_split(token, ',')[3] AS test_bucket_split_id,
+         coalesce(pp IN ({_codes(_LEVELS["pp_do"])}), false) AS pp_do,
+         coalesce(pp IN ({_codes(_LEVELS["pp_km"])}), false) AS pp_km,
+         coalesce(pp IN ({_codes(_LEVELS["pp_market"])}), false) AS pp_market
+  FROM fact_tokens
+)"""
+
+
+def digits_int_sql(column: str, type_name: str = "INTEGER") -> str:
+    """DuckDB text of the integer value of a digits-only column, NULL otherwise."""
+    return f"CASE WHEN regexp_full_match({column}, '[0-9]+') THEN TRY_CAST({column} AS {type_name}) END"
