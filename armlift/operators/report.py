@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from armlift.config import BOX_METRICS, ExperimentSpec
 from armlift.operators import metrics, stats
+from armlift.session import cut_lineage
 
 REPORT_COLUMNS = [
     "pplevel",
@@ -37,8 +38,14 @@ def spec_cube(facts: DataFrame, spec: ExperimentSpec, where: Column | None = Non
 
 
 def samples_long(cube: DataFrame) -> DataFrame:
-    """Per-level samples of a request-keyed cube, in long form."""
-    return metrics.unpivot_metrics(metrics.level_rollup(cube, KEYS), KEYS)
+    """Per-level samples of a request-keyed cube, in long form.
+
+    The samples hold one row per request, level, bucket, split and metric, a
+    size set by the requests and not by the data. They are stored once so
+    the statistics branches that all read them do not each rebuild the
+    facts.
+    """
+    return cut_lineage(metrics.unpivot_metrics(metrics.level_rollup(cube, KEYS), KEYS))
 
 
 def report_from_cube(cube: DataFrame, requests: DataFrame) -> DataFrame:

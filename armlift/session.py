@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -65,3 +65,17 @@ def shared_root(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/") + "/armlift"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Stores ``df`` in the checkpoint folder and returns a plan that reads it back.
+
+    Used where several branches of one plan read the same small, derived
+    table: they then read the stored copy instead of each re-running the
+    scans and shuffles behind it, and a lost executor re-reads the stored
+    copy instead of recomputing that lineage. Without a checkpoint folder
+    the plan is returned as it is.
+    """
+    if not checkpoint_folder(df.sparkSession):
+        return df
+    return df.checkpoint(eager=True)
