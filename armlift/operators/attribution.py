@@ -19,11 +19,14 @@ def click_price_conversion(price: str, spec: BuildSpec):
     return (F.col(price).cast("decimal(20,0)") * F.lit(spec.price_factor)).cast("decimal(20,2)")
 
 
-def attribute_orders(carts: DataFrame, orders: DataFrame, spec: BuildSpec) -> DataFrame:
+def attribute_orders(
+    carts: DataFrame, orders: DataFrame, spec: BuildSpec, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Each clean cart event joined to every valid order line of its impression.
 
     A left equi-join on show_uid: an event with k lines gives k rows (many to
     many), an event without lines gives one row with zero orders.
+    ``extra_columns`` of the cart event are kept too.
     """
     lines = orders.select(
         "show_uid",
@@ -43,6 +46,7 @@ def attribute_orders(carts: DataFrame, orders: DataFrame, spec: BuildSpec) -> Da
         F.when(matched, F.lit(1)).otherwise(F.lit(0)).alias("orders_num"),
         F.when(matched, F.col("_billed")).otherwise(F.lit(0)).alias("order_is_billed"),
         F.when(matched, F.col("_revenue")).otherwise(F.lit(0)).cast("decimal(21,2)").alias("revenue_is_billed_rub"),
+        *extra_columns,
     )
 
 
@@ -67,3 +71,52 @@ def lookup_conversion(
         F.col("aconv_b").cast("decimal(18,8)").alias("orders_num"),
         *extra_columns,
     )
+
+
+def estimate_conversion_rates(clicks: DataFrame, attributed_carts: DataFrame, spec: BuildSpec) -> DataFrame:
+    """Expected orders per click by category, home flag and offer flag, from the logs.
+
+    Clicks and order lines share no impression: orders reach the logs only
+    through cart events, which carry the offer but not its category. So each
+    offer's conversion in a region is estimated as its attributed order
+    lines over its clean clicks there, and a key's rate is the click-weighted
+    average of the rates of the offers clicked under it:
+
+        rate(key) = sum over offers of orders(offer) * clicks(offer, key) / clicks(offer)
+                    divided by clicks(key)
+
+    Both sides are aggregated per offer before they meet, so the join holds
+    one row per offer, region and key and a hot offer costs a few hundred
+    rows. Clicks without a category or offer flag, and rows without an offer,
+    cannot be placed and are left out.
+    """
+    home = "is_home_region"
+    offer_keys = ["ware_md5", home]
+    per_key = (
+        clicks.where(F.col("ware_md5").isNotNull() & F.col("hid").isNotNull() & F.col("cpa").isNotNull())
+        .groupBy(*offer_keys, "hid", "cpa")
+        .agg(F.count(F.lit(1)).alias("key_clicks"))
+    )
+    per_offer = per_key.groupBy(*offer_keys).agg(F.sum("key_clicks").alias("offer_clicks"))
+    orders = (
+        attributed_carts.where(F.col("ware_md5").isNotNull())
+        .withColumn(home, F.col("geo_id").eqNullSafe(F.lit(spec.home_geo_id)).cast("int"))
+        .groupBy(*offer_keys)
+        .agg(F.sum("orders_num").alias("offer_orders"))
+    )
+    joined = per_key.join(per_offer, offer_keys).join(orders, offer_keys, "left")
+    share = F.coalesce(F.col("offer_orders"), F.lit(0)).cast("double") * F.col("key_clicks") / F.col("offer_clicks")
+    out = joined.groupBy("hid", home, "cpa").agg(
+        F.sum("key_clicks").alias("clicks"),
+        F.count(F.lit(1)).alias("offers"),
+        F.sum(share).alias("orders"),
+    )
+    return out.select(
+        "hid",
+        home,
+        "cpa",
+        "clicks",
+        "offers",
+        "orders",
+        (F.col("orders") / F.col("clicks")).cast("decimal(18,8)").alias("aconv_b"),
+    )

@@ -50,6 +50,14 @@ def placement_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def estimate_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-estimated expected orders per click by category, home flag and offer flag."""
+    attributed = attribution.attribute_orders(
+        clean_carts(spark, data_dir), valid_orders(spark, data_dir), STANDARD_BUILD, extra_columns=("ware_md5",)
+    )
+    return attribution.estimate_conversion_rates(clean_clicks(spark, data_dir), attributed, STANDARD_BUILD)
+
+
 # DuckDB reference SQL of the jobs above, over the input tables as views.
 _WITH = f"WITH {FACT_BUILD_CTES_SQL}\n"
 
@@ -92,3 +100,28 @@ SELECT DISTINCT pp, pp_do, pp_km, pp_market FROM (
 )
 
 BUILD_CLICK_FACTS_SQL = _WITH + "SELECT * FROM facts"
+
+ESTIMATE_CONVERSION_RATES_SQL = _WITH + """,
+cart_offer_orders AS (
+  SELECT c.ware_md5, CASE WHEN c.geo_id = 213 THEN 1 ELSE 0 END AS is_home_region,
+         sum(CASE WHEN o.order_id IS NOT NULL THEN 1 ELSE 0 END) AS offer_orders
+  FROM clean_cart_events c LEFT JOIN valid_order_lines o ON c.show_uid = o.show_uid
+  WHERE c.ware_md5 IS NOT NULL
+  GROUP BY 1, 2
+),
+key_clicks AS (
+  SELECT ware_md5, is_home_region, hid, cpa, count(*) AS key_clicks
+  FROM clean_click_events
+  WHERE ware_md5 IS NOT NULL AND hid IS NOT NULL AND cpa IS NOT NULL
+  GROUP BY 1, 2, 3, 4
+),
+weighted AS (
+  SELECT k.hid, k.is_home_region, k.cpa, k.key_clicks,
+         CAST(coalesce(o.offer_orders, 0) AS DOUBLE) * k.key_clicks
+           / sum(k.key_clicks) OVER (PARTITION BY k.ware_md5, k.is_home_region) AS share
+  FROM key_clicks k LEFT JOIN cart_offer_orders o USING (ware_md5, is_home_region)
+)
+SELECT hid, is_home_region, cpa, sum(key_clicks) AS clicks, count(*) AS offers, sum(share) AS orders,
+       CAST(sum(share) / sum(key_clicks) AS DECIMAL(18,8)) AS aconv_b
+FROM weighted
+GROUP BY 1, 2, 3"""
