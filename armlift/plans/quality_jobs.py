@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armlift.operators import cleaning, metrics, quality, report
 from armlift.plans.inputs import (
+    FACT_BUILD_CTES_SQL,
     STANDARD_BUILD,
     STANDARD_EXPERIMENT,
     clean_carts,
     clean_clicks,
+    digits_int_sql,
     facts_from_logs,
     valid_orders,
 )
@@ -116,3 +118,179 @@ def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cube = report.spec_cube(facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
     samples = metrics.level_rollup(cube)
     return quality.split_coverage(samples, STANDARD_EXPERIMENT.num_splits)
+
+
+# DuckDB reference SQL of the jobs above, over the input tables as views.
+_WITH = f"WITH {FACT_BUILD_CTES_SQL}"
+
+_PASSES_CHECKS = f"""day BETWEEN DATE '{STANDARD_BUILD.start_day}' AND DATE '{STANDARD_BUILD.end_day}'
+      AND (filter_code IS NULL OR filter_code = 0)
+      AND (state_code IS NULL OR state_code = 1)
+      AND show_uid IS NOT NULL AND show_uid <> ''
+      AND test_buckets IS NOT NULL AND test_buckets <> ''"""
+
+_TOKEN_CTES = """,
+token_events AS (
+  SELECT 'cpa' AS click_type, event_id, day, string_split(test_buckets, ';') AS pieces FROM clean_cart_events
+  UNION ALL
+  SELECT 'cpc' AS click_type, event_id, day, string_split(test_buckets, ';') AS pieces FROM clean_click_events
+),
+tokens AS (
+  SELECT click_type, event_id, day, unnest(pieces) AS token, generate_subscripts(pieces, 1) - 1 AS token_pos
+  FROM token_events
+),
+parsed AS (
+  SELECT *, string_split(token, ',')[1] AS bucket_text, string_split(token, ',')[3] AS slot_text FROM tokens
+)"""
+
+LATE_ARRIVALS_SQL = """
+WITH lagged AS (
+  SELECT 'cpa' AS log, day, arrived_at FROM cart_log
+  UNION ALL SELECT 'cpc' AS log, day, arrived_at FROM click_log
+  UNION ALL SELECT 'orders' AS log, creation_day AS day, arrived_at FROM order_log
+)
+SELECT log,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(CAST(day AS TIMESTAMP))) / 86400000000.0) AS INTEGER) AS lag_days,
+       count(*) AS rows
+FROM lagged GROUP BY 1, 2"""
+
+DUPLICATE_EVENT_ROWS_SQL = """
+WITH cart_versions AS (SELECT *, count(*) AS n FROM cart_log GROUP BY ALL),
+click_versions AS (SELECT *, count(*) AS n FROM click_log GROUP BY ALL),
+versions AS (
+  SELECT 'cpa' AS log, event_id, n FROM cart_versions
+  UNION ALL SELECT 'cpc' AS log, event_id, n FROM click_versions
+)
+SELECT log, event_id, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
+FROM versions GROUP BY 1, 2 HAVING sum(n) >= 2"""
+
+CLEANING_FUNNEL_SQL = (
+    _WITH
+    + f""",
+raw AS (
+  SELECT 'cpa' AS log, day, filter_code, state_code, show_uid, test_buckets FROM cart_log
+  UNION ALL SELECT 'cpc' AS log, day, filter_code, state_code, show_uid, test_buckets FROM click_log
+),
+flagged AS (
+  SELECT log, day,
+         (filter_code IS NOT NULL AND filter_code <> 0) AS fraud,
+         (state_code IS NOT NULL AND state_code <> 1) AS staff,
+         (show_uid IS NULL OR show_uid = '' OR test_buckets IS NULL OR test_buckets = '') AS blank
+  FROM raw WHERE day BETWEEN DATE '{STANDARD_BUILD.start_day}' AND DATE '{STANDARD_BUILD.end_day}'
+),
+counted AS (
+  SELECT log, day, count(*) AS raw_rows,
+         count(*) FILTER (WHERE fraud) AS fraud_rows,
+         count(*) FILTER (WHERE NOT fraud AND staff) AS staff_rows,
+         count(*) FILTER (WHERE NOT fraud AND NOT staff AND blank) AS blank_id_rows,
+         count(*) FILTER (WHERE NOT fraud AND NOT staff AND NOT blank) AS passing
+  FROM flagged GROUP BY 1, 2
+),
+kept AS (
+  SELECT 'cpa' AS log, day, count(*) AS kept FROM clean_cart_events GROUP BY 2
+  UNION ALL SELECT 'cpc' AS log, day, count(*) AS kept FROM clean_click_events GROUP BY 2
+)
+SELECT c.log, c.day, c.raw_rows, c.fraud_rows, c.staff_rows, c.blank_id_rows,
+       c.passing - coalesce(k.kept, 0) AS duplicate_rows, coalesce(k.kept, 0) AS kept_rows
+FROM counted c LEFT JOIN kept k USING (log, day)"""
+)
+
+REJECTED_EVENTS_SQL = """
+WITH events AS (
+  SELECT 'cpa' AS log, event_id, day, filter_code, state_code, show_uid, test_buckets FROM cart_log
+  UNION ALL SELECT 'cpc' AS log, event_id, day, filter_code, state_code, show_uid, test_buckets FROM click_log
+),
+reasons AS (
+  SELECT log, event_id, day,
+         CASE WHEN filter_code IS NOT NULL AND filter_code <> 0 THEN 'fraud'
+              WHEN state_code IS NOT NULL AND state_code <> 1 THEN 'staff'
+              WHEN show_uid IS NULL OR show_uid = '' THEN 'blank_show_uid'
+              WHEN test_buckets IS NULL OR test_buckets = '' THEN 'blank_test_buckets' END AS reason
+  FROM events
+)
+SELECT DISTINCT log, event_id, day, reason FROM reasons WHERE reason IS NOT NULL"""
+
+DEDUP_DROPPED_EVENTS_SQL = f"""
+WITH passing AS (
+  SELECT 'cpa' AS log, event_id, day, ware_md5, block_id FROM cart_log WHERE {_PASSES_CHECKS}
+  UNION ALL
+  SELECT 'cpc' AS log, event_id, day, ware_md5, block_id FROM click_log WHERE {_PASSES_CHECKS}
+),
+kept AS (SELECT log, ware_md5, block_id, min(event_id) AS kept_event_id FROM passing GROUP BY 1, 2, 3)
+SELECT DISTINCT p.log, p.event_id, p.day, k.kept_event_id
+FROM passing p JOIN kept k
+  ON p.log = k.log AND p.ware_md5 IS NOT DISTINCT FROM k.ware_md5 AND p.block_id IS NOT DISTINCT FROM k.block_id
+WHERE p.event_id <> k.kept_event_id"""
+
+INVALID_MEMBERSHIP_TOKENS_SQL = (
+    _WITH
+    + _TOKEN_CTES
+    + """,
+problems AS (
+  SELECT click_type, event_id, CAST(token_pos AS INTEGER) AS token_pos, token,
+         CASE WHEN NOT regexp_full_match(bucket_text, '[0-9]+') THEN 'bad_bucket'
+              WHEN slot_text IS NULL THEN 'missing_slot'
+              WHEN NOT regexp_full_match(slot_text, '[0-9]+') THEN 'bad_slot' END AS problem
+  FROM parsed
+)
+SELECT * FROM problems WHERE problem IS NOT NULL"""
+)
+
+UNREGISTERED_BUCKETS_SQL = (
+    _WITH
+    + _TOKEN_CTES
+    + f""",
+numeric AS (
+  SELECT click_type, event_id, day, {digits_int_sql("bucket_text")} AS bucket_id FROM parsed
+)
+SELECT bucket_id, count(*) AS tokens, count(DISTINCT click_type || ':' || event_id) AS events,
+       min(day) AS first_day, max(day) AS last_day
+FROM numeric
+WHERE bucket_id IS NOT NULL AND bucket_id NOT IN (SELECT bucket_id FROM experiment_registry)
+GROUP BY 1"""
+)
+
+UNMATCHED_CONVERSION_KEYS_SQL = (
+    _WITH
+    + """
+SELECT c.hid, c.is_home_region, c.cpa, count(*) AS clicks, sum(c.price) AS price_total
+FROM clean_click_events c
+WHERE NOT EXISTS (
+  SELECT 1 FROM conversion_rates r WHERE r.hid = c.hid AND r.cpa = c.cpa AND r.is_home_region = c.is_home_region
+)
+GROUP BY 1, 2, 3"""
+)
+
+DUPLICATE_CONVERSION_KEYS_SQL = """
+SELECT hid, is_home_region, cpa, count(*) AS n_rows, min(aconv_b) AS min_rate, max(aconv_b) AS max_rate,
+       count(*) - count(aconv_b) AS null_rates
+FROM conversion_rates GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+ORPHAN_ORDER_LINES_SQL = (
+    _WITH
+    + """
+SELECT DISTINCT o.* FROM valid_order_lines o
+WHERE NOT EXISTS (SELECT 1 FROM clean_cart_events c WHERE c.show_uid = o.show_uid)"""
+)
+
+ORDERS_OUTSIDE_WINDOW_SQL = (
+    _WITH
+    + f""",
+firsts AS (SELECT show_uid, min(day) AS first_event_day FROM clean_cart_events GROUP BY 1)
+SELECT DISTINCT o.order_id, o.line_no, o.show_uid, o.creation_day, f.first_event_day,
+       CAST(o.creation_day - f.first_event_day AS INTEGER) AS lag_days
+FROM order_log o JOIN firsts f ON o.show_uid = f.show_uid
+WHERE NOT o.order_is_fake AND NOT o.buyer_is_fake AND NOT o.shop_is_fake AND o.show_uid <> ''
+  AND (o.creation_day < DATE '{STANDARD_BUILD.start_day}' OR o.creation_day > DATE '{STANDARD_BUILD.order_end_day}')"""
+)
+
+ORDER_FANOUT_SQL = (
+    _WITH
+    + """,
+numbered AS (SELECT row_number() OVER () AS rid, show_uid FROM clean_cart_events),
+matched AS (
+  SELECT n.rid, count(o.order_id) AS k
+  FROM numbered n LEFT JOIN valid_order_lines o ON n.show_uid = o.show_uid GROUP BY n.rid
+)
+SELECT CAST(k AS BIGINT) AS matched_lines, count(*) AS cart_events FROM matched GROUP BY 1"""
+)
