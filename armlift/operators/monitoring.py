@@ -163,21 +163,24 @@ def slot_distribution(cart_events: DataFrame, click_events: DataFrame, registry:
 def bucket_overlap(cart_events: DataFrame, click_events: DataFrame, registry: DataFrame) -> DataFrame:
     """Clean events carrying buckets of two different experiments at once, per bucket pair.
 
-    Each event's set of registry buckets is bounded by the registry size, so
-    the pairs formed inside one event are bounded too; pair counts are then a
-    partial aggregate.
+    Events are first counted per distinct set of registry buckets they carry
+    (a partial aggregate, so a set shared by a third of the traffic is
+    combined map-side). Pairs are then formed once per distinct set, never
+    per event, and weighted by the set's event count. A set holds at most
+    the registry's buckets.
     """
     reg = checked_broadcast(registry.select("bucket_id", "experiment_id"), REGISTRY_BROADCAST_MAX_ROWS)
     tokens = numeric_memberships(cart_events, click_events).join(reg, "bucket_id")
     per_event = tokens.groupBy("click_type", "event_id").agg(
         F.array_sort(F.collect_set(F.struct("bucket_id", "experiment_id"))).alias("_set")
     )
-    a = per_event.select("_set", F.explode("_set").alias("a"))
-    pairs = a.select("a", F.explode("_set").alias("b")).where(
+    per_set = per_event.where(F.size("_set") >= 2).groupBy("_set").agg(F.count(F.lit(1)).alias("_events"))
+    a = per_set.select("_set", "_events", F.explode("_set").alias("a"))
+    pairs = a.select("a", "_events", F.explode("_set").alias("b")).where(
         (F.col("a.bucket_id") < F.col("b.bucket_id")) & (F.col("a.experiment_id") != F.col("b.experiment_id"))
     )
     return pairs.groupBy(F.col("a.bucket_id").alias("bucket_a"), F.col("b.bucket_id").alias("bucket_b")).agg(
-        F.count(F.lit(1)).alias("events")
+        F.sum("_events").cast("long").alias("events")
     )
 
 

@@ -154,3 +154,21 @@ facts AS (
 def digits_int_sql(column: str, type_name: str = "INTEGER") -> str:
     """DuckDB text of the integer value of a digits-only column, NULL otherwise."""
     return f"CASE WHEN regexp_full_match({column}, '[0-9]+') THEN TRY_CAST({column} AS {type_name}) END"
+
+
+# Membership tokens of both clean logs (CTEs token_events, tokens and parsed), to
+# follow FACT_BUILD_CTES_SQL: bucket_text and slot_text are the first and third
+# ','-separated fields of each ';'-separated token.
+MEMBERSHIP_TOKEN_CTES_SQL = """,
+token_events AS (
+  SELECT 'cpa' AS click_type, event_id, day, string_split(test_buckets, ';') AS pieces FROM clean_cart_events
+  UNION ALL
+  SELECT 'cpc' AS click_type, event_id, day, string_split(test_buckets, ';') AS pieces FROM clean_click_events
+),
+tokens AS (
+  SELECT click_type, event_id, day, unnest(pieces) AS token, generate_subscripts(pieces, 1) - 1 AS token_pos
+  FROM token_events
+),
+parsed AS (
+  SELECT *, string_split(token, ',')[1] AS bucket_text, string_split(token, ',')[3] AS slot_text FROM tokens
+)"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from armlift.operators import cleaning, metrics, quality, report
 from armlift.plans.inputs import (
     FACT_BUILD_CTES_SQL,
+    MEMBERSHIP_TOKEN_CTES_SQL,
     STANDARD_BUILD,
     STANDARD_EXPERIMENT,
     clean_carts,
@@ -129,20 +130,6 @@ _PASSES_CHECKS = f"""day BETWEEN DATE '{STANDARD_BUILD.start_day}' AND DATE '{ST
       AND show_uid IS NOT NULL AND show_uid <> ''
       AND test_buckets IS NOT NULL AND test_buckets <> ''"""
 
-_TOKEN_CTES = """,
-token_events AS (
-  SELECT 'cpa' AS click_type, event_id, day, string_split(test_buckets, ';') AS pieces FROM clean_cart_events
-  UNION ALL
-  SELECT 'cpc' AS click_type, event_id, day, string_split(test_buckets, ';') AS pieces FROM clean_click_events
-),
-tokens AS (
-  SELECT click_type, event_id, day, unnest(pieces) AS token, generate_subscripts(pieces, 1) - 1 AS token_pos
-  FROM token_events
-),
-parsed AS (
-  SELECT *, string_split(token, ',')[1] AS bucket_text, string_split(token, ',')[3] AS slot_text FROM tokens
-)"""
-
 LATE_ARRIVALS_SQL = """
 WITH lagged AS (
   SELECT 'cpa' AS log, day, arrived_at FROM cart_log
@@ -224,7 +211,7 @@ WHERE p.event_id <> k.kept_event_id"""
 
 INVALID_MEMBERSHIP_TOKENS_SQL = (
     _WITH
-    + _TOKEN_CTES
+    + MEMBERSHIP_TOKEN_CTES_SQL
     + """,
 problems AS (
   SELECT click_type, event_id, CAST(token_pos AS INTEGER) AS token_pos, token,
@@ -238,7 +225,7 @@ SELECT * FROM problems WHERE problem IS NOT NULL"""
 
 UNREGISTERED_BUCKETS_SQL = (
     _WITH
-    + _TOKEN_CTES
+    + MEMBERSHIP_TOKEN_CTES_SQL
     + f""",
 numeric AS (
   SELECT click_type, event_id, day, {digits_int_sql("bucket_text")} AS bucket_id FROM parsed
