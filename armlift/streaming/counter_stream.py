@@ -1,25 +1,37 @@
 """Running counts of clean pay-per-click memberships per bucket and day, from the click log stream.
 
-The click log lands as Parquet files in arrival order. Each micro-batch is
-logged and the days it can have changed are recounted from the clean
-clicks of those days (see :mod:`armlift.streaming.incremental`), so a late
-row, a replayed row or a survivor displaced by a smaller ``event_id`` of the
-same offer and block changes exactly the counts of its own day.
+The click log lands as Parquet files in arrival order. The stream keeps, in
+Spark's state store, the current survivor of every offer and page block (the
+row with the smallest ``event_id`` among rows that pass the cleaning
+checks). When a micro-batch brings a smaller ``event_id`` for a key, the key
+emits the old survivor's token counts with a minus sign and the new one's
+with a plus sign; rows that lose, replayed copies included, emit nothing.
+Work per batch is therefore proportional to the batch, not to the history.
+
+A ``foreachBatch`` sink adds the batch's deltas to the previous snapshot of
+the counters and writes the result as the snapshot of that batch id. The
+state store and the snapshots are both versioned by batch id, so a batch
+replayed after a stop recomputes the same deltas from the same state and
+rewrites the same snapshot: nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from armlift import schemas
 from armlift.config import BuildSpec
 from armlift.functions.columns import digits_to_int
 from armlift.operators import cleaning, facts
-from armlift.session import cut_lineage
-from armlift.streaming import incremental
 
 COUNTERS = T.StructType(
     [
@@ -29,6 +41,16 @@ COUNTERS = T.StructType(
         T.StructField("events", T.LongType()),
     ]
 )
+SURVIVOR_STATE = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("test_buckets", T.StringType()),
+    ]
+)
+BATCH_COLUMN = "batch_id"
+_DIGITS = re.compile(r"[0-9]+")
+_INT_MAX = 2**31 - 1
 
 
 def bucket_counters(clean_clicks: DataFrame) -> DataFrame:
@@ -42,25 +64,88 @@ def bucket_counters(clean_clicks: DataFrame) -> DataFrame:
     )
 
 
-def process_counter_batch(batch: DataFrame, batch_id: int, state_path: str, counters_path: str, spec: BuildSpec):
-    """Logs one micro-batch of clicks and recounts the days it can have changed."""
-    spark = batch.sparkSession
-    incremental.append_batch(cleaning.passes_checks(batch, spec), state_path, batch_id)
-    logged = incremental.logged_rows(spark, state_path, schemas.CLICK_LOG, batch_id)
-    latest = incremental.logged_rows(spark, state_path, schemas.CLICK_LOG, batch_id, only_last=True)
-    days = incremental.collect_days(incremental.days_of_touched_keys(logged, latest))
-    if not days:
+def survivor_counts(day, test_buckets: str, sign: int) -> list[tuple]:
+    """(day, bucket, tokens, events) of one event's membership list, times ``sign``.
+
+    Tokens are the ';'-separated pieces, empty ones included; the bucket is
+    the text before the first ',' when it is digits only and fits an int.
+    """
+    per_bucket: dict[int, int] = {}
+    for token in test_buckets.split(";"):
+        text = token.split(",", 1)[0]
+        if _DIGITS.fullmatch(text) and int(text) <= _INT_MAX:
+            bucket = int(text)
+            per_bucket[bucket] = per_bucket.get(bucket, 0) + 1
+    return [(day, bucket, sign * n, sign) for bucket, n in per_bucket.items()]
+
+
+def survivor_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Counter deltas of one offer and page block when its survivor changes."""
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        row = pdf.loc[pdf["event_id"].idxmin()]
+        if best is None or row["event_id"] < best["event_id"]:
+            best = row
+    if best is None:
         return
-    clean = cleaning.clean_click_events(logged, spec).where(F.col("day").isin(days))
-    counts = cut_lineage(bucket_counters(clean))
-    present = incremental.collect_days(counts.select("day"))
-    incremental.replace_days(spark, counts, counters_path, days, present, COUNTERS, files_per_day=1)
+    old = state.get if state.exists else None
+    if old is not None and old[0] <= best["event_id"]:
+        return
+    rows = []
+    if old is not None:
+        rows += survivor_counts(old[1], old[2], -1)
+    rows += survivor_counts(best["day"], best["test_buckets"], 1)
+    state.update((int(best["event_id"]), best["day"], best["test_buckets"]))
+    if rows:
+        yield pd.DataFrame(rows, columns=COUNTERS.fieldNames())
+
+
+def counter_deltas(clicks: DataFrame, spec: BuildSpec) -> DataFrame:
+    """The stream of counter deltas, keyed by offer and page block (NULL keys form their own group)."""
+    passing = cleaning.passes_checks(clicks, spec).select(*cleaning.DEDUP_KEYS, "event_id", "day", "test_buckets")
+    return passing.groupBy(*cleaning.DEDUP_KEYS).applyInPandasWithState(
+        survivor_deltas, COUNTERS, SURVIVOR_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _snapshots(spark: SparkSession, path: str) -> DataFrame:
+    full = T.StructType([*COUNTERS.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def _latest(snapshots: DataFrame) -> DataFrame:
+    last = snapshots.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return snapshots.join(last, BATCH_COLUMN, "left_semi").select(*COUNTERS.fieldNames())
+
+
+def merge_deltas(deltas: DataFrame, batch_id: int, counters_path: str) -> None:
+    """Adds one batch of deltas to the previous snapshot and stores it as this batch's snapshot."""
+    spark = deltas.sparkSession
+    previous = _latest(_snapshots(spark, counters_path).where(F.col(BATCH_COLUMN) < F.lit(batch_id)))
+    merged = (
+        previous.unionByName(deltas.select(*COUNTERS.fieldNames()))
+        .groupBy("day", "test_bucket_id")
+        .agg(F.sum("tokens").cast("long").alias("tokens"), F.sum("events").cast("long").alias("events"))
+        .where((F.col("tokens") != 0) | (F.col("events") != 0))
+    )
+    (
+        merged.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(counters_path)
+    )
 
 
 def start_counter_stream(
     spark: SparkSession,
     click_landing: str,
-    state_path: str,
     counters_path: str,
     checkpoint: str,
     spec: BuildSpec,
@@ -68,17 +153,23 @@ def start_counter_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Starts the counter stream; ``checkpoint`` keeps its progress across restarts."""
-    stream = (
+    """Starts the counter stream; ``checkpoint`` keeps its progress and survivor state across restarts.
+
+    The survivor state holds one small row per offer and page block; on a
+    cluster, back it with the RocksDB state store provider.
+    """
+    clicks = (
         spark.readStream.schema(schemas.CLICK_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(click_landing)
     )
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: process_counter_batch(df, batch_id, state_path, counters_path, spec)
-    ).option("checkpointLocation", checkpoint)
+    writer = (
+        counter_deltas(clicks, spec)
+        .writeStream.foreachBatch(lambda df, batch_id: merge_deltas(df, batch_id, counters_path))
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def read_counters(spark: SparkSession, counters_path: str) -> DataFrame:
-    """The counters maintained by the stream."""
-    return incremental.read_day_table(spark, counters_path, COUNTERS)
+    """The latest counters written by the stream."""
+    return _latest(_snapshots(spark, counters_path))
