@@ -314,6 +314,9 @@ GROUP BY {keys}pplevel, test_bucket_id, param, n, q1, median, q3"""
 
 _STANDARD = f"WITH {FACT_BUILD_CTES_SQL}" + _spec_cube_ctes(STANDARD_EXPERIMENT)
 
+# CTEs cube, rollup and samples of the standard experiment, after the fact build.
+STANDARD_CUBE_CTES_SQL = _STANDARD
+
 EXPERIMENT_CUBE_SQL = _STANDARD + "\nSELECT * FROM cube"
 
 LEVEL_ROLLUP_SQL = _STANDARD + "\nSELECT * FROM rollup"

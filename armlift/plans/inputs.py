@@ -76,13 +76,13 @@ def _codes(codes) -> str:
     return ", ".join(str(c) for c in codes)
 
 
-def _event_cte(table: str, extra: str) -> str:
+def _event_cte(table: str, extra: str, spec: BuildSpec = STANDARD_BUILD) -> str:
     return f"""
   SELECT event_id, show_uid, day, pp, geo_id, price, test_buckets, ware_md5, block_id{extra}
   FROM (
     SELECT *, row_number() OVER (PARTITION BY ware_md5, block_id ORDER BY event_id) AS rn
     FROM {table}
-    WHERE day BETWEEN DATE '{STANDARD_BUILD.start_day}' AND DATE '{STANDARD_BUILD.end_day}'
+    WHERE day BETWEEN DATE '{spec.start_day}' AND DATE '{spec.end_day}'
       AND (filter_code IS NULL OR filter_code = 0)
       AND (state_code IS NULL OR state_code = 1)
       AND show_uid IS NOT NULL AND show_uid <> ''
@@ -91,23 +91,24 @@ def _event_cte(table: str, extra: str) -> str:
   WHERE rn = 1"""
 
 
-_LEVELS = STANDARD_BUILD.levels
+def fact_build_ctes_sql(spec: BuildSpec) -> str:
+    """DuckDB reference SQL of the fact build of ``spec``, as a list of named CTEs.
 
-# DuckDB reference SQL of the standard fact build, as a list of named CTEs:
-# clean_cart_events, clean_click_events, valid_order_lines, attribute_orders,
-# lookup_conversion, channel_rows, fact_tokens and facts. Used as the shared
-# prefix of the reference SQL of every job that reads the facts.
-FACT_BUILD_CTES_SQL = f"""
-clean_cart_events AS ({_event_cte("cart_log", "")}
+    The CTEs are clean_cart_events, clean_click_events, valid_order_lines,
+    attribute_orders, lookup_conversion, channel_rows, fact_tokens and facts.
+    """
+    levels = spec.levels
+    return f"""
+clean_cart_events AS ({_event_cte("cart_log", "", spec)}
 ),
-clean_click_events AS ({_event_cte("click_log", ", hid, cpa, CASE WHEN geo_id = 213 THEN 1 ELSE 0 END AS is_home_region")}
+clean_click_events AS ({_event_cte("click_log", ", hid, cpa, CASE WHEN geo_id = 213 THEN 1 ELSE 0 END AS is_home_region", spec)}
 ),
 valid_order_lines AS (
   SELECT order_id, line_no, show_uid, creation_day,
          CASE WHEN order_is_billed = 1 THEN 1 ELSE 0 END AS order_is_billed,
          CAST(CASE WHEN order_is_billed = 1 THEN item_revenue * 30 ELSE 0 END AS DECIMAL(21,2)) AS revenue_is_billed_rub
   FROM order_log
-  WHERE creation_day BETWEEN DATE '{STANDARD_BUILD.start_day}' AND DATE '{STANDARD_BUILD.order_end_day}'
+  WHERE creation_day BETWEEN DATE '{spec.start_day}' AND DATE '{spec.order_end_day}'
     AND NOT order_is_fake AND NOT buyer_is_fake AND NOT shop_is_fake
     AND show_uid IS NOT NULL AND show_uid <> ''
 ),
@@ -144,13 +145,18 @@ facts AS (
          revenue_is_billed_rub,
          string_split(token, ',')[1] AS test_bucket_id,
          string_split(token, ',')[3] AS test_bucket_split_id,
-         coalesce(pp IN ({_codes(_LEVELS["pp_do"])}), false) AS pp_do,
-         coalesce(pp IN ({_codes(_LEVELS["pp_km"])}), false) AS pp_km,
-         coalesce(pp IN ({_codes(_LEVELS["pp_market"])}), false) AS pp_market
+         coalesce(pp IN ({_codes(levels["pp_do"])}), false) AS pp_do,
+         coalesce(pp IN ({_codes(levels["pp_km"])}), false) AS pp_km,
+         coalesce(pp IN ({_codes(levels["pp_market"])}), false) AS pp_market
   FROM fact_tokens
 )"""
 
 
+# The standard fact build as CTEs: the shared prefix of the reference SQL of
+# every job that reads the facts.
+FACT_BUILD_CTES_SQL = fact_build_ctes_sql(STANDARD_BUILD)
+
+
 def digits_int_sql(column: str, type_name: str = "INTEGER") -> str:
     """DuckDB text of the integer value of a digits-only column, NULL otherwise."""
     return f"CASE WHEN regexp_full_match({column}, '[0-9]+') THEN TRY_CAST({column} AS {type_name}) END"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from armlift.operators import cleaning, metrics, quality, report
+from armlift.plans.experiment_jobs import STANDARD_CUBE_CTES_SQL
 from armlift.plans.inputs import (
     FACT_BUILD_CTES_SQL,
     MEMBERSHIP_TOKEN_CTES_SQL,
@@ -281,3 +282,81 @@ matched AS (
 )
 SELECT CAST(k AS BIGINT) AS matched_lines, count(*) AS cart_events FROM matched GROUP BY 1"""
 )
+
+SPLIT_COVERAGE_SQL = (
+    STANDARD_CUBE_CTES_SQL
+    + f""",
+coverage AS (
+  SELECT pplevel, test_bucket_id, count(*) AS n_splits, bool_or(split_id IS NULL) AS has_null_split,
+         list(split_id) AS ids, min(all_clicks_num) AS min_clicks, max(all_clicks_num) AS max_clicks
+  FROM rollup GROUP BY pplevel, test_bucket_id
+)
+SELECT pplevel, CAST(test_bucket_id AS INTEGER) AS test_bucket_id, n_splits, has_null_split,
+       [x FOR x IN range(0, {STANDARD_EXPERIMENT.num_splits}) IF NOT list_contains(ids, x)] AS missing_splits,
+       CAST(min_clicks AS BIGINT) AS min_clicks, CAST(max_clicks AS BIGINT) AS max_clicks
+FROM coverage"""
+)
+
+BUCKET_ACTIVITY_SQL = (
+    _WITH
+    + f""",
+fact_buckets AS (
+  SELECT bucket_id, click_type, day
+  FROM (SELECT {digits_int_sql("test_bucket_id")} AS bucket_id, click_type, day FROM facts)
+  WHERE bucket_id IS NOT NULL
+),
+ids AS (SELECT bucket_id FROM experiment_registry UNION SELECT bucket_id FROM fact_buckets),
+per_bucket AS (
+  SELECT bucket_id, count(*) AS fact_rows, count(*) FILTER (WHERE click_type = 'cpa') AS cpa_rows,
+         count(*) FILTER (WHERE click_type = 'cpc') AS cpc_rows, min(day) AS first_day, max(day) AS last_day
+  FROM fact_buckets GROUP BY 1
+),
+outside AS (
+  SELECT f.bucket_id, count(DISTINCT f.day) AS n
+  FROM fact_buckets f JOIN experiment_registry r USING (bucket_id)
+  WHERE f.day < r.started OR (r.ended IS NOT NULL AND f.day > r.ended)
+  GROUP BY 1
+)
+SELECT i.bucket_id, r.bucket_id IS NOT NULL AS in_registry, lower(trim(r.role)) AS role,
+       coalesce(p.fact_rows, 0) AS fact_rows, coalesce(p.cpa_rows, 0) AS cpa_rows, coalesce(p.cpc_rows, 0) AS cpc_rows,
+       p.first_day, p.last_day,
+       CASE WHEN r.bucket_id IS NOT NULL THEN coalesce(o.n, 0) END AS days_outside_plan
+FROM ids i
+LEFT JOIN experiment_registry r USING (bucket_id)
+LEFT JOIN per_bucket p USING (bucket_id)
+LEFT JOIN outside o USING (bucket_id)"""
+)
+
+VALIDATE_REQUESTS_SQL = (
+    _WITH
+    + f""",
+ids AS (
+  SELECT DISTINCT request_id, bucket_id
+  FROM (SELECT request_id, unnest(list_concat(test_ids, control_ids)) AS bucket_id FROM analysis_requests)
+),
+request_rows AS (
+  SELECT DISTINCT r.request_id, {digits_int_sql("f.test_bucket_id")} AS bucket_id
+  FROM analysis_requests r JOIN facts f
+    ON f.pp_market AND f.day BETWEEN r.start_day AND r.end_day
+   AND (r.segment_geo_id IS NULL OR f.geo_id = r.segment_geo_id)
+)
+SELECT request_id, 'unknown_bucket' AS problem, bucket_id FROM ids
+WHERE bucket_id NOT IN (SELECT bucket_id FROM experiment_registry)
+UNION ALL
+SELECT i.request_id, 'bucket_without_rows' AS problem, i.bucket_id FROM ids i
+WHERE NOT EXISTS (SELECT 1 FROM request_rows x WHERE x.request_id = i.request_id AND x.bucket_id = i.bucket_id)
+UNION ALL
+SELECT DISTINCT request_id, 'arm_overlap' AS problem, bucket_id
+FROM (SELECT request_id, unnest(test_ids) AS bucket_id, control_ids FROM analysis_requests)
+WHERE list_contains(control_ids, bucket_id)
+UNION ALL
+SELECT i.request_id, 'mixed_experiments' AS problem, CAST(NULL AS INTEGER) AS bucket_id
+FROM ids i JOIN experiment_registry g USING (bucket_id)
+GROUP BY i.request_id HAVING count(DISTINCT g.experiment_id) > 1
+UNION ALL
+SELECT request_id, 'bad_days' AS problem, CAST(NULL AS INTEGER) AS bucket_id FROM analysis_requests
+WHERE start_day > end_day
+UNION ALL
+SELECT request_id, 'bad_splits' AS problem, CAST(NULL AS INTEGER) AS bucket_id FROM analysis_requests
+WHERE num_splits < 1"""
+)
