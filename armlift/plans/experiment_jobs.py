@@ -18,7 +18,7 @@ from armlift.plans.inputs import (
     HOME_REGION_EXPERIMENT,
     STANDARD_EXPERIMENT,
     digits_int_sql,
-    facts_from_logs,
+    fact_table,
 )
 from armlift.sources import tables
 
@@ -26,25 +26,25 @@ SAMPLE_KEYS = ("request_id",)
 
 
 def _spec_samples(spark: SparkSession, data_dir: str, spec: ExperimentSpec = STANDARD_EXPERIMENT):
-    cube = report.spec_cube(facts_from_logs(spark, data_dir), spec)
+    cube = report.spec_cube(fact_table(spark, data_dir), spec)
     grid = stats.comparison_grid(metrics.spec_requests(spark, spec), SAMPLE_KEYS)
     return report.samples_long(cube), grid
 
 
 def experiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten metrics per bucket, split and placement flags of the standard experiment."""
-    return metrics.experiment_cube(facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
+    return metrics.experiment_cube(fact_table(spark, data_dir), STANDARD_EXPERIMENT)
 
 
 def level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-split totals of each bucket at each placement level."""
-    cube = metrics.experiment_cube(facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
+    cube = metrics.experiment_cube(fact_table(spark, data_dir), STANDARD_EXPERIMENT)
     return metrics.level_rollup(cube)
 
 
 def unpivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll-up samples in long form, one row per metric."""
-    cube = metrics.experiment_cube(facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
+    cube = metrics.experiment_cube(fact_table(spark, data_dir), STANDARD_EXPERIMENT)
     return metrics.unpivot_metrics(metrics.level_rollup(cube))
 
 
@@ -107,22 +107,22 @@ def mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard experiment report: 3 levels x 2 controls x 2 tests x 10 metrics."""
-    return report.analyze_experiment(spark, facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
+    return report.analyze_experiment(spark, fact_table(spark, data_dir), STANDARD_EXPERIMENT)
 
 
 def analyze_experiment_home_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report restricted to home-region traffic, applied before grouping."""
-    return report.analyze_experiment(spark, facts_from_logs(spark, data_dir), HOME_REGION_EXPERIMENT)
+    return report.analyze_experiment(spark, fact_table(spark, data_dir), HOME_REGION_EXPERIMENT)
 
 
 def analyze_experiment_fifty_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with slots folded into 50 splits."""
-    return report.analyze_experiment(spark, facts_from_logs(spark, data_dir), FIFTY_SPLIT_EXPERIMENT)
+    return report.analyze_experiment(spark, fact_table(spark, data_dir), FIFTY_SPLIT_EXPERIMENT)
 
 
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard report with each row's position in the listed order."""
-    return report.ordered_report(spark, facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
+    return report.ordered_report(spark, fact_table(spark, data_dir), STANDARD_EXPERIMENT)
 
 
 def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,17 +133,17 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports for every stored analysis request in one result."""
-    return report.analyze_experiments(facts_from_logs(spark, data_dir), tables.scan_requests(spark, data_dir))
+    return report.analyze_experiments(fact_table(spark, data_dir), tables.scan_requests(spark, data_dir))
 
 
 def request_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experiment cube of every stored analysis request."""
-    return metrics.request_cubes(facts_from_logs(spark, data_dir), tables.scan_requests(spark, data_dir))
+    return metrics.request_cubes(fact_table(spark, data_dir), tables.scan_requests(spark, data_dir))
 
 
 def request_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers for every bucket of every stored request."""
-    cube = metrics.request_cubes(facts_from_logs(spark, data_dir), tables.scan_requests(spark, data_dir))
+    cube = metrics.request_cubes(fact_table(spark, data_dir), tables.scan_requests(spark, data_dir))
     return report.box_summaries(cube)
 
 

@@ -8,12 +8,16 @@ two control arms over its first three weeks.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from armlift import config, schemas
 from armlift.config import BuildSpec, ExperimentSpec
-from armlift.operators import cleaning, facts
-from armlift.sources import tables
+from armlift.operators import attribution, cleaning, facts
+from armlift.session import shared_root
+from armlift.sources import storage, tables
 
 STANDARD_BUILD = BuildSpec(start_day=dt.date(2024, 3, 4), end_day=dt.date(2024, 4, 14))
 
@@ -60,6 +64,44 @@ def facts_from_logs(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDA
     )
 
 
+def build_fingerprint(spec: BuildSpec = STANDARD_BUILD) -> str:
+    """A short key of the build parameters and of the code of the build's operators.
+
+    Stored fact tables are kept under it, so changing either one builds a new
+    table instead of reusing one made by other rules.
+    """
+    digest = hashlib.md5(repr(spec).encode("utf-8"))
+    for module in (cleaning, attribution, facts, schemas, config):
+        digest.update(inspect.getsource(module).encode("utf-8"))
+    return digest.hexdigest()[:12]
+
+
+def stored_fact_path(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> str:
+    """Where the fact table of ``data_dir`` built with ``spec`` is stored on shared storage."""
+    return f"{shared_root(spark)}/{storage.dataset_key(data_dir)}/facts-{build_fingerprint(spec)}"
+
+
+def store_facts(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> str:
+    """Builds the fact table of ``data_dir`` and replaces the stored one whole; returns its path."""
+    path = stored_fact_path(spark, data_dir, spec)
+    storage.write_fact_table(facts_from_logs(spark, data_dir, spec), path)
+    return path
+
+
+def fact_table(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> DataFrame:
+    """The stored fact table of ``data_dir``, built once if no completed one exists.
+
+    Jobs that read the facts go through here, so a report reads only the day
+    partitions of its request (and the columns it needs) instead of
+    re-running the whole build with its shuffles. After new log data lands,
+    rebuild with :func:`store_facts` (the ``build_click_facts`` job).
+    """
+    path = stored_fact_path(spark, data_dir, spec)
+    if not storage.is_complete(spark, path):
+        store_facts(spark, data_dir, spec)
+    return storage.read_fact_table(spark, path)
+
+
 def clean_carts(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> DataFrame:
     return cleaning.clean_cart_events(tables.scan_cart_events(spark, data_dir), spec)
 

@@ -13,7 +13,7 @@ from armlift.plans.inputs import (
     clean_carts,
     clean_clicks,
     digits_int_sql,
-    facts_from_logs,
+    fact_table,
     valid_orders,
 )
 from armlift.sources import tables
@@ -21,7 +21,7 @@ from armlift.sources import tables
 
 def daily_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten experiment metrics per bucket and day, for monitoring over time."""
-    return monitoring.daily_bucket_metrics(facts_from_logs(spark, data_dir))
+    return monitoring.daily_bucket_metrics(fact_table(spark, data_dir))
 
 
 def category_click_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct impressions per bucket and day of the facts."""
-    return monitoring.approx_distinct_impressions(facts_from_logs(spark, data_dir))
+    return monitoring.approx_distinct_impressions(fact_table(spark, data_dir))
 
 
 # DuckDB reference SQL of the exact jobs above, over the input tables as views.

@@ -14,7 +14,7 @@ from armlift.plans.inputs import (
     clean_carts,
     clean_clicks,
     digits_int_sql,
-    facts_from_logs,
+    fact_table,
     valid_orders,
 )
 from armlift.session import shared_root
@@ -99,25 +99,25 @@ def order_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_invariant_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laws broken by the standard experiment cube; fails the run if there is any."""
-    cube = metrics.experiment_cube(facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
+    cube = metrics.experiment_cube(fact_table(spark, data_dir), STANDARD_EXPERIMENT)
     return quality.assert_cube_invariants(cube)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problems of every stored analysis request, one row each."""
     return quality.validate_requests(
-        tables.scan_requests(spark, data_dir), tables.scan_registry(spark, data_dir), facts_from_logs(spark, data_dir)
+        tables.scan_requests(spark, data_dir), tables.scan_registry(spark, data_dir), fact_table(spark, data_dir)
     )
 
 
 def bucket_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each bucket appears in the facts, beside the registry's plan."""
-    return quality.bucket_activity(facts_from_logs(spark, data_dir), tables.scan_registry(spark, data_dir))
+    return quality.bucket_activity(fact_table(spark, data_dir), tables.scan_registry(spark, data_dir))
 
 
 def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits filled by each bucket of the standard experiment at each level."""
-    cube = report.spec_cube(facts_from_logs(spark, data_dir), STANDARD_EXPERIMENT)
+    cube = report.spec_cube(fact_table(spark, data_dir), STANDARD_EXPERIMENT)
     samples = metrics.level_rollup(cube)
     return quality.split_coverage(samples, STANDARD_EXPERIMENT.num_splits)
 
