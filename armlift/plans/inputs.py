@@ -1,7 +1,7 @@
 """The standard parameters of the jobs and the lazily built fact table.
 
 ``STANDARD_BUILD`` is the full event span of the logs. ``STANDARD_EXPERIMENT``
-is the reference comparison of the ranking experiment: two test arms against
+is the standard comparison of the ranking experiment: two test arms against
 two control arms over its first three weeks.
 """
 
