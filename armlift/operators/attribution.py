@@ -120,3 +120,32 @@ def estimate_conversion_rates(clicks: DataFrame, attributed_carts: DataFrame, sp
         "orders",
         (F.col("orders") / F.col("clicks")).cast("decimal(18,8)").alias("aconv_b"),
     )
+
+
+def conversion_rate_drift(estimates: DataFrame, rates: DataFrame) -> DataFrame:
+    """Logged conversion rates next to the rates re-estimated from the logs, per lookup key.
+
+    The logged side is the rate a click of the key is credited with by the
+    fact build: the sum of the key's non-NULL rates, since every duplicated
+    lookup row gives the click one more row. Keys seen on one side only are
+    kept, with NULL for the other side. Both inputs hold one row per key
+    after the first grouping, so the join is between two small tables.
+    """
+    logged = rates.groupBy(*LOOKUP_KEYS).agg(
+        F.count(F.lit(1)).alias("logged_rows"),
+        F.sum("aconv_b").cast("decimal(28,8)").alias("logged_rate"),
+    )
+    est = estimates.select(
+        *LOOKUP_KEYS, "clicks", F.col("aconv_b").alias("estimated_rate")
+    )
+    joined = logged.join(est, list(LOOKUP_KEYS), "full")
+    return joined.select(
+        "hid",
+        "is_home_region",
+        "cpa",
+        F.coalesce("logged_rows", F.lit(0)).cast("long").alias("logged_rows"),
+        "logged_rate",
+        "estimated_rate",
+        F.coalesce("clicks", F.lit(0)).cast("long").alias("clicks"),
+        (F.col("estimated_rate").cast("double") - F.col("logged_rate").cast("double")).alias("drift"),
+    )

@@ -58,6 +58,13 @@ def estimate_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.estimate_conversion_rates(clean_clicks(spark, data_dir), attributed, STANDARD_BUILD)
 
 
+def conversion_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged conversion rates beside the rates re-estimated from clicks and orders, per key."""
+    return attribution.conversion_rate_drift(
+        estimate_conversion_rates(spark, data_dir), tables.scan_conversion_rates(spark, data_dir)
+    )
+
+
 # DuckDB reference SQL of the jobs above, over the input tables as views.
 _WITH = f"WITH {FACT_BUILD_CTES_SQL}\n"
 
@@ -125,3 +132,21 @@ SELECT hid, is_home_region, cpa, sum(key_clicks) AS clicks, count(*) AS offers,
        CAST(sum(share) / sum(key_clicks) AS DECIMAL(18,8)) AS aconv_b
 FROM weighted
 GROUP BY 1, 2, 3"""
+
+CONVERSION_RATE_DRIFT_SQL = (
+    ESTIMATE_CONVERSION_RATES_SQL.replace(
+        "SELECT hid, is_home_region, cpa, sum(key_clicks)", ",\nestimates AS (\nSELECT hid, is_home_region, cpa, sum(key_clicks)", 1
+    )
+    + """
+),
+logged AS (
+  SELECT hid, is_home_region, cpa, count(*) AS logged_rows, CAST(sum(aconv_b) AS DECIMAL(28,8)) AS logged_rate
+  FROM conversion_rates GROUP BY 1, 2, 3
+)
+SELECT coalesce(l.hid, e.hid) AS hid, coalesce(l.is_home_region, e.is_home_region) AS is_home_region,
+       coalesce(l.cpa, e.cpa) AS cpa, coalesce(l.logged_rows, 0) AS logged_rows, l.logged_rate,
+       e.aconv_b AS estimated_rate, coalesce(e.clicks, 0) AS clicks,
+       CAST(e.aconv_b AS DOUBLE) - CAST(l.logged_rate AS DOUBLE) AS drift
+FROM logged l FULL JOIN estimates e
+  ON l.hid = e.hid AND l.is_home_region = e.is_home_region AND l.cpa = e.cpa"""
+)
