@@ -94,6 +94,15 @@ def test_spark_tests_match_brute_force(spark):
     assert welch["p_value"] == pytest.approx(_brute_t_p(t, df), abs=1e-7)
 
 
+def test_separated_samples_give_smallest_exact_p(spark):
+    samples = _samples(spark, {1: [6.0, 7.0, 8.0, 9.0, 10.0], 2: [1.0, 2.0, 3.0, 4.0, 5.0]})
+    grid = _grid(spark)
+    keys = ("request_id",)
+    mw = stats.mann_whitney_test(stats.pooled_midranks(samples, grid, keys), grid, keys).collect()[0]
+    assert mw["u"] == 25 and mw["exact"] is True
+    assert mw["p_value"] == pytest.approx(0.00793651, abs=5e-9)
+
+
 def test_ties_use_normal_approximation(spark):
     # Tied values across the arms force the normal approximation with tie correction.
     test_values = [1.0, 2.0, 2.0, 3.0, 5.0]
