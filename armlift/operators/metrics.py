@@ -74,21 +74,60 @@ def bucket_id_column() -> Column:
     return digits_to_int("test_bucket_id", "int")
 
 
-def filter_experiment_facts(facts: DataFrame, spec: ExperimentSpec, where: Column | None = None) -> DataFrame:
-    """Fact rows of one request: widest level, its days, buckets and segment.
+def market_scope_filter(facts: DataFrame) -> DataFrame:
+    """Fact rows of the widest placement level, the scope every cube is built on."""
+    return facts.where(F.col(WIDEST_LEVEL))
+
+
+def bucket_filter(facts: DataFrame, bucket_ids) -> DataFrame:
+    """Rows whose membership bucket, read as an integer, is one of ``bucket_ids``.
 
-    ``where`` is an optional extra condition of the caller, applied as its own
-    filter so it can only narrow the rows.
+    The bucket column becomes that integer, so '055410' and '55410' group
+    together and non-numeric buckets drop out.
     """
-    df = facts.where(F.col(WIDEST_LEVEL) & F.col("day").between(F.lit(spec.start_day), F.lit(spec.end_day)))
-    if spec.segment_geo_id is not None:
-        df = df.where(F.col("geo_id") == F.lit(spec.segment_geo_id))
-    if where is not None:
-        df = df.where(where)
-    df = df.withColumn("test_bucket_id", bucket_id_column()).where(
-        F.col("test_bucket_id").isin(list(spec.bucket_ids()))
+    return facts.withColumn("test_bucket_id", bucket_id_column()).where(
+        F.col("test_bucket_id").isin(list(bucket_ids))
     )
-    return df.withColumn("split_id", split_id_column(spec.num_splits))
+
+
+def segment_filter(facts: DataFrame, where: Column | None = None, geo_id: int | None = None) -> DataFrame:
+    """Narrows the rows to a region and to a caller's condition, each its own filter.
+
+    A condition can only narrow the rows: it is applied as a separate
+    ``where``, never spliced into the other filters.
+    """
+    if geo_id is not None:
+        facts = facts.where(F.col("geo_id") == F.lit(geo_id))
+    if where is not None:
+        facts = facts.where(where)
+    return facts
+
+
+def split_assignment(facts: DataFrame, num_splits: Column | int) -> DataFrame:
+    """Adds ``split_id``: the membership slot folded into ``num_splits`` splits by remainder."""
+    return facts.withColumn("split_id", split_id_column(num_splits))
+
+
+def filter_experiment_facts(facts: DataFrame, spec: ExperimentSpec, where: Column | None = None) -> DataFrame:
+    """Fact rows of one request: widest level, its days, buckets and segment, with their split."""
+    df = market_scope_filter(facts).where(F.col("day").between(F.lit(spec.start_day), F.lit(spec.end_day)))
+    df = segment_filter(df, where, spec.segment_geo_id)
+    return split_assignment(bucket_filter(df, spec.bucket_ids()), spec.num_splits)
+
+
+def normalize_types(cube: DataFrame) -> DataFrame:
+    """Casts a cube read from elsewhere (a CSV or a remote query) to the declared cube types.
+
+    The bucket becomes an integer, the flags booleans and each metric its
+    declared numeric type; extra columns are kept.
+    """
+    typed = {
+        "test_bucket_id": F.col("test_bucket_id").try_cast("int"),
+        "split_id": F.col("split_id").try_cast("long"),
+        **{flag: F.col(flag).cast("boolean") for flag in CUBE_FLAGS},
+        **{m: F.col(m).cast(schemas.METRIC_TYPES[m]) for m in METRICS},
+    }
+    return cube.withColumns({name: expr for name, expr in typed.items() if name in cube.columns})
 
 
 def experiment_cube(facts: DataFrame, spec: ExperimentSpec, where: Column | None = None) -> DataFrame:
@@ -113,7 +152,7 @@ def tag_requests(facts: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("segment_geo_id").alias("_segment"),
     )
     pairs = checked_broadcast(pairs, REQUEST_BUCKETS_BROADCAST_MAX_ROWS)
-    rows = facts.where(F.col(WIDEST_LEVEL)).withColumn("test_bucket_id", bucket_id_column())
+    rows = market_scope_filter(facts).withColumn("test_bucket_id", bucket_id_column())
     rows = rows.where(F.col("test_bucket_id").isNotNull()).join(pairs, "test_bucket_id")
     rows = rows.where(F.col("day").between(F.col("_start"), F.col("_end"))).where(
         F.col("_segment").isNull() | (F.col("geo_id") == F.col("_segment"))
@@ -142,6 +181,16 @@ def level_rollup(cube: DataFrame, keys: tuple[str, ...] = (), levels: tuple[str,
     )
 
 
+def level_filter(cube: DataFrame, level: str) -> DataFrame:
+    """Cube rows whose placement flag ``level`` is set."""
+    return cube.where(F.col(level))
+
+
+def arm_sample(samples_long: DataFrame, bucket_id: int, metric: str) -> DataFrame:
+    """The per-split values of one bucket and metric from the long samples, one row per split."""
+    return samples_long.where((F.col("test_bucket_id") == F.lit(bucket_id)) & (F.col("param") == F.lit(metric)))
+
+
 def unpivot_metrics(samples: DataFrame, keys: tuple[str, ...] = (), metrics: tuple[str, ...] = METRICS) -> DataFrame:
     """Long form of the samples: one row per metric with its exact value."""
     wide = samples.select(

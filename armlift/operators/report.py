@@ -83,13 +83,30 @@ def ordered_report(spark: SparkSession, facts: DataFrame, spec: ExperimentSpec,
     single-partition window is needed.
     """
     report = _spec_report(spark, facts, spec, where)
+    return report.select(report_order().alias("row_no"), *REPORT_COLUMNS)
+
+
+def report_order() -> Column:
+    """1-based position of a report row: by level, then control, test and metric in listed order.
+
+    Computed from the list positions the comparison grid carries, so no
+    global sort or single-partition window is needed.
+    """
     row_no = (
         ((F.col("level_pos") * F.col("n_controls") + F.col("control_pos")) * F.col("n_tests") + F.col("test_pos"))
         * F.lit(len(metrics.METRICS))
         + F.col("param_pos")
         + 1
     )
-    return report.select(row_no.cast("int").alias("row_no"), *REPORT_COLUMNS)
+    return row_no.cast("int")
+
+
+def stack_results(*frames: DataFrame) -> DataFrame:
+    """Appends report parts with the same columns into one result (by name, not position)."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def box_summaries(cube: DataFrame, metric_names: tuple[str, ...] = BOX_METRICS) -> DataFrame:

@@ -179,6 +179,16 @@ def mann_whitney_test(
     return out.withColumn("p_value", p).drop("_z", "_p_exact", "_p_normal")
 
 
+def absolute_delta(test_mean: Column, control_mean: Column) -> Column:
+    """Test mean minus control mean, from the unrounded means."""
+    return test_mean - control_mean
+
+
+def relative_lift(test_mean: Column, control_mean: Column) -> Column:
+    """Test mean over control mean minus one; NULL when the control mean is 0 or NULL."""
+    return F.when(control_mean != 0, F.try_divide(test_mean, control_mean) - 1)
+
+
 def significance_flag(p: Column, alpha: float = ALPHA) -> Column:
     """p rounded to 3 decimals below alpha; NULL stays NULL (never NaN-compared)."""
     return F.when(p.isNotNull(), round_half_even(p, 3) < F.lit(alpha))
@@ -200,7 +210,7 @@ def experiment_report(
     joined = joined.join(welch, _comparison_cols(keys), "left").join(mw, _comparison_cols(keys), "left")
     test_mean = F.col("mean_t")
     control_mean = F.col("mean_c")
-    rate = F.when(control_mean != 0, F.try_divide(test_mean, control_mean) - 1)
+    rate = relative_lift(test_mean, control_mean)
     return joined.select(
         *keys,
         "level_pos",
@@ -215,7 +225,7 @@ def experiment_report(
         "param",
         round_half_even(control_mean, 2).alias("control_mean"),
         round_half_even(test_mean, 2).alias("test_mean"),
-        round_half_even(test_mean - control_mean, 2).alias("delta"),
+        round_half_even(absolute_delta(test_mean, control_mean), 2).alias("delta"),
         round_half_even(rate, 3).alias("rate"),
         round_half_even(F.col("p_tt"), 3).alias("p_value_tt"),
         round_half_even(F.col("p_mw"), 3).alias("p_value_mw"),
