@@ -91,8 +91,12 @@ def process_fact_batch(
     if not days:
         return
     in_days = F.col("day").isin(days)
-    carts = cut_lineage(cleaning.clean_cart_events(logged["cart_log"], spec).where(in_days))
-    clicks = cut_lineage(cleaning.clean_click_events(logged["click_log"], spec).where(in_days))
+    carts = cut_lineage(
+        cleaning.clean_cart_events(incremental.rows_of_keys_in_days(logged["cart_log"], days), spec).where(in_days)
+    )
+    clicks = cut_lineage(
+        cleaning.clean_click_events(incremental.rows_of_keys_in_days(logged["click_log"], days), spec).where(in_days)
+    )
     present = incremental.collect_days(carts.select("day").unionByName(clicks.select("day")))
     orders = cleaning.valid_order_lines(logged["order_log"], spec)
     cpa = attribution.attribute_orders(carts, orders, spec)
