@@ -55,3 +55,35 @@ def test_normalize_types_and_stack(spark):
     a = spark.range(2).select(F.col("id").alias("x"), F.lit("a").alias("y"))
     b = spark.range(1).select(F.lit("b").alias("y"), F.col("id").alias("x"))
     assert report.stack_results(a, b).count() == 3
+
+
+def test_cube_invariants_name_each_broken_law(spark):
+    from armlift.config import METRICS
+    from armlift.operators import quality
+
+    # Made-up cube cells, each breaking the law named beside it (the first keeps every law).
+    def cell(split, do, km, market, cpc, cpa, all_, orders=1, billed=1):
+        metrics_row = dict.fromkeys(METRICS, 0)
+        metrics_row.update(
+            cpc_clicks_num=cpc, cpa_clicks_num=cpa, all_clicks_num=all_, cpa_orders_num=orders, cpa_order_is_billed_num=billed
+        )
+        return (55410, split, do, km, market, *[metrics_row[m] for m in METRICS])
+
+    rows = [
+        cell(0, False, True, True, 2, 1, 3),
+        cell(1, False, False, True, 2, 1, 4),  # clicks_sum
+        cell(2, False, False, True, 2, 1, 3, orders=1, billed=2),  # billed_over_orders
+        cell(3, True, False, True, 2, 1, 3),  # nested_flags
+        cell(4, False, False, False, 2, 1, 3),  # not_market
+        cell(5, False, False, True, -1, 1, 0),  # negative_count and empty_cell
+    ]
+    cube = spark.createDataFrame(rows, ["test_bucket_id", "split_id", "pp_do", "pp_km", "pp_market", *METRICS])
+    got = sorted((r.split_id, r.law) for r in quality.cube_invariant_violations(cube).collect())
+    assert got == [
+        (1, "clicks_sum"),
+        (2, "billed_over_orders"),
+        (3, "nested_flags"),
+        (4, "not_market"),
+        (5, "empty_cell"),
+        (5, "negative_count"),
+    ]
