@@ -15,8 +15,10 @@ def build_session(
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and shuffle sizes at run time and splits
-    skewed join partitions; the session time zone is UTC because every day and
-    timestamp of the logs is UTC. ``checkpoint_dir`` is only applied when the
+    skewed join partitions; streaming state lives in RocksDB instead of the
+    executors' heap, so per-key survivor state can grow with the logs; the
+    session time zone is UTC because every day and timestamp of the logs is
+    UTC. ``checkpoint_dir`` is only applied when the
     cluster has not named one already.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -29,6 +31,9 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

@@ -155,8 +155,8 @@ def start_counter_stream(
 ) -> StreamingQuery:
     """Starts the counter stream; ``checkpoint`` keeps its progress and survivor state across restarts.
 
-    The survivor state holds one small row per offer and page block; on a
-    cluster, back it with the RocksDB state store provider.
+    The survivor state holds one small row per offer and page block; sessions
+    from :func:`armlift.session.build_session` keep it in RocksDB.
     """
     clicks = (
         spark.readStream.schema(schemas.CLICK_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(click_landing)
