@@ -64,6 +64,33 @@ def analyze_experiments(facts: DataFrame, requests: DataFrame) -> DataFrame:
     return report.select("request_id", *REPORT_COLUMNS)
 
 
+def report_stability(
+    spark: SparkSession,
+    facts: DataFrame,
+    spec: ExperimentSpec,
+    where: Column | None = None,
+    window_days: int | None = None,
+) -> DataFrame:
+    """The report of ``spec`` recomputed for every end day of its window, to see when a lift settles.
+
+    With ``window_days`` None each window runs from the first day to the end
+    day; with a number it is the trailing ``window_days`` days, full windows
+    only. One daily cube is summed into every window's cube, so the facts
+    are read once, and all windows go through the keyed report together.
+    """
+    requests = metrics.window_requests(spark, spec, window_days)
+    cube = metrics.window_cubes(metrics.daily_cube(facts, spec, where), spec, window_days)
+    report = report_from_cube(cube, requests)
+    end_day = F.date_add(F.lit(spec.start_day), F.col("request_id"))
+    start_day = F.lit(spec.start_day) if window_days is None else F.date_sub(end_day, window_days - 1)
+    return report.select(
+        end_day.alias("end_day"),
+        start_day.alias("window_start"),
+        (F.datediff(end_day, start_day) + 1).alias("window_days"),
+        *REPORT_COLUMNS,
+    )
+
+
 def _spec_report(spark: SparkSession, facts: DataFrame, spec: ExperimentSpec, where: Column | None) -> DataFrame:
     requests = metrics.spec_requests(spark, spec)
     return report_from_cube(spec_cube(facts, spec, where), requests)

@@ -120,6 +120,11 @@ def analyze_experiment_fifty_splits(spark: SparkSession, data_dir: str) -> DataF
     return report.analyze_experiment(spark, fact_table(spark, data_dir), FIFTY_SPLIT_EXPERIMENT)
 
 
+def report_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard report as of each day of its window, each window growing from the first day."""
+    return report.report_stability(spark, fact_table(spark, data_dir), STANDARD_EXPERIMENT)
+
+
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard report with each row's position in the listed order."""
     return report.ordered_report(spark, fact_table(spark, data_dir), STANDARD_EXPERIMENT)
