@@ -1,4 +1,4 @@
-"""Tail probabilities of the two significance tests, as vectorised pandas UDFs.
+"""Tail probabilities of the significance tests, as vectorised pandas UDFs.
 
 Spark SQL has no distribution functions, so these small helpers run in
 Python workers on Arrow batches. They are applied to one row per comparison
@@ -68,6 +68,44 @@ def student_t_two_sided(t: float, df: float) -> float | None:
     return min(1.0, regularized_beta(df / (df + t * t), df / 2.0, 0.5))
 
 
+def regularized_upper_gamma(a: float, x: float) -> float:
+    """Q(a, x) = Gamma(a, x) / Gamma(a): by its power series below x = a + 1, else by Lentz's continued fraction."""
+    if x <= 0.0:
+        return 1.0
+    log_front = -x + a * math.log(x) - math.lgamma(a)
+    if x < a + 1.0:
+        term = total = 1.0 / a
+        for n in range(1, 10_000):
+            term *= x / (a + n)
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return max(0.0, 1.0 - total * math.exp(log_front))
+    b = x + 1.0 - a
+    c = 1.0 / _TINY
+    d = 1.0 / b
+    h = d
+    for i in range(1, 10_000):
+        an = -i * (i - a)
+        b += 2.0
+        d = an * d + b
+        d = 1.0 / (d if abs(d) > _TINY else _TINY)
+        c = b + an / c
+        c = c if abs(c) > _TINY else _TINY
+        step = d * c
+        h *= step
+        if abs(step - 1.0) < 1e-16:
+            break
+    return min(1.0, math.exp(log_front) * h)
+
+
+def chi_square_survival(x: float, df: float) -> float | None:
+    """P(X >= x) for a chi-square X with ``df`` degrees of freedom; NULL when either is undefined."""
+    if x is None or df is None or not math.isfinite(x) or x < 0 or not (df >= 1):
+        return None
+    return regularized_upper_gamma(df / 2.0, x / 2.0)
+
+
 def normal_two_sided(z: float) -> float | None:
     """P(|Z| >= |z|) for a standard normal Z: 2(1 - Phi(|z|)) = erfc(|z| / sqrt 2)."""
     if z is None or not math.isfinite(z):
@@ -146,3 +184,10 @@ def rank_sum_exact_p_value(u: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Ser
         mann_whitney_exact(_clean(a), _clean(b), _clean(c)) for a, b, c in zip(u.tolist(), n1.tolist(), n2.tolist())
     ]
     return pd.Series(out, dtype="float64")
+
+
+@pandas_udf(DoubleType())
+def chi_square_p_value(x: pd.Series, df: pd.Series) -> pd.Series:
+    """Upper-tail p-value of a chi-square statistic; NULL where it or df is undefined."""
+    out = [chi_square_survival(_clean(a), _clean(b)) for a, b in zip(x.tolist(), df.tolist())]
+    return pd.Series(out, dtype="float64")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from armlift.config import BuildSpec
 from armlift.functions.columns import checked_broadcast, digits_to_int, level_flag, split_fields
+from armlift.functions.distributions import chi_square_p_value
 from armlift.operators import attribution, metrics
 from armlift.operators.quality import REGISTRY_BROADCAST_MAX_ROWS, numeric_memberships
 
@@ -184,6 +185,62 @@ def bucket_overlap(cart_events: DataFrame, click_events: DataFrame, registry: Da
     )
 
 
+# Sample-ratio checks run on every experiment, so they flag at a stricter level than the report's tests.
+SAMPLE_RATIO_ALPHA = 0.001
+
+
+def sample_ratio_mismatch(
+    cart_events: DataFrame, click_events: DataFrame, registry: DataFrame, alpha: float = SAMPLE_RATIO_ALPHA
+) -> DataFrame:
+    """Chi-square test of each experiment's observed traffic against its planned split.
+
+    A bucket's traffic is the number of distinct clean events carrying it on
+    the experiment's registered days; it is expected to be proportional to
+    the bucket's ``traffic_share`` among the experiment's buckets. A
+    registered bucket without events counts as zero, the strongest mismatch.
+    The distinct count shuffles on (bucket, event), so a bucket with a third
+    of the traffic is spread over many tasks; everything after it is one row
+    per registered bucket. The statistic is NULL when a bucket expects no
+    traffic, and the test needs two buckets.
+    """
+    reg = checked_broadcast(
+        registry.select("experiment_id", "bucket_id", "traffic_share", "started", "ended"), REGISTRY_BROADCAST_MAX_ROWS
+    )
+    tokens = numeric_memberships(cart_events, click_events).join(reg, "bucket_id")
+    active = tokens.where(
+        (F.col("day") >= F.col("started")) & (F.col("ended").isNull() | (F.col("day") <= F.col("ended")))
+    )
+    observed = active.groupBy("bucket_id").agg(F.count_distinct("click_type", "event_id").alias("observed"))
+    buckets = reg.join(observed, "bucket_id", "left").withColumn("observed", F.coalesce("observed", F.lit(0)))
+    w = Window.partitionBy("experiment_id")
+    total = F.sum("observed").over(w)
+    expected_share = F.col("traffic_share") / F.sum("traffic_share").over(w)
+    buckets = buckets.withColumns(
+        {"expected_share": expected_share, "observed_share": F.try_divide(F.col("observed"), total)}
+    ).withColumn("expected", total * F.col("expected_share"))
+    term = F.when(F.col("expected") > 0, (F.col("observed") - F.col("expected")) ** 2 / F.col("expected"))
+    all_defined = F.count(term).over(w) == F.count(F.lit(1)).over(w)
+    buckets = buckets.withColumns(
+        {
+            "chi_square": F.when(all_defined, F.sum(term).over(w)),
+            "df": (F.count(F.lit(1)).over(w) - 1).cast("int"),
+        }
+    ).withColumn("p_value", chi_square_p_value(F.col("chi_square"), F.col("df").cast("double")))
+    return buckets.select(
+        "experiment_id",
+        "bucket_id",
+        "traffic_share",
+        F.col("observed").cast("long").alias("observed"),
+        "expected",
+        "observed_share",
+        "expected_share",
+        "chi_square",
+        "df",
+        "p_value",
+        (F.col("p_value") < F.lit(alpha)).alias("mismatch"),
+    )
+
+
 def event_buckets(test_buckets: str = "test_buckets"):
     """Distinct integer buckets of one membership list (digits-only bucket text)."""
     tokens = split_fields(test_buckets, ";")

@@ -61,6 +61,13 @@ def slot_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sample_ratio_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, whether clean traffic splits over its buckets as the registry plans."""
+    return monitoring.sample_ratio_mismatch(
+        clean_carts(spark, data_dir), clean_clicks(spark, data_dir), tables.scan_registry(spark, data_dir)
+    )
+
+
 def bucket_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events in buckets of two different experiments at once."""
     return monitoring.bucket_overlap(
