@@ -9,7 +9,7 @@ import pytest
 from compare import diff_rows
 
 from armlift.operators import report
-from armlift.plans.inputs import STANDARD_EXPERIMENT, fact_table
+from armlift.plans.inputs import FIFTY_SPLIT_EXPERIMENT, HOME_REGION_EXPERIMENT, STANDARD_EXPERIMENT, fact_table
 
 COLUMNS = report.REPORT_COLUMNS
 
@@ -18,8 +18,8 @@ def _window_rows(stability, end_day: dt.date):
     return stability.where(stability.end_day == end_day).select(*COLUMNS).collect()
 
 
-def _direct_rows(spark, facts, start: dt.date, end: dt.date):
-    spec = dataclasses.replace(STANDARD_EXPERIMENT, start_day=start, end_day=end)
+def _direct_rows(spark, facts, start: dt.date, end: dt.date, base=STANDARD_EXPERIMENT):
+    spec = dataclasses.replace(base, start_day=start, end_day=end)
     return report.analyze_experiment(spark, facts, spec).select(*COLUMNS).collect()
 
 
@@ -57,3 +57,13 @@ def test_window_longer_than_request_gives_no_rows(spark, small_dir):
     facts = fact_table(spark, small_dir)
     days = (STANDARD_EXPERIMENT.end_day - STANDARD_EXPERIMENT.start_day).days + 2
     assert report.report_stability(spark, facts, STANDARD_EXPERIMENT, window_days=days).count() == 0
+
+
+@pytest.mark.parametrize("spec", [HOME_REGION_EXPERIMENT, FIFTY_SPLIT_EXPERIMENT], ids=["home_region", "fifty_splits"])
+def test_segment_and_split_count_carry_into_every_window(spark, small_dir, spec):
+    facts = fact_table(spark, small_dir)
+    stability = report.report_stability(spark, facts, spec).cache()
+    for end in (spec.start_day + dt.timedelta(days=3), spec.end_day):
+        want = _direct_rows(spark, facts, spec.start_day, end, spec)
+        assert diff_rows(_window_rows(stability, end), want) == []
+    stability.unpersist()
