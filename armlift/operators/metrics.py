@@ -136,59 +136,70 @@ def experiment_cube(facts: DataFrame, spec: ExperimentSpec, where: Column | None
     return rows.groupBy("test_bucket_id", "split_id", *CUBE_FLAGS).agg(*cube_metric_columns())
 
 
-def daily_cube(facts: DataFrame, spec: ExperimentSpec, where: Column | None = None) -> DataFrame:
-    """The experiment cube of one request, one set of cells per day of its window."""
-    rows = filter_experiment_facts(facts, spec, where)
-    return rows.groupBy("day", "test_bucket_id", "split_id", *CUBE_FLAGS).agg(*cube_metric_columns())
+WINDOW_KEYS = ("request_id", "end_day", "window_start")
+
+
+def daily_cube(facts: DataFrame, spec: ExperimentSpec, where: Column | None = None, request_id: int = 0) -> DataFrame:
+    """The experiment cube of one request, one set of cells per day, with the request's bounds."""
+    rows = filter_experiment_facts(facts, spec, where).withColumns(
+        {"request_id": F.lit(request_id), "_start": F.lit(spec.start_day), "_end": F.lit(spec.end_day)}
+    )
+    return rows.groupBy("request_id", "_start", "_end", "day", "test_bucket_id", "split_id", *CUBE_FLAGS).agg(
+        *cube_metric_columns()
+    )
 
 
-def window_end_days(spec: ExperimentSpec, window_days: int | None = None) -> Column:
-    """The end days analysed: every day of the request, or those that close a full trailing window."""
-    first = F.lit(spec.start_day) if window_days is None else F.date_add(F.lit(spec.start_day), window_days - 1)
-    return F.when(first <= F.lit(spec.end_day), F.sequence(first, F.lit(spec.end_day)))
+def daily_request_cubes(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The daily cube of every stored request, in one scan of the facts, with each request's bounds."""
+    rows = tag_requests(facts, requests)
+    return rows.groupBy("request_id", "_start", "_end", "day", "test_bucket_id", "split_id", *CUBE_FLAGS).agg(
+        *cube_metric_columns()
+    )
+
 
+def _window_start(end_day: Column, request_start: Column, window_days: int | None) -> Column:
+    return request_start if window_days is None else F.date_sub(end_day, window_days - 1)
 
-def window_requests(spark: SparkSession, spec: ExperimentSpec, window_days: int | None = None) -> DataFrame:
-    """One request per end day, ``request_id`` being its offset from the request's first day.
 
-    ``window_days`` None grows each window from the first day; a number keeps
-    the trailing ``window_days`` days ending on the end day.
+def request_windows(requests: DataFrame, window_days: int | None = None) -> DataFrame:
+    """One row per request and end day, keyed by :data:`WINDOW_KEYS`.
+
+    ``window_days`` None grows each window from the request's first day; a
+    number keeps the trailing ``window_days`` days, full windows only.
     """
-    base = spec_requests(spark, spec)
-    ends = base.select("*", F.explode(window_end_days(spec, window_days)).alias("_end"))
-    start = F.col("start_day") if window_days is None else F.date_sub("_end", window_days - 1)
+    start, last = F.col("start_day"), F.col("end_day")
+    first = start if window_days is None else F.date_add(start, window_days - 1)
+    ends = requests.select("*", F.explode(F.when(first <= last, F.sequence(first, last))).alias("_end_day"))
     return ends.select(
-        F.datediff("_end", F.lit(spec.start_day)).alias("request_id"),
+        "request_id",
+        F.col("_end_day").alias("end_day"),
+        _window_start(F.col("_end_day"), F.col("start_day"), window_days).alias("window_start"),
         "test_ids",
         "control_ids",
-        start.alias("start_day"),
-        F.col("_end").alias("end_day"),
         "num_splits",
         "segment_geo_id",
     )
 
 
-def window_cubes(daily: DataFrame, spec: ExperimentSpec, window_days: int | None = None) -> DataFrame:
-    """The cube of every analysis window, keyed by ``request_id`` as in :func:`window_requests`.
+def window_cubes(daily: DataFrame, window_days: int | None = None) -> DataFrame:
+    """The cube of every analysis window of every request, keyed by :data:`WINDOW_KEYS`.
 
     Each daily cell is copied once to every end day whose window holds its day
-    and the copies are summed. The daily cube is bounded by the request (days
+    and the copies are summed. The daily cube is bounded by the requests (days
     x buckets x splits x flag combinations), so the copies never grow with the
     facts, and the facts are scanned once however many windows are analysed.
     A cube metric is NULL only when all its terms are, so summing daily cells
     while skipping NULLs gives the same cells as a cube over the whole window.
     """
-    last = F.lit(spec.end_day)
     if window_days is None:
-        lo, hi = F.col("day"), last
+        lo, hi = F.col("day"), F.col("_end")
     else:
-        lo = F.greatest(F.col("day"), F.date_add(F.lit(spec.start_day), window_days - 1))
-        hi = F.least(F.date_add(F.col("day"), window_days - 1), last)
-    ends = F.when(lo <= hi, F.sequence(lo, hi))
-    expanded = daily.select("*", F.explode(ends).alias("_end"))
+        lo = F.greatest(F.col("day"), F.date_add(F.col("_start"), window_days - 1))
+        hi = F.least(F.date_add(F.col("day"), window_days - 1), F.col("_end"))
+    expanded = daily.select("*", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("end_day"))
+    expanded = expanded.withColumn("window_start", _window_start(F.col("end_day"), F.col("_start"), window_days))
     t = schemas.METRIC_TYPES
-    request_id = F.datediff("_end", F.lit(spec.start_day)).alias("request_id")
-    return expanded.groupBy(request_id, "test_bucket_id", "split_id", *CUBE_FLAGS).agg(
+    return expanded.groupBy(*WINDOW_KEYS, "test_bucket_id", "split_id", *CUBE_FLAGS).agg(
         *[F.sum(m).cast(t[m]).alias(m) for m in METRICS]
     )
 

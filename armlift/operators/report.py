@@ -37,7 +37,7 @@ def spec_cube(facts: DataFrame, spec: ExperimentSpec, where: Column | None = Non
     return metrics.experiment_cube(facts, spec, where).withColumn("request_id", F.lit(request_id))
 
 
-def samples_long(cube: DataFrame) -> DataFrame:
+def samples_long(cube: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """Per-level samples of a request-keyed cube, in long form.
 
     The samples hold one row per request, level, bucket, split and metric, a
@@ -45,13 +45,13 @@ def samples_long(cube: DataFrame) -> DataFrame:
     the statistics branches that all read them do not each rebuild the
     facts.
     """
-    return cut_lineage(metrics.unpivot_metrics(metrics.level_rollup(cube, KEYS), KEYS))
+    return cut_lineage(metrics.unpivot_metrics(metrics.level_rollup(cube, keys), keys))
 
 
-def report_from_cube(cube: DataFrame, requests: DataFrame) -> DataFrame:
-    """Report rows with request id and grid positions, from a request-keyed cube."""
-    grid = stats.comparison_grid(requests, KEYS)
-    return stats.experiment_report(samples_long(cube), grid, KEYS)
+def report_from_cube(cube: DataFrame, requests: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
+    """Report rows with the request keys and grid positions, from a cube keyed the same way."""
+    grid = stats.comparison_grid(requests, keys)
+    return stats.experiment_report(samples_long(cube, keys), grid, keys)
 
 
 def analyze_experiments(facts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -64,6 +64,16 @@ def analyze_experiments(facts: DataFrame, requests: DataFrame) -> DataFrame:
     return report.select("request_id", *REPORT_COLUMNS)
 
 
+STABILITY_COLUMNS = ["end_day", "window_start", "window_days", *REPORT_COLUMNS]
+
+
+def _stability(daily: DataFrame, requests: DataFrame, window_days: int | None) -> DataFrame:
+    keys = metrics.WINDOW_KEYS
+    windows = metrics.request_windows(requests, window_days)
+    report = report_from_cube(metrics.window_cubes(daily, window_days), windows, keys)
+    return report.withColumn("window_days", F.datediff("end_day", "window_start") + 1)
+
+
 def report_stability(
     spark: SparkSession,
     facts: DataFrame,
@@ -78,17 +88,14 @@ def report_stability(
     only. One daily cube is summed into every window's cube, so the facts
     are read once, and all windows go through the keyed report together.
     """
-    requests = metrics.window_requests(spark, spec, window_days)
-    cube = metrics.window_cubes(metrics.daily_cube(facts, spec, where), spec, window_days)
-    report = report_from_cube(cube, requests)
-    end_day = F.date_add(F.lit(spec.start_day), F.col("request_id"))
-    start_day = F.lit(spec.start_day) if window_days is None else F.date_sub(end_day, window_days - 1)
-    return report.select(
-        end_day.alias("end_day"),
-        start_day.alias("window_start"),
-        (F.datediff(end_day, start_day) + 1).alias("window_days"),
-        *REPORT_COLUMNS,
-    )
+    daily = metrics.daily_cube(facts, spec, where)
+    return _stability(daily, metrics.spec_requests(spark, spec), window_days).select(*STABILITY_COLUMNS)
+
+
+def request_stability(facts: DataFrame, requests: DataFrame, window_days: int | None = None) -> DataFrame:
+    """:func:`report_stability` for every stored request, each over its own days, arms, splits and segment."""
+    daily = metrics.daily_request_cubes(facts, requests)
+    return _stability(daily, requests, window_days).select("request_id", *STABILITY_COLUMNS)
 
 
 def _spec_report(spark: SparkSession, facts: DataFrame, spec: ExperimentSpec, where: Column | None) -> DataFrame:

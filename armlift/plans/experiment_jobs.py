@@ -125,6 +125,11 @@ def report_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_stability(spark, fact_table(spark, data_dir), STANDARD_EXPERIMENT)
 
 
+def request_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored request's report as of each day of its window, each window growing from its first day."""
+    return report.request_stability(fact_table(spark, data_dir), tables.scan_requests(spark, data_dir))
+
+
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard report with each row's position in the listed order."""
     return report.ordered_report(spark, fact_table(spark, data_dir), STANDARD_EXPERIMENT)

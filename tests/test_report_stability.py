@@ -8,8 +8,10 @@ import datetime as dt
 import pytest
 from compare import diff_rows
 
+from armlift.config import METRICS, ExperimentSpec
 from armlift.operators import report
 from armlift.plans.inputs import FIFTY_SPLIT_EXPERIMENT, HOME_REGION_EXPERIMENT, STANDARD_EXPERIMENT, fact_table
+from armlift.sources import tables
 
 COLUMNS = report.REPORT_COLUMNS
 
@@ -67,3 +69,31 @@ def test_segment_and_split_count_carry_into_every_window(spark, small_dir, spec)
         want = _direct_rows(spark, facts, spec.start_day, end, spec)
         assert diff_rows(_window_rows(stability, end), want) == []
     stability.unpersist()
+
+
+def _request_spec(row) -> ExperimentSpec:
+    return ExperimentSpec(
+        test_ids=tuple(row.test_ids),
+        control_ids=tuple(row.control_ids),
+        start_day=row.start_day,
+        end_day=row.end_day,
+        num_splits=row.num_splits,
+        segment_geo_id=row.segment_geo_id,
+    )
+
+
+def test_every_stored_request_gets_its_own_windows(spark, small_dir):
+    facts = fact_table(spark, small_dir)
+    requests = tables.scan_requests(spark, small_dir)
+    stability = report.request_stability(facts, requests).cache()
+    expected_rows = 0
+    for row in requests.collect():
+        spec = _request_spec(row)
+        days = (spec.end_day - spec.start_day).days + 1
+        expected_rows += days * 3 * len(set(spec.control_ids)) * len(set(spec.test_ids)) * len(METRICS)
+        mine = stability.where(stability.request_id == row.request_id)
+        for end in (spec.start_day, spec.end_day):
+            got = mine.where(mine.end_day == end).select(*COLUMNS).collect()
+            assert diff_rows(got, _direct_rows(spark, facts, spec.start_day, end, spec)) == [], row.request_id
+    assert stability.count() == expected_rows
+    stability.unpersist()
