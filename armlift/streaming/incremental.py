@@ -30,9 +30,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from armlift.functions.columns import checked_broadcast
 from armlift.operators.cleaning import DEDUP_KEYS
 
 BATCH_COLUMN = "batch_id"
+# The keys a micro-batch touches are broadcast to the logged history up to this many rows, so the
+# history is scanned and filtered where it lies instead of being shuffled on every batch.
+BATCH_KEYS_BROADCAST_MAX_ROWS = 2_000_000
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -70,13 +74,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
 
 def days_of_touched_keys(logged: DataFrame, batch_rows: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
     """Days of logged rows sharing an offer and page block with the batch (NULL equal to NULL)."""
-    touched = batch_rows.select(*keys).distinct()
+    touched = checked_broadcast(batch_rows.select(*keys).distinct(), BATCH_KEYS_BROADCAST_MAX_ROWS)
     return logged.join(touched, _null_safe_on(logged, touched, keys), "left_semi").select("day").distinct()
 
 
 def days_of_ordered_carts(logged_carts: DataFrame, batch_orders: DataFrame) -> DataFrame:
     """Days of logged cart rows whose impression appears in the batch's order lines."""
     uids = batch_orders.select("show_uid").where(F.col("show_uid").isNotNull()).distinct()
+    uids = checked_broadcast(uids, BATCH_KEYS_BROADCAST_MAX_ROWS)
     return logged_carts.join(uids, "show_uid", "left_semi").select("day").distinct()
 
 
