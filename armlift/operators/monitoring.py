@@ -214,7 +214,7 @@ def sample_ratio_mismatch(
     buckets = reg.join(observed, "bucket_id", "left").withColumn("observed", F.coalesce("observed", F.lit(0)))
     w = Window.partitionBy("experiment_id")
     total = F.sum("observed").over(w)
-    expected_share = F.col("traffic_share") / F.sum("traffic_share").over(w)
+    expected_share = F.try_divide(F.col("traffic_share"), F.sum("traffic_share").over(w))
     buckets = buckets.withColumns(
         {"expected_share": expected_share, "observed_share": F.try_divide(F.col("observed"), total)}
     ).withColumn("expected", total * F.col("expected_share"))

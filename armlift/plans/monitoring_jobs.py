@@ -200,6 +200,33 @@ SELECT *, (cpa_tokens + cpc_tokens) / sum(cpa_tokens + cpc_tokens) OVER (PARTITI
 FROM per_slot"""
 )
 
+# Observed and expected traffic and the chi-square statistic of the sample-ratio check; the
+# p-value needs a chi-square tail, which the SQL engine lacks, so it is not stated here.
+SAMPLE_RATIO_COUNTS_SQL = (
+    _WITH
+    + MEMBERSHIP_TOKEN_CTES_SQL
+    + f""",
+members AS (
+  SELECT DISTINCT p.click_type, p.event_id, r.bucket_id
+  FROM parsed p JOIN experiment_registry r ON {digits_int_sql("p.bucket_text")} = r.bucket_id
+  WHERE p.day >= r.started AND (r.ended IS NULL OR p.day <= r.ended)
+),
+observed AS (SELECT bucket_id, count(*) AS observed FROM members GROUP BY 1),
+buckets AS (
+  SELECT r.experiment_id, r.bucket_id, coalesce(o.observed, 0) AS observed,
+    sum(coalesce(o.observed, 0)) OVER (PARTITION BY r.experiment_id)
+      * (r.traffic_share / nullif(sum(r.traffic_share) OVER (PARTITION BY r.experiment_id), 0)) AS expected,
+    count(*) OVER (PARTITION BY r.experiment_id) - 1 AS df
+  FROM experiment_registry r LEFT JOIN observed o USING (bucket_id)
+)
+SELECT experiment_id, bucket_id, observed, expected,
+  CASE WHEN count(CASE WHEN expected > 0 THEN 1 END) OVER w = count(*) OVER w
+    THEN sum(CASE WHEN expected > 0 THEN power(observed - expected, 2) / expected END) OVER w END AS chi_square,
+  df
+FROM buckets
+WINDOW w AS (PARTITION BY experiment_id)"""
+)
+
 BUCKET_OVERLAP_SQL = (
     _WITH
     + MEMBERSHIP_TOKEN_CTES_SQL

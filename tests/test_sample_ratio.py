@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pytest
+from compare import spark_vs_sql
 
 from armlift.functions.distributions import chi_square_survival
 from armlift.operators import monitoring
@@ -113,3 +115,15 @@ def test_sample_ratio_on_tables(spark, small_dir):
         assert sum(r.expected_share for r in members) == pytest.approx(1.0)
         assert sum(r.expected for r in members) == pytest.approx(sum(r.observed for r in members))
         assert len({r.chi_square for r in members}) == 1
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_sample_ratio_counts_match_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    got = monitoring_jobs.sample_ratio_mismatch(spark, path).select(
+        "experiment_id", "bucket_id", "observed", "expected", "chi_square", "df"
+    )
+    problems = spark_vs_sql(got, monitoring_jobs.SAMPLE_RATIO_COUNTS_SQL, path, rel=1e-9)
+    assert not problems, "\n".join(problems)
