@@ -6,13 +6,13 @@ hash is smallest; equal windows have equal anchors. Consecutive windows with
 the same anchor form one *path*, so a corpus is stored as some thirty times
 fewer paths than windows:
 
-* paths that are equal everywhere their anchor occurs repeat as a whole;
+* a path that equals the first path of its anchor repeats as a whole;
 * where an anchor stands in different surroundings, the windows of each
   distinct path are compared one by one.
 
-Both steps group by anchor or content, so a passage that a third of all texts
-share costs one row for each text, and Spark combines those rows before the
-shuffle. Coordinates are byte offsets into the texts.
+A path that repeats inside one batch of texts is settled there and not sent
+on. A passage that a third of all texts share thus costs one row for each
+batch in the shuffle. Coordinates are byte offsets into the texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,24 +78,37 @@ def window_paths(values: np.ndarray, rows: np.ndarray, window: int, anchor: int)
     return owner[first], first, end, hashes[at[first]], blocks.span_hashes(sums, first, end)
 
 
-def _paths(units: Callable, window: int, anchor: int) -> Callable:
+def _paths(units: Callable, window: int, anchor: int, within: bool) -> Callable:
+    """Paths of every text. Those that an earlier text of the same batch holds get it as their source."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            found = [[np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2]
             for row, _, data, bounds in blocks.text_blocks(batch.column(1)):
                 values, starts, ends, rows = units(data, bounds)
                 owner, first, end, key, content = window_paths(values, rows, window, anchor)
                 begin = starts[first] - bounds[owner]
-                yield pa.record_batch(
-                    [
-                        ids.take(pa.array(owner + row)),
-                        pa.array(begin),
-                        pa.array(ends[end - 1] - bounds[owner] - begin),
-                        blocks.as_long(key),
-                        blocks.as_long(content),
-                    ],
-                    ["doc", "start", "size", "anchor", "content"],
-                )
+                found.append([owner + row, begin, ends[end - 1] - bounds[owner] - begin, key, content])
+            owner, begin, size, key, content = map(np.concatenate, zip(*found))
+            place = pc.rank(batch.column(0), "ascending", tiebreaker="dense").to_numpy()[owner]
+            order = np.lexsort((begin, place, key ^ content))
+            same = (key[order][1:] == key[order][:-1]) & (content[order][1:] == content[order][:-1])
+            head = np.empty_like(order)
+            head[order] = order[np.maximum.accumulate(np.where(np.append([True], ~same)[: len(order)], np.arange(len(order)), 0))]
+            known = head != np.arange(len(head)) if within else place[head] < place
+            ids = batch.column(0)
+            yield pa.record_batch(
+                [
+                    ids.take(pa.array(owner)),
+                    pa.array(begin),
+                    pa.array(size),
+                    blocks.as_long(key),
+                    blocks.as_long(content),
+                    ids.take(pa.array(owner[head], mask=~known)),
+                    pa.array(begin[head], mask=~known),
+                ],
+                ["doc", "start", "size", "anchor", "content", "source", "source_start"],
+            )
 
     return run
 
@@ -135,7 +149,8 @@ def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
     reach = F.max(F.col("start") + F.col("size")).over(line.rowsBetween(Window.unboundedPreceding, -1))
     stretch = F.sum(F.when(F.col("start") > reach, 1).otherwise(0)).over(line.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        spans.withColumn("shift", F.col("start") - F.col("source_start"))
+        spans.repartition(*keys)
+        .withColumn("shift", F.col("start") - F.col("source_start"))
         .withColumn("stretch", stretch)
         .groupBy(*keys, "source", "shift", "stretch")
         .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("until"))
@@ -159,10 +174,15 @@ def match_by_hash(paths: DataFrame, units: Callable, window: int) -> DataFrame:
     kinds = dict(paths.dtypes)
     rows = paths.select("anchor", "content", "source", "source_start", "body").mapInArrow(
         _windows(units, window),
-        f"anchor long, content long, start long, size long, source {kinds['source']}, source_start long, hash long",
+        "anchor long not null, content long not null, start long not null, size long not null, "
+        f"source {kinds['source']} not null, source_start long not null, hash long not null",
+    )
+    first = (
+        rows.groupBy("anchor", "hash")
+        .agg(F.min(F.struct("source", "source_start")).alias("first"))
+        .select(F.col("anchor").alias("key"), F.col("hash").alias("same"), "first")
     )
-    first = rows.groupBy("anchor", "hash").agg(F.min(F.struct("source", "source_start")).alias("first"))
-    found = rows.drop("source", "source_start").join(first, ["anchor", "hash"])
+    found = rows.drop("source", "source_start").join(first, (F.col("anchor") == F.col("key")) & (F.col("hash") == F.col("same")))
     return merge_spans(found.select("anchor", "content", "start", "size", "first.*"), "anchor", "content")
 
 
@@ -171,64 +191,65 @@ def repeated_spans(
     units: Callable,
     window: int,
     anchor: int,
+    within: bool,
     match: Callable[[DataFrame, Callable, int], DataFrame] = match_by_hash,
 ) -> DataFrame:
     """Every span of a text whose windows all start earlier in the corpus.
 
     ``texts`` has ``doc`` (unique) and ``body`` (binary). "Earlier" is a smaller
-    doc, or the same doc and a smaller offset. ``match`` compares the windows
-    of paths whose anchors stand in different surroundings. Returns doc,
-    start, size, source, source_start in bytes.
+    doc and, if ``within``, also the same doc and a smaller offset. ``match``
+    compares the windows of paths whose anchors stand in different
+    surroundings. Returns doc, start, size, source, source_start in bytes.
     """
     kind = dict(texts.dtypes)["doc"]
-    paths = texts.mapInArrow(
-        _paths(units, window, anchor), f"doc {kind}, start long, size long, anchor long, content long"
+    rows = texts.mapInArrow(
+        _paths(units, window, anchor, within),
+        f"doc {kind} not null, start long not null, size long not null, anchor long not null, "
+        f"content long not null, source {kind}, source_start long",
     )
-    anchors = (
-        paths.groupBy("anchor")
-        .agg(
-            F.count("*").alias("uses"),
-            F.min("content").alias("low"),
-            F.max("content").alias("high"),
-            F.min(F.struct("doc", "start")).alias("first"),
-        )
-        .where("uses > 1")
-        .drop("uses")
-    )
-    found = paths.join(anchors, "anchor")
-    whole = found.where("low = high").select(
+    columns = ["doc", "start", "size", "source", "source_start"]
+    nearby = rows.where("source IS NOT NULL").select(columns)
+    # Each batch sends a path once, so even the most common anchor has few rows here.
+    # Spark builds the struct before the window's own shuffle, but after this one.
+    first = F.min(F.struct("doc", "start", "size", "content")).over(Window.partitionBy("anchor"))
+    paths = rows.where("source IS NULL").drop("source", "source_start").repartition("anchor").withColumn("first", first)
+    whole = paths.where("content = first.content").select(
         "doc", "start", "size", F.col("first.doc").alias("source"), F.col("first.start").alias("source_start")
     )
-    mixed = found.where("low <> high").select("anchor", "content", "doc", "start", "size")
-    distinct = mixed.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc", "start", "size")).alias("first")
+    mixed = paths.where("content <> first.content")
+    distinct = (
+        mixed.select("anchor", F.explode(F.array(F.struct("doc", "start", "size", "content"), "first")).alias("path"))
+        .groupBy("anchor", F.col("path.content").alias("content"))
+        .agg(F.min("path").alias("path"))
     )
-    bodies = texts.join(distinct.withColumn("doc", F.col("first.doc")), "doc").select(
+    bodies = texts.join(distinct, F.col("doc") == F.col("path.doc")).select(
         "anchor",
         "content",
         F.col("doc").alias("source"),
-        F.col("first.start").alias("source_start"),
-        F.expr("substring(body, int(first.start) + 1, int(first.size))").alias("body"),
+        F.col("path.start").alias("source_start"),
+        F.expr("substring(body, int(path.start) + 1, int(path.size))").alias("body"),
     )
     parts = match(bodies, units, window).withColumnRenamed("start", "inner").withColumnRenamed("size", "length")
-    partial = mixed.join(parts, ["anchor", "content"]).select(
+    # This condition always holds. It makes this branch read the same columns as the
+    # others, so that Spark shuffles the paths only once.
+    partial = mixed.join(parts, ["anchor", "content"]).where("inner + length <= size").select(
         "doc", (F.col("start") + F.col("inner")).alias("start"), F.col("length").alias("size"), "source", "source_start"
     )
-    return whole.unionByName(partial).where(
-        (F.col("source") < F.col("doc")) | ((F.col("source") == F.col("doc")) & (F.col("source_start") < F.col("start")))
-    )
+    earlier = "source < doc OR (source = doc AND source_start < start)" if within else "source < doc"
+    return nearby.unionByName(whole.unionByName(partial).where(earlier))
 
 
 def verified_spans(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """Adds the digest of each span's text at its source coordinates."""
     places = spans.select("source", "source_start", "size").distinct()
-    digests = texts.join(places, texts["doc"] == places["source"]).select(
-        "source",
-        "source_start",
-        "size",
+    digests = texts.join(places, F.col("doc") == F.col("source")).select(
+        F.col("source").alias("from"),
+        F.col("source_start").alias("at"),
+        F.col("size").alias("length"),
         F.unhex(F.md5(F.expr("substring(body, int(source_start) + 1, int(size))"))).alias("digest"),
     )
-    return spans.join(digests, ["source", "source_start", "size"])
+    same = (F.col("source") == F.col("from")) & (F.col("source_start") == F.col("at")) & (F.col("size") == F.col("length"))
+    return spans.join(digests, same)
 
 
 def removed_runs(body: bytes, spans: list[dict] | None) -> list[tuple[int, int]]:

@@ -48,8 +48,8 @@ def remove_repeated_passages(
     words = F.regexp_replace(F.coalesce(text_col, F.lit("")), r"[ \t\n\x0B\f\r]+", " ")
     texts = docs.select(F.col(id_col).alias("doc"), F.trim(words).cast("binary").alias("body"))
     spans = repeats.repeated_spans(
-        texts.where("doc is not null"), repeats.word_units, window, min(ANCHOR_WORDS, window)
-    ).where("source < doc")
+        texts.where("doc is not null"), repeats.word_units, window, min(ANCHOR_WORDS, window), within=False
+    )
     return repeats.without_repeats(texts, spans, _report, _REPORT).select(
         F.col("doc").alias(id_col), "n_words", "n_removed", F.col("kept").cast("string").alias("text")
     )

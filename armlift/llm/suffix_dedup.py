@@ -22,8 +22,9 @@ from armlift.llm import blocks, repeats
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
 #: An anchor with more different surroundings than this is matched by a grouped
-#: join on window hashes instead of in one task; both ways are exact.
-SORTED_PATHS = 1000
+#: join on window hashes instead of in one task, where sorting their suffixes
+#: would take more than some seconds; both ways are exact.
+SORTED_PATHS = 2500
 _REPORT = pa.schema(
     [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
 )
@@ -194,7 +195,8 @@ def remove_repeated_bytes(
         repeats.byte_units,
         window,
         anchor,
-        lambda paths, units, size: match_by_suffix(paths, units, size, anchor),
+        within=True,
+        match=lambda paths, units, size: match_by_suffix(paths, units, size, anchor),
     )
     return repeats.without_repeats(texts, spans, _report, _REPORT).withColumnRenamed("doc", id_col)
 
