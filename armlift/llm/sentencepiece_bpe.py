@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,13 @@ from armlift.llm import blocks
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Bytes of text whose distinct words are encoded together.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 #: Bytes of distinct words that one suffix array covers.
-INDEX_BYTES = 1 << 19
+INDEX_BYTES = 1 << 17
 #: Distinct words whose encodings a task remembers from one block of text to the next.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 #: Pairs of tokens whose fit a task remembers.
-REMEMBERED_PAIRS = 1 << 20
+REMEMBERED_PAIRS = 1 << 19
 _SPACE = "▁"
 #: Bytes of the character that each byte begins.
 _WIDTHS = np.array([1] * 0xC0 + [2] * 0x20 + [3] * 0x10 + [4] * 0x10)
@@ -295,12 +296,14 @@ def model_path(model_file: str | None = None) -> str:
 def encode(
     docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids", model_file: str | None = None
 ) -> DataFrame:
-    """Adds ``ids_col``, the token ids of the whole text, to every row.
+    """Adds ``ids_col``, the token ids of the whole text, and ``restored`` to every row.
 
-    Null and empty texts have no tokens. A column of that name is replaced.
-    The model file must be readable under the same path on every executor.
+    ``restored`` says whether decoding the ids gives the text back; it does
+    unless the text holds the model's own space mark. Null and empty texts have
+    no tokens. Columns of these names are replaced. The model file must be
+    readable under the same path on every executor.
     """
-    path, kept = model_path(model_file), [c for c in docs.columns if c != ids_col]
+    path, kept = model_path(model_file), [c for c in docs.columns if c not in (ids_col, "restored")]
     place = kept.index(text_col)
     docs = docs.select(kept)
 
@@ -311,10 +314,12 @@ def encode(
             for ids in encode_texts(batch.column(place), vocab):
                 part = batch.slice(row, len(ids))
                 row += len(ids)
-                yield pa.record_batch([*part.columns, ids], [*kept, ids_col])
+                texts = pc.fill_null(part.column(place), "")
+                restored = pc.equal(texts, pa.array(decode_ids(ids, vocab), texts.type))
+                yield pa.record_batch([*part.columns, ids, restored], [*kept, ids_col, "restored"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{kinds}, `{ids_col}` array<int>")
+    return docs.mapInArrow(run, f"{kinds}, `{ids_col}` array<int>, restored boolean")
 
 
 def decode(
@@ -340,9 +345,4 @@ def decode(
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its token ids, their number, and whether decoding gives the text back."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("restored"),
-    )
+    return encode(docs).select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "restored")

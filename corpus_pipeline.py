@@ -38,8 +38,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds the token ids of every text, and whether decoding them gives the text back."""
-    tokens = sentencepiece_bpe.decode(sentencepiece_bpe.encode(docs))
-    return tokens.withColumn("restored", F.coalesce("text", F.lit("")) == F.col("decoded")).drop("decoded")
+    return sentencepiece_bpe.encode(docs)
 
 
 STAGES = [

@@ -31,6 +31,7 @@ def test_encoding_matches_the_library_and_decodes(spark):
         text = texts[row.doc_id] or ""
         assert row.token_ids == model.encode(text), text
         assert row.decoded == text.replace("▁", " ")
+        assert row.restored == ("▁" not in text)
     assert sentencepiece_bpe.encode(docs.limit(0)).collect() == []
 
 
