@@ -22,9 +22,9 @@ from armlift.llm import blocks, repeats
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
 #: An anchor with more different surroundings than this is matched by a grouped
-#: join on window hashes instead of in one task, where sorting their suffixes
-#: would take more than some seconds; both ways are exact.
-SORTED_PATHS = 2500
+#: join on window hashes instead of in one task: every doubling adds a merge pass
+#: with a longer binary search. Both ways are exact.
+SORTED_PATHS = 250
 _REPORT = pa.schema(
     [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
 )
