@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:

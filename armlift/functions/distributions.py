@@ -1,193 +1,86 @@
-"""Tail probabilities of the significance tests, as vectorised pandas UDFs.
+"""Tail probabilities of the significance tests.
 
-Spark SQL has no distribution functions, so these small helpers run in
-Python workers on Arrow batches. They are applied to one row per comparison
-(level x pair x metric), never to event rows. The module only depends on the
-standard library and pandas and is pickled by value, so executors need
-nothing installed beyond PySpark.
+The continuous distributions are column expressions over the special functions
+of the mathematics library that Spark ships with. Only the exact rank-sum count
+runs in Python, on one row per comparison.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from armlift.functions.columns import col
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TINY = 1e-300
-
-
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function, by the modified Lentz method."""
-    c = 1.0
-    d = 1.0 - (a + b) * x / (a + 1.0)
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        num = m * (b - m) * x / ((a - 1.0 + m2) * (a + m2))
-        d = 1.0 + num * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + num / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        num = -(a + m) * (a + b + m) * x / ((a + m2) * (a + 1.0 + m2))
-        d = 1.0 + num * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + num / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < 1e-16:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
-
-
-def student_t_two_sided(t: float, df: float) -> float | None:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or not math.isfinite(t) or not (df > 0):
-        return None
-    return min(1.0, regularized_beta(df / (df + t * t), df / 2.0, 0.5))
-
-
-def regularized_upper_gamma(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a): by its power series below x = a + 1, else by Lentz's continued fraction."""
-    if x <= 0.0:
-        return 1.0
-    log_front = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        for n in range(1, 10_000):
-            term *= x / (a + n)
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < 1e-16:
-            break
-    return min(1.0, math.exp(log_front) * h)
-
-
-def chi_square_survival(x: float, df: float) -> float | None:
-    """P(X >= x) for a chi-square X with ``df`` degrees of freedom; NULL when either is undefined."""
-    if x is None or df is None or not math.isfinite(x) or x < 0 or not (df >= 1):
-        return None
-    return regularized_upper_gamma(df / 2.0, x / 2.0)
-
-
-def normal_two_sided(z: float) -> float | None:
-    """P(|Z| >= |z|) for a standard normal Z: 2(1 - Phi(|z|)) = erfc(|z| / sqrt 2)."""
-    if z is None or not math.isfinite(z):
-        return None
-    return math.erfc(abs(z) / math.sqrt(2.0))
-
-
-_COUNTS_MEMO: dict[tuple[int, int], tuple[int, ...]] = {}
-
-
-def _rank_sum_counts(n1: int, n2: int) -> tuple[int, ...]:
+_SPECIAL = "org.apache.commons.math3.special"
+
+
+def _special(name: str, function: str, *args: Column) -> Column:
+    doubles = [a.cast("double") for a in args]
+    return F.try_reflect(F.lit(f"{_SPECIAL}.{name}"), F.lit(function), *doubles).cast("double")
+
+
+def _finite(c: Column) -> Column:
+    """True for a number; NULL, NaN and infinities give false."""
+    return F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False))
+
+
+def t_test_p_value(t: str | Column, df: str | Column) -> Column:
+    """P(|T| >= |t|) for Student's t; NULL where t or df is undefined."""
+    t, df = col(t), col(df)
+    tail = _special("Beta", "regularizedBeta", df / (df + t * t), df / 2, F.lit(0.5))
+    return F.when(_finite(t) & _finite(df) & (df > 0), F.when(t == 0, 1.0).otherwise(F.least(tail, F.lit(1.0))))
+
+
+def normal_p_value(z: str | Column) -> Column:
+    """P(|Z| >= |z|) for a standard normal score; NULL where z is undefined."""
+    z = col(z)
+    return F.when(_finite(z), _special("Erf", "erfc", F.abs(z) / math.sqrt(2)))
+
+
+def chi_square_p_value(x: str | Column, df: str | Column) -> Column:
+    """Upper tail of a chi-square statistic; NULL where it or df is undefined."""
+    x, df = col(x), col(df)
+    tail = _special("Gamma", "regularizedGammaQ", df / 2, x / 2)
+    return F.when(_finite(x) & (x >= 0) & (df >= 1), F.when(x == 0, 1.0).otherwise(tail))
+
+
+@lru_cache(maxsize=64)
+def rank_sum_counts(n1: int, n2: int) -> tuple[int, ...]:
     """Number of arrangements of two samples giving U = 0 .. n1*n2.
 
     These are the coefficients of the Gaussian binomial coefficient
     [n1 + n2 choose n1] in q, built as the product over i = 1..n1 of
-    (1 - q^(n2+i)) / (1 - q^i) with exact integers, memoised per worker.
+    (1 - q^(n2+i)) / (1 - q^i) with exact integers.
     """
-    memo = _COUNTS_MEMO.get((n1, n2))
-    if memo is not None:
-        return memo
     top = n1 * n2
-    counts = [0] * (top + 1)
-    counts[0] = 1
+    counts = [1] + [0] * top
     for i in range(1, n1 + 1):
         shift = n2 + i
         for k in range(top, shift - 1, -1):
             counts[k] -= counts[k - shift]
         for k in range(i, top + 1):
             counts[k] += counts[k - i]
-    _COUNTS_MEMO[(n1, n2)] = tuple(counts)
-    return _COUNTS_MEMO[(n1, n2)]
+    return tuple(counts)
 
 
-def mann_whitney_exact(u: float, n1: int, n2: int, limit: int = 50) -> float | None:
+def mann_whitney_exact(u: float, n1: int, n2: int) -> float:
     """Exact two-sided p-value min(1, 2 P(U <= min(u, n1 n2 - u))) without ties."""
-    if u is None or n1 is None or n2 is None:
-        return None
-    if any(isinstance(v, float) and math.isnan(v) for v in (u, n1, n2)):
-        return None
-    n1, n2 = int(n1), int(n2)
-    if n1 < 1 or n2 < 1 or n1 >= limit or n2 >= limit:
-        return None
-    counts = _rank_sum_counts(n1, n2)
-    k = math.floor(min(u, n1 * n2 - u) + 1e-9)
-    if k < 0:
-        return 0.0
-    total = math.comb(n1 + n2, n1)
-    return min(1.0, 2.0 * sum(counts[: k + 1]) / total)
-
-
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
-
-
-@pandas_udf(DoubleType())
-def t_test_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
-    """Two-sided p-value of Student's t; NULL where t or df is undefined."""
-    out = [student_t_two_sided(_clean(a), _clean(b)) for a, b in zip(t.tolist(), df.tolist())]
-    return pd.Series(out, dtype="float64")
-
-
-@pandas_udf(DoubleType())
-def normal_p_value(z: pd.Series) -> pd.Series:
-    """Two-sided p-value of a standard normal score; NULL where z is undefined."""
-    return pd.Series([normal_two_sided(_clean(v)) for v in z.tolist()], dtype="float64")
-
-
-@pandas_udf(DoubleType())
+    low = math.floor(min(u, n1 * n2 - u) + 1e-9)
+    return min(1.0, 2 * sum(rank_sum_counts(n1, n2)[: low + 1]) / math.comb(n1 + n2, n1))
+
+
+@F.pandas_udf(DoubleType())
 def rank_sum_exact_p_value(u: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
-    """Exact two-sided Mann-Whitney p-value; NULL for missing values or sizes of 50 and more."""
-    out = [
-        mann_whitney_exact(_clean(a), _clean(b), _clean(c)) for a, b, c in zip(u.tolist(), n1.tolist(), n2.tolist())
-    ]
-    return pd.Series(out, dtype="float64")
-
-
-@pandas_udf(DoubleType())
-def chi_square_p_value(x: pd.Series, df: pd.Series) -> pd.Series:
-    """Upper-tail p-value of a chi-square statistic; NULL where it or df is undefined."""
-    out = [chi_square_survival(_clean(a), _clean(b)) for a, b in zip(x.tolist(), df.tolist())]
-    return pd.Series(out, dtype="float64")
+    """Exact two-sided Mann-Whitney p-value; NULL where u is."""
+    rows = zip(u.tolist(), n1.tolist(), n2.tolist())
+    return pd.Series([None if pd.isna(a) else mann_whitney_exact(a, int(b), int(c)) for a, b, c in rows], dtype="float64")

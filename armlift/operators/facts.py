@@ -81,22 +81,32 @@ def expand_facts(rows: DataFrame, levels: dict[str, tuple[int, ...]]) -> DataFra
     return with_placement_flags(expanded, levels).select(*schemas.FACTS.fieldNames())
 
 
-def build_click_facts(
+def channel_rows(
     cart_log: DataFrame,
     click_log: DataFrame,
     order_log: DataFrame,
     conversion_rates: DataFrame,
     spec: BuildSpec,
 ) -> DataFrame:
-    """The whole fact build as one lazy plan.
+    """The clean events of both logs with their orders, before memberships are expanded.
 
     Cart branch: clean, reduce, left-join valid order lines on the impression.
     Click branch: clean, reduce, left-join the broadcast conversion lookup.
-    Then union, expand memberships and flag placements.
     """
     carts = cleaning.clean_cart_events(cart_log, spec)
     clicks = cleaning.clean_click_events(click_log, spec)
     orders = cleaning.valid_order_lines(order_log, spec)
     cpa = attribution.attribute_orders(carts, orders, spec)
     cpc = attribution.lookup_conversion(clicks, conversion_rates, spec)
-    return expand_facts(union_channels(cpa, cpc), spec.levels)
+    return union_channels(cpa, cpc)
+
+
+def build_click_facts(
+    cart_log: DataFrame,
+    click_log: DataFrame,
+    order_log: DataFrame,
+    conversion_rates: DataFrame,
+    spec: BuildSpec,
+) -> DataFrame:
+    """The whole fact build as one lazy plan: channel rows, memberships and placement flags."""
+    return expand_facts(channel_rows(cart_log, click_log, order_log, conversion_rates, spec), spec.levels)

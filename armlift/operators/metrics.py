@@ -69,8 +69,13 @@ def split_id_column(num_splits: Column | int) -> Column:
     return F.when(n >= 1, F.try_mod(digits_to_int("test_bucket_split_id", "long"), n))
 
 
-def bucket_id_column() -> Column:
-    """The membership's bucket as an integer: digits only, leading zeros merge."""
+def bucket_id_column(facts: DataFrame | None = None) -> Column:
+    """The membership's bucket as an integer: digits only, leading zeros merge.
+
+    Stored facts hold it as ``bucket_id``, so that a filter on it reaches the scan.
+    """
+    if facts is not None and "bucket_id" in facts.columns:
+        return F.col("bucket_id")
     return digits_to_int("test_bucket_id", "int")
 
 
@@ -85,9 +90,8 @@ def bucket_filter(facts: DataFrame, bucket_ids) -> DataFrame:
     The bucket column becomes that integer, so '055410' and '55410' group
     together and non-numeric buckets drop out.
     """
-    return facts.withColumn("test_bucket_id", bucket_id_column()).where(
-        F.col("test_bucket_id").isin(list(bucket_ids))
-    )
+    bucket = bucket_id_column(facts)
+    return facts.where(bucket.isin(list(bucket_ids))).withColumn("test_bucket_id", bucket)
 
 
 def segment_filter(facts: DataFrame, where: Column | None = None, geo_id: int | None = None) -> DataFrame:
@@ -220,7 +224,10 @@ def tag_requests(facts: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("segment_geo_id").alias("_segment"),
     )
     pairs = checked_broadcast(pairs, REQUEST_BUCKETS_BROADCAST_MAX_ROWS)
-    rows = market_scope_filter(facts).withColumn("test_bucket_id", bucket_id_column())
+    # The days of all requests together bound the stored days that are read.
+    first, last = (requests.select(f(c)).scalar() for f, c in ((F.min, "start_day"), (F.max, "end_day")))
+    facts = facts.where((F.col("day") >= first) & (F.col("day") <= last))
+    rows = market_scope_filter(facts).withColumn("test_bucket_id", bucket_id_column(facts))
     rows = rows.where(F.col("test_bucket_id").isNotNull()).join(pairs, "test_bucket_id")
     rows = rows.where(F.col("day").between(F.col("_start"), F.col("_end"))).where(
         F.col("_segment").isNull() | (F.col("geo_id") == F.col("_segment"))

@@ -14,6 +14,7 @@ from armlift.config import BuildSpec
 from armlift.functions.columns import checked_broadcast, digits_to_int, level_flag, split_fields
 from armlift.functions.distributions import chi_square_p_value
 from armlift.operators import attribution, metrics
+from armlift.operators.event_counts import SLOTS, first_memberships
 from armlift.operators.quality import REGISTRY_BROADCAST_MAX_ROWS, numeric_memberships
 
 
@@ -25,22 +26,12 @@ def daily_bucket_metrics(facts_df: DataFrame) -> DataFrame:
 
 
 def category_click_summary(click_rows: DataFrame) -> DataFrame:
-    """Click spend and expected orders per category, from lookup rows that keep ``hid``.
-
-    Rows are first reduced per event (a duplicated lookup key gives an event
-    two rows), so clicks and spend count each event once while expected
-    orders add every matched rate.
-    """
-    per_event = click_rows.groupBy("hid", "event_id").agg(
-        F.first("click_price_rub").alias("_price"),
-        F.sum("orders_num").alias("_orders"),
-        (F.count("orders_num") == 0).alias("_no_rate"),
-    )
-    return per_event.groupBy("hid").agg(
+    """Click spend and expected orders per category, from one lookup row per click that keeps ``hid``."""
+    return click_rows.groupBy("hid").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.sum("_price").cast("decimal(30,2)").alias("price_total"),
-        F.sum("_orders").cast("decimal(28,8)").alias("expected_orders"),
-        F.count_if("_no_rate").alias("clicks_without_rate"),
+        F.sum("click_price_rub").cast("decimal(30,2)").alias("price_total"),
+        F.sum("orders_num").cast("decimal(28,8)").alias("expected_orders"),
+        F.count_if(F.col("orders_num").isNull()).alias("clicks_without_rate"),
     )
 
 
@@ -164,24 +155,24 @@ def slot_distribution(cart_events: DataFrame, click_events: DataFrame, registry:
 def bucket_overlap(cart_events: DataFrame, click_events: DataFrame, registry: DataFrame) -> DataFrame:
     """Clean events carrying buckets of two different experiments at once, per bucket pair.
 
-    Events are first counted per distinct set of registry buckets they carry
-    (a partial aggregate, so a set shared by a third of the traffic is
-    combined map-side). Pairs are then formed once per distinct set, never
-    per event, and weighted by the set's event count. A set holds at most
-    the registry's buckets.
+    Events are first counted per distinct set of buckets they carry (a partial
+    aggregate, so a set shared by a third of the traffic is combined map-side).
+    Pairs are then formed once per distinct set, never per event, and weighted
+    by the set's event count.
     """
     reg = checked_broadcast(registry.select("bucket_id", "experiment_id"), REGISTRY_BROADCAST_MAX_ROWS)
-    tokens = numeric_memberships(cart_events, click_events).join(reg, "bucket_id")
-    per_event = tokens.groupBy("click_type", "event_id").agg(
-        F.array_sort(F.collect_set(F.struct("bucket_id", "experiment_id"))).alias("_set")
+    events = cart_events.select("test_buckets").unionByName(click_events.select("test_buckets"))
+    per_set = events.groupBy(F.array_sort(event_buckets()).alias("_set")).agg(F.count(F.lit(1)).alias("_events"))
+    pairs = per_set.select("_set", "_events", F.explode("_set").alias("bucket_a")).select(
+        "bucket_a", "_events", F.explode("_set").alias("bucket_b")
     )
-    per_set = per_event.where(F.size("_set") >= 2).groupBy("_set").agg(F.count(F.lit(1)).alias("_events"))
-    a = per_set.select("_set", "_events", F.explode("_set").alias("a"))
-    pairs = a.select("a", "_events", F.explode("_set").alias("b")).where(
-        (F.col("a.bucket_id") < F.col("b.bucket_id")) & (F.col("a.experiment_id") != F.col("b.experiment_id"))
-    )
-    return pairs.groupBy(F.col("a.bucket_id").alias("bucket_a"), F.col("b.bucket_id").alias("bucket_b")).agg(
-        F.sum("_events").cast("long").alias("events")
+    pairs = pairs.where(F.col("bucket_a") < F.col("bucket_b"))
+    for side in ("a", "b"):
+        pairs = pairs.join(reg.toDF(f"bucket_{side}", f"_experiment_{side}"), f"bucket_{side}")
+    return (
+        pairs.where(F.col("_experiment_a") != F.col("_experiment_b"))
+        .groupBy("bucket_a", "bucket_b")
+        .agg(F.sum("_events").cast("long").alias("events"))
     )
 
 
@@ -198,20 +189,33 @@ def sample_ratio_mismatch(
     the experiment's registered days; it is expected to be proportional to
     the bucket's ``traffic_share`` among the experiment's buckets. A
     registered bucket without events counts as zero, the strongest mismatch.
-    The distinct count shuffles on (bucket, event), so a bucket with a third
-    of the traffic is spread over many tasks; everything after it is one row
-    per registered bucket. The statistic is NULL when a bucket expects no
+    Users are dealt to buckets and bring many events each, so events are not
+    independent: ``dispersion`` measures how much more the counts vary between
+    a bucket's slots than independent events would, and the p-value is that of
+    ``chi_square / dispersion``. Everything after the first grouping is one row
+    per bucket and slot. The statistic is NULL when a bucket expects no
     traffic, and the test needs two buckets.
     """
     reg = checked_broadcast(
         registry.select("experiment_id", "bucket_id", "traffic_share", "started", "ended"), REGISTRY_BROADCAST_MAX_ROWS
     )
-    tokens = numeric_memberships(cart_events, click_events).join(reg, "bucket_id")
-    active = tokens.where(
+    columns = ("day", "test_buckets")
+    events = cart_events.select(*columns).unionByName(click_events.select(*columns))
+    tokens = events.select("day", F.explode(first_memberships()).alias("membership")).select(
+        "day", F.col("membership.bucket").alias("bucket_id"), digits_to_int("membership.slot_text", "long").alias("slot")
+    )
+    active = tokens.join(reg, "bucket_id").where(
         (F.col("day") >= F.col("started")) & (F.col("ended").isNull() | (F.col("day") <= F.col("ended")))
     )
-    observed = active.groupBy("bucket_id").agg(F.count_distinct("click_type", "event_id").alias("observed"))
-    buckets = reg.join(observed, "bucket_id", "left").withColumn("observed", F.coalesce("observed", F.lit(0)))
+    per_slot = active.groupBy("bucket_id", "slot").agg(F.count("*").alias("n"))
+    in_slots = F.when(F.col("slot") < SLOTS, F.col("n"))
+    observed = per_slot.groupBy("bucket_id").agg(
+        F.sum("n").alias("observed"),
+        F.coalesce(F.sum(in_slots), F.lit(0)).alias("_slotted"),
+        F.coalesce(F.sum(in_slots * in_slots), F.lit(0)).alias("_squares"),
+    )
+    buckets = reg.join(observed, "bucket_id", "left").fillna(0, ["observed", "_slotted", "_squares"])
+    variance = (F.col("_squares") - F.col("_slotted") * F.col("_slotted") / SLOTS) / (SLOTS - 1)
     w = Window.partitionBy("experiment_id")
     total = F.sum("observed").over(w)
     expected_share = F.try_divide(F.col("traffic_share"), F.sum("traffic_share").over(w))
@@ -224,8 +228,11 @@ def sample_ratio_mismatch(
         {
             "chi_square": F.when(all_defined, F.sum(term).over(w)),
             "df": (F.count(F.lit(1)).over(w) - 1).cast("int"),
+            "dispersion": F.greatest(
+                F.lit(1.0), F.try_divide(SLOTS * F.sum(variance).over(w), F.sum("_slotted").over(w))
+            ),
         }
-    ).withColumn("p_value", chi_square_p_value(F.col("chi_square"), F.col("df").cast("double")))
+    ).withColumn("p_value", chi_square_p_value(F.col("chi_square") / F.col("dispersion"), "df"))
     return buckets.select(
         "experiment_id",
         "bucket_id",
@@ -235,6 +242,7 @@ def sample_ratio_mismatch(
         "observed_share",
         "expected_share",
         "chi_square",
+        "dispersion",
         "df",
         "p_value",
         (F.col("p_value") < F.lit(alpha)).alias("mismatch"),

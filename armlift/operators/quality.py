@@ -45,13 +45,14 @@ def late_arrivals(logs: dict[str, DataFrame]) -> DataFrame:
 def duplicate_event_rows(logs: dict[str, DataFrame]) -> DataFrame:
     """Event ids held by two or more rows, and whether all copies are identical.
 
-    Rows are first grouped on every column (NULL equal to NULL), which merges
-    identical copies map-side; a second grouping on the id counts copies and
-    distinct versions.
+    Repeated ids are found first, so that only their rows are compared on every
+    column (NULL equal to NULL).
     """
     parts = []
     for name, df in logs.items():
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = df.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("event_id")
+        rows = df.join(repeated, "event_id", "left_semi")
+        versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             versions.groupBy("event_id").agg(
                 F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_versions")
@@ -296,9 +297,8 @@ def validate_requests(requests: DataFrame, registry: DataFrame, facts_df: DataFr
     unknown = ids.join(reg, "bucket_id", "left_anti").select(
         "request_id", F.lit("unknown_bucket").alias("problem"), "bucket_id"
     )
-    valid_splits = requests.where(F.col("num_splits") >= 1)
     present = (
-        metrics.tag_requests(facts_df, valid_splits)
+        metrics.tag_requests(facts_df, requests)
         .select("request_id", F.col("test_bucket_id").alias("bucket_id"))
         .distinct()
     )

@@ -172,7 +172,7 @@ def mann_whitney_test(
         exact.alias("exact"),
         z.alias("_z"),
     )
-    out = out.withColumn("_p_exact", rank_sum_exact_p_value("u", "n_test", "n_control")).withColumn(
+    out = out.withColumn("_p_exact", rank_sum_exact_p_value(F.when(F.col("exact"), F.col("u")), "n_test", "n_control")).withColumn(
         "_p_normal", normal_p_value("_z")
     )
     p = F.when(F.col("exact"), F.col("_p_exact")).when(F.col("exact") == F.lit(False), F.col("_p_normal"))

@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import inspect
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from armlift import config, schemas
 from armlift.config import BuildSpec, ExperimentSpec
-from armlift.operators import attribution, cleaning, facts
+from armlift.functions.columns import digits_to_int
+from armlift.operators import cleaning, facts
 from armlift.session import shared_root
 from armlift.sources import storage, tables
 
+#: Raise when a change to the build alters its rows: stored tables of other versions are not read.
+FACT_RULES_VERSION = "1"
+
 STANDARD_BUILD = BuildSpec(start_day=dt.date(2024, 3, 4), end_day=dt.date(2024, 4, 14))
 
 STANDARD_EXPERIMENT = ExperimentSpec(
@@ -64,42 +68,73 @@ def facts_from_logs(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDA
     )
 
 
-def build_fingerprint(spec: BuildSpec = STANDARD_BUILD) -> str:
-    """A short key of the build parameters and of the code of the build's operators.
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A key of the files behind the build's inputs: their paths, sizes and modification times."""
+    names = ("cart_log", "click_log", "order_log", "conversion_rates")
+    files = spark.read.format("binaryFile").load([f"{data_dir}/{name}.parquet" for name in names])
+    state = files.select(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return "-".join(map(str, state))
+
 
-    Stored fact tables are kept under it, so changing either one builds a new
-    table instead of reusing one made by other rules.
+def fact_version(
+    spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD, data_version: str | None = None
+) -> str:
+    """A key of everything that decides the facts: parameters, rules and the data itself.
+
+    ``data_version`` names the state of the data; by default it is read from
+    the input files, so new log rows always lead to a new fact table.
     """
-    digest = hashlib.md5(repr(spec).encode("utf-8"))
-    for module in (cleaning, attribution, facts, schemas, config):
-        digest.update(inspect.getsource(module).encode("utf-8"))
-    return digest.hexdigest()[:12]
+    data = data_version if data_version is not None else input_version(spark, data_dir)
+    return hashlib.md5(repr((spec, FACT_RULES_VERSION, data)).encode("utf-8")).hexdigest()[:12]
+
 
+def fact_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder on shared storage for the fact tables of ``data_dir``."""
+    return f"{shared_root(spark)}/{storage.dataset_key(data_dir)}/facts"
 
-def stored_fact_path(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> str:
-    """Where the fact table of ``data_dir`` built with ``spec`` is stored on shared storage."""
-    return f"{shared_root(spark)}/{storage.dataset_key(data_dir)}/facts-{build_fingerprint(spec)}"
 
+def write_facts(spark: SparkSession, data_dir: str, path: str, spec: BuildSpec) -> None:
+    """Builds the facts and writes them to ``path``.
 
-def store_facts(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> str:
-    """Builds the fact table of ``data_dir`` and replaces the stored one whole; returns its path."""
-    path = stored_fact_path(spark, data_dir, spec)
-    storage.write_fact_table(facts_from_logs(spark, data_dir, spec), path)
+    Events are spread by day before their memberships are expanded, so each
+    crosses the network once however many experiments it belongs to.
+    """
+    rows = facts.channel_rows(
+        tables.scan_cart_events(spark, data_dir),
+        tables.scan_click_events(spark, data_dir),
+        tables.scan_order_lines(spark, data_dir),
+        tables.scan_conversion_rates(spark, data_dir),
+        spec,
+    )
+    expanded = facts.expand_facts(storage.spread_by_day(rows), spec.levels)
+    storage.write_fact_table(expanded.withColumn("bucket_id", digits_to_int("test_bucket_id")), path)
+
+
+def store_facts(
+    spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD, data_version: str | None = None
+) -> str:
+    """Builds the fact table of ``data_dir`` in a fresh folder, publishes it and returns its path.
+
+    Jobs that still read an earlier build keep its files.
+    """
+    version, root = fact_version(spark, data_dir, spec, data_version), fact_root(spark, data_dir)
+    path = f"{root}/{version}-{uuid.uuid4().hex[:12]}"
+    write_facts(spark, data_dir, path, spec)
+    storage.publish(spark, root, version, path)
     return path
 
 
-def fact_table(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> DataFrame:
-    """The stored fact table of ``data_dir``, built once if no completed one exists.
+def fact_table(
+    spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD, data_version: str | None = None
+) -> DataFrame:
+    """The stored fact table of ``data_dir``, built once for each state of the data.
 
     Jobs that read the facts go through here, so a report reads only the day
-    partitions of its request (and the columns it needs) instead of
-    re-running the whole build with its shuffles. After new log data lands,
-    rebuild with :func:`store_facts` (the ``build_click_facts`` job).
+    partitions and buckets of its request instead of running the whole build.
     """
-    path = stored_fact_path(spark, data_dir, spec)
-    if not storage.is_complete(spark, path):
-        store_facts(spark, data_dir, spec)
-    return storage.read_fact_table(spark, path)
+    version = fact_version(spark, data_dir, spec, data_version)
+    path = storage.published_path(spark, fact_root(spark, data_dir), version)
+    return storage.read_fact_table(spark, path or store_facts(spark, data_dir, spec, data_version))
 
 
 def clean_carts(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armlift.operators import attribution, monitoring
 from armlift.plans.experiment_jobs import CUBE_METRICS_SQL
@@ -25,10 +26,10 @@ def daily_bucket_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_click_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click spend and expected orders per product category."""
-    rows = attribution.lookup_conversion(
-        clean_clicks(spark, data_dir), tables.scan_conversion_rates(spark, data_dir), STANDARD_BUILD, ("hid",)
-    )
+    """Click spend and expected orders per product category; a repeated lookup key adds up its rates."""
+    rates = tables.scan_conversion_rates(spark, data_dir)
+    summed = rates.groupBy(*attribution.LOOKUP_KEYS).agg(F.sum("aconv_b").alias("aconv_b"))
+    rows = attribution.lookup_conversion(clean_clicks(spark, data_dir), summed, STANDARD_BUILD, ("hid",))
     return monitoring.category_click_summary(rows)
 
 

@@ -53,6 +53,17 @@ CONVERSION_RATES = T.StructType(
     ]
 )
 
+CONVERSION_RATE_HISTORY = T.StructType(
+    [
+        T.StructField("rate_id", T.LongType()),
+        T.StructField("hid", T.LongType()),
+        T.StructField("is_home_region", T.LongType()),
+        T.StructField("cpa", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("aconv_b", T.DecimalType(18, 8)),
+    ]
+)
+
 EXPERIMENT_REGISTRY = T.StructType(
     [
         T.StructField("bucket_id", T.IntegerType()),
@@ -82,6 +93,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "click_log": CLICK_LOG,
     "order_log": ORDER_LOG,
     "conversion_rates": CONVERSION_RATES,
+    "conversion_rate_history": CONVERSION_RATE_HISTORY,
     "experiment_registry": EXPERIMENT_REGISTRY,
     "analysis_requests": ANALYSIS_REQUESTS,
 }
@@ -111,6 +123,9 @@ FACTS = T.StructType(
     ]
 )
 
+# The fact table as stored: the bucket as an integer too, NULL unless it is digits only.
+STORED_FACTS = T.StructType([*FACTS.fields, T.StructField("bucket_id", T.IntegerType())])
+
 # Result types of the ten metrics of a cube cell.
 METRIC_TYPES: dict[str, T.DataType] = {
     "cpc_clicks_num": T.LongType(),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from armlift import schemas
 
 SUCCESS_MARKER = "_SUCCESS"
+PUBLISHED = "version string, path string, published_at long"
 
 
 class IncompleteTableError(RuntimeError):
@@ -37,20 +39,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def fact_salt(files_per_day: int):
-    """A stable spread of one day's rows over ``files_per_day`` output files."""
-    return F.pmod(F.xxhash64("show_uid", "click_type", "test_bucket_id", "test_bucket_split_id"), F.lit(files_per_day))
+def write_fact_table(facts: DataFrame, path: str) -> None:
+    """Writes a fact table partitioned by day, sorted by bucket within each file.
 
-
-def write_fact_table(facts: DataFrame, path: str, files_per_day: int = 8) -> None:
-    """Replaces the whole fact table at ``path``, partitioned by day.
-
-    Rows are hash-partitioned on (day, salt) first, so every day is written
-    as at most ``files_per_day`` files however many tasks built it; raise it
-    so that one file holds about a block's worth of rows at your scale.
+    Rows should already be spread by day, as :func:`spread_by_day` does: the
+    number of files then follows the size of the day. Sorted buckets let a scan
+    skip the row groups of other buckets.
     """
     (
-        facts.repartition(F.col("day"), fact_salt(files_per_day))
+        facts.sortWithinPartitions("day", "bucket_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("day")
@@ -58,20 +55,43 @@ def write_fact_table(facts: DataFrame, path: str, files_per_day: int = 8) -> Non
     )
 
 
-def replace_fact_days(facts: DataFrame, path: str, files_per_day: int = 8) -> None:
-    """Replaces only the day partitions present in ``facts``; every other day is kept.
+def spread_by_day(rows: DataFrame) -> DataFrame:
+    """Brings the rows of a day together; adaptive execution splits days that are large."""
+    return rows.sparkSession.sql("SELECT /*+ REBALANCE(day) */ * FROM {rows}", rows=rows)
+
+
+def replace_fact_days(facts: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Replaces the ``days`` of the table at ``path`` by the stored rows ``facts``; other days are kept.
 
-    Uses dynamic partition overwrite: new partitions are staged and moved in
-    at job commit, so a stopped rebuild leaves the previous days in place and
-    a rerun gives the same table.
+    Days with rows are replaced by dynamic partition overwrite: new partitions
+    are staged and moved in at job commit, so a stopped rebuild leaves the
+    previous days in place. Days without rows get an empty partition. A rerun
+    gives the same table.
     """
     (
-        facts.repartition(F.col("day"), fact_salt(files_per_day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
+        facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     )
+    present = {row["day"] for row in facts.select("day").distinct().collect()}
+    empty = facts.sparkSession.createDataFrame([], facts.drop("day").schema)
+    for day in days:
+        if day not in present:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+
+
+def publish(spark: SparkSession, root: str, version: str, path: str) -> None:
+    """Makes the completed table at ``path`` the current one of ``version``."""
+    row = spark.createDataFrame([(version, path, time.time_ns())], PUBLISHED)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/published")
+
+
+def published_path(spark: SparkSession, root: str, version: str) -> str | None:
+    """Folder of the table last published for ``version``, if any."""
+    try:
+        tables = spark.read.schema(PUBLISHED).parquet(f"{root}/published")
+    except AnalysisException:
+        return None
+    row = tables.where(F.col("version") == version).agg(F.max_by("path", "published_at").alias("path")).first()
+    return row["path"]
 
 
 def read_fact_table(
@@ -80,10 +100,10 @@ def read_fact_table(
     """Reads a completed fact table; a day range prunes partitions at the scan."""
     if not is_complete(spark, path):
         raise IncompleteTableError(f"no completed fact table at {path}")
-    df = spark.read.schema(schemas.FACTS).parquet(path)
+    df = spark.read.schema(schemas.STORED_FACTS).parquet(path)
     if start is not None and end is not None:
         df = df.where(F.col("day").between(F.lit(start), F.lit(end)))
-    return df.select(*schemas.FACTS.fieldNames())
+    return df.select(*schemas.STORED_FACTS.fieldNames())
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -37,6 +37,10 @@ def scan_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "conversion_rates")
 
 
+def scan_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "conversion_rate_history")
+
+
 def scan_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiment_registry")
 

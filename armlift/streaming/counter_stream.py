@@ -120,12 +120,18 @@ def _snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 def _latest(snapshots: DataFrame) -> DataFrame:
     last = snapshots.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return snapshots.join(last, BATCH_COLUMN, "left_semi").select(*COUNTERS.fieldNames())
+    rows = snapshots.join(last, BATCH_COLUMN, "left_semi").select(*COUNTERS.fieldNames())
+    return rows.where(F.col("test_bucket_id").isNotNull())
 
 
 def merge_deltas(deltas: DataFrame, batch_id: int, counters_path: str) -> None:
-    """Adds one batch of deltas to the previous snapshot and stores it as this batch's snapshot."""
+    """Adds one batch of deltas to the previous snapshot and stores it as this batch's snapshot.
+
+    Every snapshot has one row without a bucket, so that one whose counts have
+    all cancelled out is still the latest.
+    """
     spark = deltas.sparkSession
+    marker = spark.createDataFrame([(None, None, 0, 0)], COUNTERS)
     previous = _latest(_snapshots(spark, counters_path).where(F.col(BATCH_COLUMN) < F.lit(batch_id)))
     merged = (
         previous.unionByName(deltas.select(*COUNTERS.fieldNames()))
@@ -134,7 +140,7 @@ def merge_deltas(deltas: DataFrame, batch_id: int, counters_path: str) -> None:
         .where((F.col("tokens") != 0) | (F.col("events") != 0))
     )
     (
-        merged.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        merged.unionByName(marker).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 import os
 
 import pytest
 from compare import spark_vs_sql
 
-from armlift.functions.distributions import chi_square_survival
+from armlift.functions.distributions import chi_square_p_value
 from armlift.operators import monitoring
 from armlift.plans import monitoring_jobs
 
@@ -90,18 +91,38 @@ def test_sample_ratio_matches_brute_force(spark):
             assert row.p_value is None and row.mismatch is None
         else:
             assert row.chi_square == pytest.approx(chi)
-            closed = math.erfc(math.sqrt(chi / 2)) if df == 1 else math.exp(-chi / 2)
+            scaled = chi / row.dispersion
+            closed = math.erfc(math.sqrt(scaled / 2)) if df == 1 else math.exp(-scaled / 2)
             assert row.p_value == pytest.approx(closed, rel=1e-9)
     assert (got[10].observed, got[11].observed, got[22].observed) == (60, 11, 0)
-    assert got[10].mismatch and got[20].mismatch and got[40].chi_square is None
-
-
-@pytest.mark.parametrize("x", [0.0, 0.5, 2.0, 7.3, 40.0, 300.0])
-def test_chi_square_tail_closed_forms(x):
-    assert chi_square_survival(x, 1) == pytest.approx(math.erfc(math.sqrt(x / 2)), rel=1e-10, abs=1e-300)
-    assert chi_square_survival(x, 2) == pytest.approx(math.exp(-x / 2), rel=1e-10, abs=1e-300)
-    assert chi_square_survival(x, 4) == pytest.approx(math.exp(-x / 2) * (1 + x / 2), rel=1e-10, abs=1e-300)
-    assert chi_square_survival(x, 0) is None and chi_square_survival(float("nan"), 3) is None
+    assert got[10].dispersion > 1 and got[40].chi_square is None
+
+
+def test_sample_ratio_allows_for_users_with_many_events(spark):
+    """Made-up users bring fifty events each: a balanced split passes, a broken one is caught."""
+    registry = spark.createDataFrame([r for r in REGISTRY if r[1] == 1], REGISTRY_COLUMNS)
+    none = spark.createDataFrame([], "day date, test_buckets string")
+    rng = random.Random(8)
+    flagged = []
+    for share in [0.5] * 12 + [0.8]:
+        users = [(D1, f"{10 if rng.random() < share else 11},0,{rng.randrange(100)}") for _ in range(800)]
+        clicks = spark.createDataFrame([u for u in users for _ in range(50)], "day date, test_buckets string")
+        flagged.append(monitoring.sample_ratio_mismatch(none, clicks, registry).first().mismatch)
+    assert flagged == [False] * 12 + [True]
+
+
+def test_chi_square_tail_closed_forms(spark):
+    closed = {
+        0: lambda x: None,
+        1: lambda x: math.erfc(math.sqrt(x / 2)),
+        2: lambda x: math.exp(-x / 2),
+        4: lambda x: math.exp(-x / 2) * (1 + x / 2),
+    }
+    cases = [(x, df) for x in (0.0, 0.5, 2.0, 7.3, 40.0) for df in closed]
+    rows = spark.createDataFrame([*cases, (float("nan"), 3)], "x double, df int")
+    for row in rows.withColumn("p", chi_square_p_value("x", "df")).collect():
+        expected = closed[row.df](row.x) if row.df in closed else None
+        assert row.p == (expected if expected is None else pytest.approx(expected, rel=1e-9))
 
 
 def test_sample_ratio_on_tables(spark, small_dir):

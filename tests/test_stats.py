@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from armlift.functions.distributions import mann_whitney_exact, normal_two_sided, student_t_two_sided
+from armlift.functions.distributions import mann_whitney_exact, normal_p_value, t_test_p_value
 from armlift.operators import stats
 
 
@@ -46,14 +46,31 @@ def test_exact_rank_sum_matches_enumeration(x, y):
     assert mann_whitney_exact(u, len(x), len(y)) == pytest.approx(p, rel=1e-12)
 
 
-@pytest.mark.parametrize("t,df", [(0.3, 4.0), (2.1, 7.5), (-3.3, 18.2), (1.0, 1.0)])
-def test_student_t_tail_matches_integration(t, df):
-    assert student_t_two_sided(t, df) == pytest.approx(_brute_t_p(t, df), abs=1e-7)
+def test_student_t_tail_matches_integration(spark):
+    cases = [(0.3, 4.0), (2.1, 7.5), (-3.3, 18.2), (1.0, 1.0)]
+    for row in spark.createDataFrame(cases, "t double, df double").withColumn("p", t_test_p_value("t", "df")).collect():
+        assert row.p == pytest.approx(_brute_t_p(row.t, row.df), abs=1e-7)
 
 
-def test_normal_tail():
-    assert normal_two_sided(1.959963984540054) == pytest.approx(0.05, abs=1e-12)
-    assert normal_two_sided(None) is None
+def test_tails_at_their_edges(spark):
+    nan, inf = float("nan"), float("inf")
+    cases = [(0.0, 5.0), (None, 5.0), (nan, 5.0), (inf, 5.0), (2.0, None), (2.0, 0.0), (40.0, 300.0)]
+    rows = spark.createDataFrame(cases, "t double, df double").withColumn("p", t_test_p_value("t", "df")).collect()
+    assert [r.p for r in rows[:-1]] == [1.0, None, None, None, None, None]
+    assert 0 <= rows[-1].p < 1e-100
+    rows = spark.createDataFrame([(1.959963984540054,), (0.0,), (None,), (nan,)], "z double")
+    found = [r.p for r in rows.select(normal_p_value("z").alias("p")).collect()]
+    assert found == [pytest.approx(0.05, abs=1e-12), 1.0, None, None]
+
+
+def test_exact_limit_of_the_caller_decides(spark):
+    samples = _samples(spark, {1: [float(2 * i) for i in range(60)], 2: [float(2 * i + 1) for i in range(60)]})
+    grid, keys = _grid(spark), ("request_id",)
+    ranks = stats.pooled_midranks(samples, grid, keys)
+    exact = stats.mann_whitney_test(ranks, grid, keys, exact_limit=100).collect()[0]
+    normal = stats.mann_whitney_test(ranks, grid, keys).collect()[0]
+    assert exact["exact"] and not normal["exact"]
+    assert exact["p_value"] == pytest.approx(normal["p_value"], abs=0.01)
 
 
 def _samples(spark, arms):

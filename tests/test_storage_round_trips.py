@@ -6,7 +6,7 @@ import os
 
 from armlift.operators import metrics
 from armlift.plans import experiment_jobs, storage_jobs
-from armlift.plans.inputs import REBUILD_END, REBUILD_START, STANDARD_EXPERIMENT, fact_table, stored_fact_path
+from armlift.plans.inputs import REBUILD_END, REBUILD_START, STANDARD_EXPERIMENT, fact_table, fact_version
 from armlift.session import shared_root
 from armlift.sources import cache, storage
 
@@ -22,10 +22,9 @@ def test_cube_cache_hits_and_matches(spark, data_root):
     cached = storage_jobs.cached_experiment_cube(spark, data_dir)
     assert _same_bag(cached, fresh)
     root = f"{shared_root(spark)}/{storage.dataset_key(data_dir)}"
-    version = "v1+build-" + stored_fact_path(spark, data_dir).rsplit("facts-", 1)[1]
     _, hit = cache.materialized_cube(
         spark, lambda: metrics.experiment_cube(fact_table(spark, data_dir), STANDARD_EXPERIMENT),
-        STANDARD_EXPERIMENT, root, version,
+        STANDARD_EXPERIMENT, root, fact_version(spark, data_dir),
     )
     assert hit
 
@@ -39,8 +38,7 @@ def test_partial_rebuild_keeps_other_days(spark, odd_dir):
     data_dir = odd_dir
     rebuilt = storage_jobs.rebuild_fact_days(spark, data_dir)
     assert rebuilt.where(~rebuilt.day.between(REBUILD_START, REBUILD_END)).count() == 0
-    path = storage_jobs.fact_table_path(spark, data_dir, "facts_rebuilt-" + stored_fact_path(spark, data_dir).rsplit("facts-", 1)[1])
-    table = storage.read_fact_table(spark, path)
+    table = storage.read_fact_table(spark, storage_jobs.rebuilt_facts_path(spark, data_dir))
     outside = ~table.day.between(REBUILD_START, REBUILD_END)
     full = fact_table(spark, data_dir)
     assert _same_bag(table.where(outside), full.where(~full.day.between(REBUILD_START, REBUILD_END)))
