@@ -13,6 +13,7 @@ TABLES = (
     "click_log",
     "order_log",
     "conversion_rates",
+    "conversion_rate_history",
     "experiment_registry",
     "analysis_requests",
 )
