@@ -21,10 +21,10 @@ from armlift.llm import blocks, repeats
 
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
-#: An anchor with more different surroundings than this is matched by a grouped
-#: join on window hashes instead of in one task: every doubling adds a merge pass
-#: with a longer binary search. Both ways are exact.
-SORTED_PATHS = 250
+#: Most different surroundings of one anchor that a single task sorts: some
+#: 150,000 suffixes, 100 MB and a few seconds. More are matched by a grouped join
+#: on window hashes. Both ways are exact.
+SORTED_PATHS = 5000
 _REPORT = pa.schema(
     [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
 )
