@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlift.config import BOX_METRICS, ExperimentSpec
-from armlift.operators import metrics, report, stats
+from armlift.operators import deep_reports, metrics, report, stats
 from armlift.plans.inputs import (
     FACT_BUILD_CTES_SQL,
     FIFTY_SPLIT_EXPERIMENT,
@@ -157,6 +157,16 @@ def request_box_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.box_summaries(cube)
 
 
+def ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratios such as price per click of every stored request, test against control."""
+    return deep_reports.ratio_report(fact_table(spark, data_dir), tables.scan_requests(spark, data_dir))
+
+
+def region_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions in which the test buckets of a stored request differ from control."""
+    return deep_reports.region_effects(fact_table(spark, data_dir), tables.scan_requests(spark, data_dir))
+
+
 def significance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request, level and pair: metrics found significant by each test."""
     return report.significance_summary(analyze_experiments(spark, data_dir))
