@@ -20,6 +20,7 @@ from armlift.plans.inputs import (
     digits_int_sql,
     fact_table,
 )
+from armlift.plans.storage_jobs import cached_experiment_cube
 from armlift.sources import tables
 
 SAMPLE_KEYS = ("request_id",)
@@ -105,19 +106,25 @@ def mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_report(spark: SparkSession, data_dir: str, spec: ExperimentSpec) -> DataFrame:
+    """The report of ``spec``, from its stored cube when one fits the data."""
+    cube = cached_experiment_cube(spark, data_dir, spec).withColumn("request_id", F.lit(0))
+    return report.report_from_cube(cube, metrics.spec_requests(spark, spec)).select(*report.REPORT_COLUMNS)
+
+
 def analyze_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard experiment report: 3 levels x 2 controls x 2 tests x 10 metrics."""
-    return report.analyze_experiment(spark, fact_table(spark, data_dir), STANDARD_EXPERIMENT)
+    return stored_report(spark, data_dir, STANDARD_EXPERIMENT)
 
 
 def analyze_experiment_home_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report restricted to home-region traffic, applied before grouping."""
-    return report.analyze_experiment(spark, fact_table(spark, data_dir), HOME_REGION_EXPERIMENT)
+    return stored_report(spark, data_dir, HOME_REGION_EXPERIMENT)
 
 
 def analyze_experiment_fifty_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with slots folded into 50 splits."""
-    return report.analyze_experiment(spark, fact_table(spark, data_dir), FIFTY_SPLIT_EXPERIMENT)
+    return stored_report(spark, data_dir, FIFTY_SPLIT_EXPERIMENT)
 
 
 def report_stability(spark: SparkSession, data_dir: str) -> DataFrame:

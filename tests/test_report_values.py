@@ -112,3 +112,11 @@ def test_sample_ratio_of_requests(spark, small_dir):
     assert found[1, 1].dispersion == pytest.approx(100 * variance / 400)
     assert found[1, 1].statistic == pytest.approx(100 / found[1, 1].dispersion)
     assert found[1, 1].mismatch and found[2, 1].expected is None and found[2, 1].mismatch is None
+
+
+def test_reports_from_stored_cubes_equal_reports_from_facts(spark, odd_dir):
+    for spec in (inputs.STANDARD_EXPERIMENT, inputs.HOME_REGION_EXPERIMENT, inputs.FIFTY_SPLIT_EXPERIMENT):
+        fresh = report.analyze_experiment(spark, inputs.fact_table(spark, odd_dir), spec)
+        for _ in range(2):
+            stored = experiment_jobs.stored_report(spark, odd_dir, spec)
+            assert stored.count() == fresh.count() and stored.exceptAll(fresh).count() == 0
