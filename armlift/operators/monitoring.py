@@ -36,7 +36,7 @@ def category_click_summary(click_rows: DataFrame) -> DataFrame:
 
 
 def region_click_summary(
-    click_events: DataFrame, cart_events: DataFrame, cpa_rows: DataFrame, spec: BuildSpec, home_geo_id: int = 213
+    click_events: DataFrame, cart_events: DataFrame, cpa_rows: DataFrame, spec: BuildSpec
 ) -> DataFrame:
     """Clean clicks, carts, click spend, attributed orders and billed revenue per region."""
     zero = F.lit(0)
@@ -67,7 +67,7 @@ def region_click_summary(
     )
     rows = clicks.unionByName(carts).unionByName(attributed)
     return rows.groupBy("geo_id").agg(
-        F.coalesce(F.col("geo_id") == home_geo_id, F.lit(False)).alias("is_home"),
+        F.coalesce(F.col("geo_id") == spec.home_geo_id, F.lit(False)).alias("is_home"),
         F.sum("_cpc").cast("long").alias("cpc_clicks"),
         F.sum("_cpa").cast("long").alias("cpa_clicks"),
         F.coalesce(F.sum("_money"), zero).cast("decimal(30,2)").alias("cpc_money"),

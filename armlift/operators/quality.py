@@ -19,10 +19,6 @@ REGISTRY_BROADCAST_MAX_ROWS = 1_000_000
 _DAY_MICROS = 86_400_000_000
 
 
-def tag_log(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("log", F.lit(name))
-
-
 def late_arrivals(logs: dict[str, DataFrame]) -> DataFrame:
     """Rows per log and whole days between the start of their day (UTC) and their landing.
 

@@ -43,7 +43,6 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_folder(spark):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -63,11 +62,14 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """Root folder on shared storage for the tables the jobs store.
 
-    It is the checkpoint folder when the cluster names one, else the catalog's
-    warehouse folder, both of which every executor can reach.
+    It is the checkpoint folder when one is named. A local session may do with
+    the catalog's warehouse folder instead; on a cluster that can be a disk only
+    the driver sees, so it is not used there.
     """
     folder = checkpoint_folder(spark)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/") + "/armlift"
 

@@ -8,7 +8,7 @@ from armlift.operators import metrics
 from armlift.plans import experiment_jobs, storage_jobs
 from armlift.plans.inputs import REBUILD_END, REBUILD_START, STANDARD_EXPERIMENT, fact_table, fact_version
 from armlift.session import shared_root
-from armlift.sources import cache, storage
+from armlift.sources import cache, exchange, storage
 
 
 def _same_bag(a, b):
@@ -42,3 +42,10 @@ def test_partial_rebuild_keeps_other_days(spark, odd_dir):
     outside = ~table.day.between(REBUILD_START, REBUILD_END)
     full = fact_table(spark, data_dir)
     assert _same_bag(table.where(outside), full.where(~full.day.between(REBUILD_START, REBUILD_END)))
+
+
+def test_a_stored_result_tells_its_parameters(spark, tmp_path):
+    params = {"cache_key": "k", "num_splits": 20, "segment_geo_id": None}
+    exchange.params_manifest(spark, params, f"{tmp_path}/params")
+    row = exchange.read_manifest(spark, f"{tmp_path}/params", list(params)).first()
+    assert (row.cache_key, int(row.num_splits), row.segment_geo_id) == ("k", 20, None)
