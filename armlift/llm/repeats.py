@@ -182,7 +182,8 @@ def match_by_hash(paths: DataFrame, units: Callable, window: int) -> DataFrame:
         .agg(F.min(F.struct("source", "source_start")).alias("first"))
         .select(F.col("anchor").alias("key"), F.col("hash").alias("same"), "first")
     )
-    found = rows.drop("source", "source_start").join(first, (F.col("anchor") == F.col("key")) & (F.col("hash") == F.col("same")))
+    equal = (F.col("anchor") == F.col("key")) & (F.col("hash") == F.col("same"))
+    found = rows.drop("source", "source_start").join(first, equal)
     return merge_spans(found.select("anchor", "content", "start", "size", "first.*"), "anchor", "content")
 
 

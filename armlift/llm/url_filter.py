@@ -96,7 +96,9 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     host, path = host_and_path(F.col(url_col))
     judge = vocabulary_verdict()
     return (
-        pages.select(F.col(id_col), F.lower(F.coalesce(url_col, F.lit(""))).alias("_url"), host.alias("host"), path.alias("path"))
+        pages.select(
+            id_col, F.lower(F.coalesce(url_col, F.lit(""))).alias("_url"), host.alias("host"), path.alias("path")
+        )
         .withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
         .select(
             id_col,
