@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from armlift.operators import event_counts, metrics, report, stats
+from armlift.operators import event_counts, report, stats
 from armlift.plans import event_jobs, experiment_jobs, inputs
 from armlift.sources import tables
 
