@@ -2,26 +2,36 @@
 
 Ordinary prose shrinks by a narrow range of factors that widens slowly with its
 length. Text far above that range repeats itself; text far below it is encoded
-or random data. Whole documents and fixed chunks are measured, so a long
-document cannot hide a large repetitive part.
+or random data. The range is learned from the corpus itself, for every length
+on its own. Whole documents and fixed chunks are measured, so a long document
+cannot hide a large repetitive part.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from math import log2
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armlift.llm import blocks
 
-#: (bytes from which the band holds, lowest ratio, highest ratio). Measured on
-#: prose in several languages and widened by about half; below the first length
-#: the compressor's own overhead hides the text, so nothing is judged.
-BANDS = ((256, 0.9, 3.0), (1024, 1.1, 3.4), (4096, 1.25, 3.8), (16384, 1.3, 4.2), (65536, 1.3, 4.6))
+#: (bytes from which the limits hold, lowest ratio, highest ratio) for prose of any
+#: corpus. The lowest ratios lie above those of base64, in one line or wrapped. Below
+#: the first length the compressor's own overhead hides the text, so nothing is judged.
+OUTER_LIMITS = (
+    (256, 1.2, 3.0), (512, 1.28, 3.2), (1024, 1.36, 3.4), (4096, 1.4, 3.8), (16384, 1.4, 4.2), (65536, 1.4, 4.6),
+)
+#: A corpus narrows the limits for each length class (two to a doubling of the length)
+#: of which it has this many different texts.
+LEARNED_TEXTS = 100
+#: Distance of the learned limits from the quartiles, in interquartile ranges.
+MARGIN = 3.0
 CHUNK_BYTES = 4096
 #: Share of chunks that may lie outside their band.
 CHUNK_SHARE = 0.25
@@ -30,25 +40,42 @@ REPEAT_WINDOW = 8
 #: Largest share of words that may stand in a repeated window.
 REPEAT_SHARE = 0.3
 
+#: Lowest and highest ratio by length class.
+Bands = dict[int, tuple[float, float]]
+
 _COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "ratio double, base_failed boolean, kept boolean"
 )
 
 
-def in_band(body: memoryview | bytes, compressor: zstandard.ZstdCompressor) -> tuple[bool, float]:
+def length_class(size: int) -> int:
+    """Number of the length class of a text of ``size`` bytes."""
+    return int(2 * log2(size))
+
+
+def outer_limits(size: int) -> tuple[float, float] | None:
+    """Lowest and highest ratio of any prose of ``size`` bytes; None if it is too short to judge."""
+    band = bisect_right([least for least, _, _ in OUTER_LIMITS], size) - 1
+    return OUTER_LIMITS[band][1:] if band >= 0 else None
+
+
+def in_band(body: memoryview | bytes, compressor: zstandard.ZstdCompressor, bands: Bands) -> tuple[bool, float]:
     """Whether a piece of text compresses like prose of its length, and its ratio."""
     ratio = len(body) / len(compressor.compress(body)) if len(body) else 0.0
-    band = bisect_right([size for size, _, _ in BANDS], len(body)) - 1
-    return band < 0 or BANDS[band][1] <= ratio <= BANDS[band][2], ratio
+    outer = outer_limits(len(body))
+    if outer is None:
+        return True, ratio
+    low, high = bands.get(length_class(len(body)), outer)
+    return max(low, outer[0]) <= ratio <= min(high, outer[1]), ratio
 
 
-def passes_bands(body: memoryview | bytes, compressor: zstandard.ZstdCompressor) -> tuple[bool, float]:
+def passes_bands(body: memoryview | bytes, compressor: zstandard.ZstdCompressor, bands: Bands) -> tuple[bool, float]:
     """Verdict on a whole text and on its chunks, and the ratio of the whole."""
-    good, ratio = in_band(body, compressor)
+    good, ratio = in_band(body, compressor, bands)
     if good and len(body) > CHUNK_BYTES:
         pieces = range(0, len(body), CHUNK_BYTES)
-        bad = sum(not in_band(body[at : at + CHUNK_BYTES], compressor)[0] for at in pieces)
+        bad = sum(not in_band(body[at : at + CHUNK_BYTES], compressor, bands)[0] for at in pieces)
         good = bad <= CHUNK_SHARE * len(pieces)
     return good, ratio
 
@@ -105,14 +132,18 @@ def text_measures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...
     return np.diff(rows), chars, symbols, lines, _per_row(np.cumsum(cover[:-1]) > 0, rows)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _base_failed(n_words: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    return (n_words < MIN_WORDS) | (100 * repeats > round(100 * REPEAT_SHARE) * n_words)
+
+
+def _measure(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=3)
     for batch in batches:
         for row, end, data, bounds in blocks.text_blocks(batch.column(1)):
             n_words, chars, symbols, lines, repeats = text_measures(data, bounds)
-            failed = (n_words < MIN_WORDS) | (100 * repeats > round(100 * REPEAT_SHARE) * n_words)
+            failed = _base_failed(n_words, repeats)
             view = memoryview(np.ascontiguousarray(data))
-            found = [passes_bands(view[a:b], compressor) for a, b in zip(bounds[:-1], bounds[1:])]
+            found = [passes_bands(view[a:b], compressor, bands) for a, b in zip(bounds[:-1], bounds[1:])]
             good, ratios = np.array([f[0] for f in found]), np.array([f[1] for f in found])
             columns = [n_words, chars, symbols, lines, repeats, ratios, failed, good & ~failed]
             yield pa.record_batch(
@@ -121,6 +152,48 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Length class and ratio of every text that passes the other rules, with its smallest window hash."""
+    compressor = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        for _, _, data, bounds in blocks.text_blocks(batch.column(0)):
+            n_words, _, _, _, repeats = text_measures(data, bounds)
+            starts, ends, rows = blocks.words(data, bounds)
+            sums = blocks.prefix_hashes(blocks.word_hashes(data, starts, ends))
+            view = memoryview(np.ascontiguousarray(data))
+            found = []
+            for row in np.flatnonzero(~_base_failed(n_words, repeats) & (np.diff(bounds) >= OUTER_LIMITS[0][0])):
+                body = view[bounds[row] : bounds[row + 1]]
+                first = np.arange(rows[row], rows[row + 1] - REPEAT_WINDOW + 1)
+                sketch = blocks.span_hashes(sums, first, first + REPEAT_WINDOW).min().view(np.int64)
+                ratio = round(len(body) / len(compressor.compress(body)), 3)
+                found.append((int(sketch), length_class(len(body)), ratio))
+            columns = zip(*found) if found else ([],) * 3
+            kinds = pa.int64(), pa.int32(), pa.float64()
+            yield pa.record_batch(
+                [pa.array(values, kind) for values, kind in zip(columns, kinds)], ["sketch", "class", "ratio"]
+            )
+
+
+def learn_bands(docs: DataFrame, text_col: str = "text") -> Bands:
+    """Lowest and highest ratio of ordinary prose for each length class that ``docs`` has enough texts of.
+
+    The limits lie ``MARGIN`` interquartile ranges outside the quartiles, which
+    a quarter of unusual texts on either side cannot move far. Copies and most
+    near copies of a text share its smallest window hash and count once.
+    """
+    texts = docs.select(text_col).mapInArrow(_samples, "sketch long, class int, ratio double")
+    single = texts.groupBy("sketch").agg(F.min(F.struct("class", "ratio")).alias("text")).select("text.*")
+    found = single.groupBy("class").agg(
+        F.count("*").alias("n"), F.percentile("ratio", F.array(F.lit(0.25), F.lit(0.75))).alias("quartiles")
+    )
+    bands = {}
+    for row in found.where(F.col("n") >= LEARNED_TEXTS).collect():
+        low, high = row["quartiles"]
+        bands[row["class"]] = low - MARGIN * (high - low), high + MARGIN * (high - low)
+    return bands
+
+
 def judge_compression(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Measures and verdict for every document, over its whole text.
 
@@ -128,22 +201,26 @@ def judge_compression(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``#*$%&|<>``), n_dup_lines (lines equal to an earlier one), n_repeat_words
     (words in eight-word windows that the text holds twice), ratio (size over
     compressed size), base_failed (too few words or too many repeated ones)
-    and kept. A null text counts as empty and is rejected for having no words.
-    Every input row gives one row; other columns are not read.
+    and kept. The limits for the ratio are learned from ``docs``, which is
+    therefore read twice. A null text counts as empty and is rejected for having
+    no words. Every input row gives one row; other columns are not read.
     """
     kind = dict(docs.select(id_col).dtypes)[id_col]
-    return docs.select(id_col, text_col).mapInArrow(_measure, f"id {kind}, {_COLUMNS}").withColumnRenamed("id", id_col)
+    bands = learn_bands(docs, text_col)
+    measured = docs.select(id_col, text_col).mapInArrow(lambda part: _measure(part, bands), f"id {kind}, {_COLUMNS}")
+    return measured.withColumnRenamed("id", id_col)
 
 
 def keep_prose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes the rules, with all their columns."""
     names, kinds = docs.columns, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     ids, texts = names.index(id_col), names.index(text_col)
+    bands = learn_bands(docs, text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pair = pa.record_batch([batch.column(ids), batch.column(texts)], ["id", "text"])
-            kept = [part.column("kept") for part in _measure(iter([pair]))]
+            kept = [part.column("kept") for part in _measure(iter([pair]), bands)]
             if kept:
                 yield batch.filter(pa.chunked_array(kept).combine_chunks())
 
