@@ -25,6 +25,12 @@ INLINE = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table tbody td tfoot th "
+    "thead tr ul".split()
+)
 #: Elements that hold the main text, and elements that hold anything but.
 ARTICLE = frozenset(("article", "main"))
 SURROUNDINGS = frozenset("aside dialog fieldset footer form header menu nav".split())
@@ -121,6 +127,15 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
             blocks.append((text, words, min(linked / words, 1.0), place))
         parts.clear()
 
+    def leave(name: str) -> None:
+        """Ends the innermost open element of this name and all inside it."""
+        nonlocal place
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] == name:
+                place = stack[depth][1]
+                del stack[depth:]
+                break
+
     at = 0
     for tag in _TAG.finditer(page):
         if tag.start() > at:
@@ -138,14 +153,12 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
         close()
         links = 0
         if tag[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    place = stack[depth][1]
-                    del stack[depth:]
-                    break
-        elif name not in VOID:
-            if name != "p":  # its end tag is optional, and it holds no other block
-                stack.append((name, place))
+            leave(name)
+            continue
+        if name in ENDS_PARAGRAPH:
+            leave("p")
+        if name not in VOID:
+            stack.append((name, place))
             if name in ARTICLE:
                 place = -1 if place < 0 or _hinted(tag[4], REPLY) else 2
                 has_article |= place == 2

@@ -86,6 +86,15 @@ def test_main_text_of_an_article_page(spark):
     assert found[0].n_chars == len(text)
 
 
+def test_a_marked_paragraph_hides_only_itself():
+    pages = [
+        '<article><p class="share">Share</p><p>Body</p></article>',
+        '<article><p>One</p><p id="ad">Buy <input> this<p>Two<p role="search">Find<h2>Three</h2>Four</article>',
+        '<article><div><p class="notice">Note</div>Body</article>',
+    ]
+    assert html_text.main_text(pages) == ["Body", "One\n\nTwo\n\nThree\n\nFour", "Body"]
+
+
 def test_main_text_of_a_page_without_an_article_element():
     prose = lambda n: " ".join(f"word{i}" for i in range(n))
     page = (
