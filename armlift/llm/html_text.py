@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 #: Elements that do not end a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
 )
+#: Elements whose content is no text of the page: drawings, controls, stand-ins and the source of formulas.
+HIDDEN = frozenset("annotation annotation-xml button object select svg".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose start ends an open paragraph.
@@ -47,7 +51,7 @@ REPLY = re.compile(r"(?:^|\s)(?:comment|reply|respond)", re.I)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|title|textarea|noscript|template|iframe|svg|select|button|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[/!?a-z][^>]*(?:>|\Z)""",
     re.S | re.I | re.X,
@@ -118,6 +122,7 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
     parts: list[tuple[str, bool]] = []
     stack: list[tuple[str, int]] = []
     place, has_article, links = 0, False, 0
+    hidden = None  # number of elements around an open hidden one
 
     def close() -> None:
         text = " ".join(html.unescape("".join(part for part, _ in parts)).split())
@@ -127,23 +132,43 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
             blocks.append((text, words, min(linked / words, 1.0), place))
         parts.clear()
 
+    def innermost(name: str) -> int:
+        """Place in the stack of the innermost open element of this name, -1 if there is none."""
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] == name:
+                return depth
+        return -1
+
     def leave(name: str) -> None:
         """Ends the innermost open element of this name and all inside it."""
         nonlocal place
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] == name:
-                place = stack[depth][1]
-                del stack[depth:]
-                break
+        depth = innermost(name)
+        if depth >= 0:
+            place = stack[depth][1]
+            del stack[depth:]
 
     at = 0
     for tag in _TAG.finditer(page):
-        if tag.start() > at:
+        if tag.start() > at and hidden is None:
             parts.append((page[at : tag.start()], links > 0))
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name:
             continue
+        if hidden is not None or name in HIDDEN:
+            if not tag[2]:
+                if name not in INLINE and name not in VOID and not tag[4].endswith("/"):
+                    hidden = len(stack) if hidden is None else hidden
+                    stack.append((name, place))
+                continue
+            depth = innermost(name)
+            if hidden is None or depth < 0:
+                continue
+            if depth >= hidden:
+                del stack[depth:]
+                hidden = None if depth == hidden else hidden
+                continue
+            hidden = None  # left open, it ends with the element around it
         if name in INLINE or name == "br":
             if name == "br":
                 parts.append((" ", False))
@@ -164,7 +189,8 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
                 has_article |= place == 2
             elif name in SURROUNDINGS or name not in ("html", "body") and _hinted(tag[4], HINTS):
                 place = -1
-    parts.append((page[at:], links > 0))
+    if hidden is None:
+        parts.append((page[at:], links > 0))
     close()
     return blocks if has_article else [(text, n, density, where or 1) for text, n, density, where in blocks]
 

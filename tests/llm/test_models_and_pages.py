@@ -95,6 +95,26 @@ def test_a_marked_paragraph_hides_only_itself():
     assert html_text.main_text(pages) == ["Body", "One\n\nTwo\n\nThree\n\nFour", "Body"]
 
 
+def test_hidden_elements_end_where_they_should():
+    formula = "<semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x{=}1</annotation></semantics>"
+    pages = [
+        '<article><p>One <svg width="1"/>two</p><p>Three</p></article><svg><text>No</text></svg>',
+        "<article><p>One <math/>two</p><p>Three</p></article><math></math>",
+        "<article><p>One <button>Go</p><p>Two</p><div><button><div>Go</div></div>Three</article>",
+        "<article><p>One <button><p>Go</p><svg><path></svg></button>two <select><option>No</select>three</article>",
+        f"<article><p>Here <math>{formula}</math> holds</p></article>",
+        "<article><title-bar>One</title-bar><p>Two</p></article>",
+    ]
+    assert html_text.main_text(pages) == [
+        "One two\n\nThree",
+        "One two\n\nThree",
+        "One\n\nTwo\n\nThree",
+        "One two three",
+        "Here x=1 holds",
+        "One\n\nTwo",
+    ]
+
+
 def test_main_text_of_a_page_without_an_article_element():
     prose = lambda n: " ".join(f"word{i}" for i in range(n))
     page = (
