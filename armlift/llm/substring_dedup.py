@@ -1,10 +1,10 @@
 """Removal of word passages that already stand in an earlier document.
 
-Passages are found in the De Bruijn graph of the corpus: every run of fifty
-words is an edge, an edge that several documents hold is repeated, and
-repeated edges that follow each other without a branch are compacted into one
-path by Spark joins (``repeats``). Before anything is removed, the path's words
-are compared at their coordinates in the source document.
+Every run of fifty words is a window. Consecutive windows that share an anchor
+are stored as one path; paths that repeat as a whole are matched at once, and
+only the windows of paths that differ are joined one by one (``repeats``).
+Before anything is removed, the words of a repeated span are compared at their
+coordinates in the source document.
 """
 
 from __future__ import annotations
