@@ -138,7 +138,9 @@ def find_items(
 
     An item is contained if at least ``containment`` of its distinct five-word
     shingles occur in the document. The items are the query set: they are read
-    in passes of bounded size, and every pass searches all documents. Returns
+    in passes of bounded size, and every pass searches all documents. If there
+    are several, each stores its pairs in the checkpoint folder before the next
+    items are read, so that only one pass's items are in memory. Returns
     the document id, the item id, n_common, n_shingles (of the item) and
     containment. Null and empty texts, and items of fewer than five words,
     match nothing. Repeated rows give repeated pairs.
@@ -165,6 +167,8 @@ def find_items(
             "n_shingles",
             (F.col("n_common") / F.col("n_shingles")).alias("containment"),
         )
+        if passes > 1:
+            hits = hits.checkpoint()
         found = hits if found is None else found.unionByName(hits)
     return found
 

@@ -114,7 +114,10 @@ def test_benchmark_search_matches_comparing_all_pairs(spark, monkeypatch):
     )
     for size in (decontamination.ITEM_BYTES, 8000):
         monkeypatch.setattr(decontamination, "ITEM_BYTES", size)
-        found = decontamination.find_items(frame, bench).collect()
+        pairs = decontamination.find_items(frame, bench)
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert ("MapInArrow" in plan) == (size > 8000), "several passes must not hold their items until the end"
+        found = pairs.collect()
         assert {(r[0], r[1]) for r in found} == expected
         assert len(found) == len(expected)
     kept = decontamination.drop_contaminated(frame, bench)
