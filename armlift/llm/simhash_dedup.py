@@ -175,10 +175,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without all but the smallest id of each group; rows with a null id stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(later, id_col, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest id.
+
+    Null ids come after all others, so such a row stays only if its whole group
+    has none. Of rows that share the smallest id, one stays. Rows that share an
+    id but belong to different groups are judged apart.
+    """
+    missing, body = F.col(id_col).isNull().alias("missing"), F.xxhash64(text_col).alias("body")
+    row = F.struct(missing, F.col(id_col).alias("id"), body)
+    marked = docs.withColumn("_row", row)
+    first = near_duplicate_groups(marked, "_row", text_col).select(F.col("component_id").alias("_first")).distinct()
+    kept = marked.join(first, F.col("_row") == F.col("_first"), "left_semi")
+    return kept.dropDuplicates(["_row"]).select(docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,14 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     assert simhash_dedup.near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abcd")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c), (2, c), (3, c), (3, d), (4, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash_dedup.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, a), (None, b), (2, c), (3, d)]
+
+
 @pytest.mark.parametrize("limit", [50, 1])
 @pytest.mark.parametrize("distance", [0, 1, 2])
 def test_links_connect_all_close_fingerprints(spark, monkeypatch, limit, distance):
