@@ -160,3 +160,31 @@ def test_fingerprints_estimate_the_share_of_common_shingles(spark):
     near = [r.other_likeness - r.other_jaccard for r in found]
     assert abs(sum(near) / len(near)) < 0.02
     assert minhash_fingerprints.compare_texts(frame.limit(0), "text", ["other"], ["doc_id"]).collect() == []
+
+
+@pytest.mark.parametrize("paired", [50, 3])
+def test_near_copy_groups_match_comparing_all_pairs(spark, monkeypatch, paired):
+    monkeypatch.setattr(minhash_fingerprints, "PAIRED_TEXTS", paired)
+    rng = random.Random(9)
+    texts = [None, "", "one", "One", " ".join(f"w{i}" for i in range(300)), " ".join(f"v{i}" for i in range(40))]
+    while len(texts) < 150:  # chains of edits, so that some texts are alike only by way of others
+        words = (rng.choice(texts[2:]) or "").split()
+        for _ in range(rng.choice([0, 1, 1, 2, 5])):
+            words[rng.randrange(len(words))] = f"e{rng.randrange(900)}"
+        texts.append(" ".join(words))
+    rows = [(i * 2, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"band": F.lit("x"), "doc": F.lit(1)})
+    sets = {i: plain_shingles(t) for i, t in rows}
+    root = {i: i for i in sets}
+
+    def find(i):
+        return i if root[i] == i else find(root[i])
+
+    for a in sets:
+        for b in sets:
+            if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                x, y = sorted((find(a), find(b)))
+                root[y] = x
+    found = minhash_fingerprints.near_copy_groups(docs).collect()
+    assert {tuple(r) for r in found} == {(i, find(i)) for i in sets} and len(found) == len(rows)
+    assert minhash_fingerprints.near_copy_groups(docs.limit(0)).collect() == []
