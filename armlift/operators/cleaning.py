@@ -109,9 +109,12 @@ def billed_order_measures(orders: DataFrame, spec: BuildSpec) -> DataFrame:
     ).withColumn("order_is_billed", F.when(billed, F.lit(1)).otherwise(F.lit(0)))
 
 
-def valid_order_lines(orders: DataFrame, spec: BuildSpec) -> DataFrame:
-    """Order lines that may be attributed to cart events; repeated lines stay repeated."""
+def valid_order_lines(orders: DataFrame, spec: BuildSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines that may be attributed to cart events; repeated lines stay repeated.
+
+    The columns ``extra`` are kept too.
+    """
     df = nonblank_filter(fake_order_filter(order_window_filter(orders, spec)), "show_uid")
     return billed_order_measures(df, spec).select(
-        "order_id", "line_no", "show_uid", "creation_day", "order_is_billed", "revenue_is_billed_rub"
+        "order_id", "line_no", "show_uid", "creation_day", "order_is_billed", "revenue_is_billed_rub", *extra
     )

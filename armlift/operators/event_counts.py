@@ -35,12 +35,22 @@ def memberships(test_buckets: str | Column = "test_buckets") -> Column:
 
 
 def first_memberships(test_buckets: str | Column = "test_buckets") -> Column:
-    """The first membership of every distinct bucket of an event."""
-    found = memberships(test_buckets)
-    buckets = F.transform(found, lambda m: m["bucket"])
-    return F.transform(
-        F.array_distinct(buckets), lambda bucket: F.get(found, (F.array_position(buckets, bucket) - 1).cast("int"))
+    """The first membership of every distinct bucket of an event, by ascending bucket.
+
+    The memberships are sorted by bucket and position, and each one is compared
+    with the one before it, so the work hardly grows faster than the list.
+    """
+    placed = F.transform(
+        memberships(test_buckets),
+        lambda m, place: F.struct(m["bucket"].alias("bucket"), place.alias("place"), m["slot_text"].alias("slot_text")),
     )
+    ordered = F.sort_array(placed)
+    before = F.concat(F.array(F.lit(None)), F.transform(ordered, lambda m: m["bucket"]))
+
+    def first(m: Column, bucket: Column) -> Column:
+        return F.when(m.isNotNull() & ~m["bucket"].eqNullSafe(bucket), F.struct(m["bucket"], m["slot_text"]))
+
+    return F.array_compact(F.zip_with(ordered, before, first))
 
 
 def clean_events(carts: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -113,8 +123,11 @@ def request_sample_ratio(events: DataFrame, requests: DataFrame, registry: DataF
     numbered = F.transform(
         memberships(), lambda m: F.struct(m["bucket"].alias("bucket"), digits_to_int(m["slot_text"]).alias("slot"))
     )
+    ordered = F.sort_array(numbered)
+    before = F.concat(F.array(F.lit(None)), ordered)
+    distinct = F.array_compact(F.zip_with(ordered, before, lambda m, b: F.when(~m.eqNullSafe(b), m)))
     rows = (
-        events.select("*", F.explode(F.array_distinct(numbered)).alias("membership"))
+        events.select("*", F.explode(distinct).alias("membership"))
         .withColumns(
             {
                 "bucket_id": F.col("membership.bucket"),

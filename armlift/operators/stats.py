@@ -260,3 +260,17 @@ def box_summary(samples_long: DataFrame, keys: tuple[str, ...] = (), metrics: tu
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.when(n > 0, F.sort_array(F.collect_list(outside))).alias("outliers"),
     )
+
+
+def ratio_of_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum of ``x`` over sum of ``y`` per group, with its variance by the delta method.
+
+    Each row is one split. The variance is NULL for a single split.
+    """
+    every = Window.partitionBy(*keys)
+    rows = rows.withColumn("ratio", F.sum("x").over(every) / F.sum("y").over(every))
+    gap = F.col("x") - F.col("ratio") * F.col("y")
+    n, total = F.count("*"), F.sum("y")
+    return rows.groupBy(*keys, "ratio").agg(
+        F.when(n >= 2, F.try_divide(n, n - 1) * F.sum(gap * gap) / (total * total)).alias("variance"), total.alias("total")
+    )
