@@ -11,6 +11,7 @@ import math
 import sys
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -84,3 +85,48 @@ def rank_sum_exact_p_value(u: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Ser
     """Exact two-sided Mann-Whitney p-value; NULL where u is."""
     rows = zip(u.tolist(), n1.tolist(), n2.tolist())
     return pd.Series([None if pd.isna(a) else mann_whitney_exact(a, int(b), int(c)) for a, b, c in rows], dtype="float64")
+
+
+def _t_quadrature(df: float, nodes: int = 300) -> tuple[np.ndarray, np.ndarray]:
+    """Points s and weights for the mean of a function of sqrt(chi-square(df) / df).
+
+    With s = u^4 the density is smooth at zero for every df of 1 or more.
+    """
+    x, w = np.polynomial.legendre.leggauss(nodes)
+    reach = 10 / math.sqrt(df)
+    low, high = max(0.0, 1 - reach) ** 0.25, (1 + reach) ** 0.25
+    u, w = low + (x + 1) * (high - low) / 2, w * (high - low) / 2
+    s = u**4
+    log_density = math.log(2) + df / 2 * math.log(df / 2) - math.lgamma(df / 2) + (df - 1) * np.log(s) - df * s * s / 2
+    return s, w * np.exp(log_density) * 4 * u**3
+
+
+def _outside(limit: float, shift: float, s: np.ndarray, w: np.ndarray) -> float:
+    """P(|T| > limit) for the noncentral t distribution with the given shift."""
+    root = math.sqrt(2)
+    tails = [math.erfc((limit * x - shift) / root) + math.erfc((limit * x + shift) / root) for x in s.tolist()]
+    return float(np.dot(w, tails)) / 2
+
+
+def _solve(rises, low: float, high: float) -> float:
+    """Where an increasing function crosses zero, by bisection."""
+    while rises(high) < 0:
+        low, high = high, high * 2
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rises(middle) < 0 else (low, middle)
+    return (low + high) / 2
+
+
+@lru_cache(maxsize=4096)
+def detectable_shift(df: float, alpha: float = 0.05, power: float = 0.8) -> float:
+    """True difference, in standard errors, that a two-sided t-test finds with probability ``power``."""
+    s, w = _t_quadrature(df)
+    limit = _solve(lambda t: alpha - _outside(t, 0.0, s, w), 0.0, 4.0)
+    return _solve(lambda shift: _outside(limit, shift, s, w) - power, 0.0, 4.0)
+
+
+@F.pandas_udf(DoubleType())
+def detectable_shift_of(df: pd.Series) -> pd.Series:
+    """:func:`detectable_shift` of each row's degrees of freedom; NULL where they are."""
+    return pd.Series([None if pd.isna(d) else detectable_shift(d) for d in df.tolist()], dtype="float64")

@@ -61,30 +61,81 @@ def clean_events(carts: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
-def single_count_report(events: DataFrame, requests: DataFrame, spec: BuildSpec) -> DataFrame:
-    """The click part of every request's report, each event counted once per bucket.
+ORDER_MEASURES = ("orders_num", "order_is_billed", "revenue_is_billed_rub")
+
 
-    An event's slot in a bucket is that of the bucket's first token.
+def event_rows(events: DataFrame, spec: BuildSpec) -> DataFrame:
+    """One row per event and distinct bucket, in the form of fact rows.
+
+    An event's slot in a bucket is that of the bucket's first token. Order measures
+    that the events do not carry are NULL.
     """
     types = {field.name: field.dataType for field in schemas.FACTS.fields}
-    rows = (
-        events.select("*", F.explode(first_memberships()).alias("membership"))
-        .withColumns(
-            {
-                "test_bucket_id": F.col("membership.bucket").cast("string"),
-                "test_bucket_split_id": F.col("membership.slot_text"),
-                "bucket_id": F.col("membership.bucket"),
-                "click_price_rub": attribution.click_price_conversion("price", spec),
-            }
-        )
-        .withColumns({c: F.lit(None).cast(types[c]) for c in ("orders_num", "order_is_billed", "revenue_is_billed_rub")})
+    rows = events.select("*", F.explode(first_memberships()).alias("membership")).withColumns(
+        {
+            "test_bucket_id": F.col("membership.bucket").cast("string"),
+            "test_bucket_split_id": F.col("membership.slot_text"),
+            "bucket_id": F.col("membership.bucket"),
+            "click_price_rub": attribution.click_price_conversion("price", spec),
+            **{c: F.lit(None).cast(types[c]) for c in ORDER_MEASURES if c not in events.columns},
+        }
     )
-    cubes = metrics.request_cubes(facts.with_placement_flags(rows, spec.levels), requests)
-    samples = report.samples_long(cubes).where(F.col("param").isin(*SINGLE_COUNT_METRICS))
-    grid = stats.comparison_grid(requests, report.KEYS, metrics=SINGLE_COUNT_METRICS)
+    return facts.with_placement_flags(rows, spec.levels)
+
+
+def event_report(events: DataFrame, requests: DataFrame, spec: BuildSpec, metric_names: tuple[str, ...]) -> DataFrame:
+    """Every request's report on some metrics, each event counted once per bucket."""
+    cubes = metrics.request_cubes(event_rows(events, spec), requests)
+    samples = report.samples_long(cubes).where(F.col("param").isin(*metric_names))
+    grid = stats.comparison_grid(requests, report.KEYS, metrics=metric_names)
     return stats.experiment_report(samples, grid, report.KEYS).select("request_id", *report.REPORT_COLUMNS)
 
 
+def single_count_report(events: DataFrame, requests: DataFrame, spec: BuildSpec) -> DataFrame:
+    """The click part of every request's report, each event counted once per bucket."""
+    return event_report(events, requests, spec, SINGLE_COUNT_METRICS)
+
+
+CREDITED_METRICS = ("cpa_orders_num", "cpa_order_is_billed_num", "cpa_order_is_billed_revenue")
+
+
+def credit_order_lines(carts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every order line with the one cart event it is credited to, or NULL.
+
+    That is the event of the same impression with the latest day up to the line's
+    creation day; of several, the one with the largest event_id. Only one event per
+    impression and day can be it, so each impression is reduced to a short list of days
+    before the lines look theirs up: a common impression costs no range join.
+    """
+    daily = carts.groupBy("show_uid", "day").agg(F.max("event_id").alias("event_id"))
+    days = daily.groupBy("show_uid").agg(F.sort_array(F.collect_list(F.struct("day", "event_id"))).alias("_days"))
+    lines = orders.dropDuplicates(["order_id", "line_no"]).join(days, "show_uid", "left")
+    before = F.filter("_days", lambda event: event["day"] <= F.col("creation_day"))
+    return lines.withColumn("event_id", F.get(before, F.size(before) - 1)["event_id"]).drop("_days")
+
+
+def credited_order_report(
+    carts: DataFrame, clicks: DataFrame, credited: DataFrame, requests: DataFrame, spec: BuildSpec
+) -> DataFrame:
+    """The order part of every request's report, each order line counted for one event only."""
+    sums = credited.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("order_is_billed").alias("billed"),
+        F.sum("revenue_is_billed_rub").alias("revenue"),
+    )
+    columns = ("day", "pp", "geo_id", "price", "test_buckets")
+
+    def measured(click_type: str, rows: DataFrame, *measures: str | Column) -> DataFrame:
+        filled = (F.coalesce(m, F.lit(0)).alias(name) for name, m in zip(ORDER_MEASURES, measures))
+        return rows.select(F.lit(click_type).alias("click_type"), *columns, *filled)
+
+    zero = F.lit(0)
+    events = measured("cpa", carts.join(sums, "event_id", "left"), "lines", "billed", "revenue")
+    return event_report(
+        events.unionByName(measured("cpc", clicks, zero, zero, zero)), requests, spec, CREDITED_METRICS
+    )
+
+
 def dated_expected_orders(clicks: DataFrame, history: DataFrame) -> DataFrame:
     """Expected orders per day and bucket, each click valued at the rate in force on its day.
 

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from armlift.config import ALPHA, BOX_METRICS, EXACT_RANK_LIMIT, LEVEL_NAMES, METRICS
 from armlift.functions.columns import round_half_even
-from armlift.functions.distributions import normal_p_value, rank_sum_exact_p_value, t_test_p_value
+from armlift.functions.distributions import (
+    detectable_shift_of,
+    normal_p_value,
+    rank_sum_exact_p_value,
+    t_test_p_value,
+)
 
 
 def comparison_grid(
@@ -106,6 +111,23 @@ def welch_t_test(arms: DataFrame, grid: DataFrame, keys: tuple[str, ...] = ()) -
     return out.withColumn("p_value", t_test_p_value("t", "df"))
 
 
+def detectable_effects(samples_long: DataFrame, grid: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The smallest true difference that each comparison's t-test would have found four times in five.
+
+    ``smallest_effect`` is in units of the metric, ``smallest_lift`` relative to the
+    control mean. Undefined wherever the t-test is.
+    """
+    joined = with_arm_stats(grid, arm_summary(samples_long, keys), keys)
+    cols = welch_columns()
+    error = F.sqrt(
+        F.try_divide(F.col("var_samp_t"), F.col("n_values_t")) + F.try_divide(F.col("var_samp_c"), F.col("n_values_c"))
+    )
+    out = joined.withColumns({"df": cols["df"], "std_error": F.when(cols["df"].isNotNull(), error)})
+    out = out.withColumn("smallest_effect", detectable_shift_of("df") * F.col("std_error"))
+    lift = F.when(F.col("mean_non_null_c") > 0, F.col("smallest_effect") / F.col("mean_non_null_c"))
+    return out.select(*_comparison_cols(keys), "std_error", "df", "smallest_effect", lift.alias("smallest_lift"))
+
+
 def pooled_midranks(samples_long: DataFrame, grid: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Midranks of every non-NULL value within the pooled samples of each comparison.
 

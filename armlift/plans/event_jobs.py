@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from armlift.operators import event_counts
@@ -12,8 +14,10 @@ from armlift.plans.inputs import (
     clean_carts,
     clean_clicks,
     digits_int_sql,
+    valid_orders,
 )
-from armlift.sources import tables
+from armlift.session import shared_root
+from armlift.sources import storage, tables
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +31,24 @@ def single_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def credited_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores all valid order lines with the cart event each is credited to, and reads them back."""
+    path = f"{shared_root(spark)}/{storage.dataset_key(data_dir)}/credited_lines/{uuid.uuid4().hex}"
+    event_counts.credit_order_lines(clean_carts(spark, data_dir), valid_orders(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def credited_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order metrics of every stored request, each order line credited to one cart event."""
+    return event_counts.credited_order_report(
+        clean_carts(spark, data_dir),
+        clean_clicks(spark, data_dir),
+        credited_order_lines(spark, data_dir),
+        tables.scan_requests(spark, data_dir),
+        STANDARD_BUILD,
+    )
+
+
 def dated_expected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected orders per bucket and day at the conversion rates in force on each day."""
     return event_counts.dated_expected_orders(clean_clicks(spark, data_dir), tables.scan_rate_history(spark, data_dir))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     master: str | None = None,
@@ -31,9 +34,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+        STATE_STORE: ROCKSDB,
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
@@ -47,6 +48,20 @@ def build_session(
     return spark
 
 
+def state_session(spark: SparkSession) -> SparkSession:
+    """``spark`` itself, or a session beside it, that keeps streaming state in RocksDB.
+
+    Streams with map state and timers need it. Other streams of ``spark`` keep their store.
+    """
+    if spark.conf.get(STATE_STORE) == ROCKSDB:
+        return spark
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark = spark.newSession()
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return spark
+
+
 def checkpoint_folder(spark: SparkSession) -> str | None:
     """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
