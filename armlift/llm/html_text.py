@@ -1,15 +1,18 @@
 """Main text of web pages from flat blocks of text.
 
 A page is cut into blocks at its block-level tags. Each block is described by
-its word count and link density, those of its neighbours, and where it stands.
-A small decision tree, trained on the labelled table below, tells article text
-from menus, adverts, notices and the like.
+its word count and link density, those of its neighbours in the same part of the
+page, where it stands, and whether names around it hint at something else. A small
+decision tree, trained on the labelled table below, tells article text from menus,
+adverts, notices and the like: a run of short links is a menu even inside an article,
+and a wordy section is text even if its name sounds like a search box.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,15 +38,29 @@ ENDS_PARAGRAPH = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+#: Elements that end an open one of the same kind, and the element in which they look for it.
+SIBLINGS = {
+    "li": (("li",), ("ul", "ol", "menu")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")),
+    "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table",)),
+}
 #: Elements that hold the main text, and elements that hold anything but.
 ARTICLE = frozenset(("article", "main"))
 SURROUNDINGS = frozenset("aside dialog fieldset footer form header menu nav".split())
-#: Words in a class, id or role that mark a part of the page as not the article's own text.
-HINTS = re.compile(
-    r"(?:^|[\s_-])(?<!has-)(?<!no-)(?<!with-)(?:ad|ads|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
-    r"dialog|disclaimer|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
-    r"notification|outbrain|pager|pagination|popup|promo\w*|recommend\w*|related|replies|respond|search|share|sharing|"
-    r"sidebar|signup|skip|social|sponsor\w*|subscribe|taboola|toolbar|widgets?)(?=$|[\s_-])",
+_WORD = r"(?:^|[\s_-])(?<!has-)(?<!no-)(?<!with-)(?:%s)(?=$|[\s_-])"
+#: Words in a class, id or role that are hardly ever found on an article's own text.
+STRONG_HINTS = re.compile(
+    _WORD % r"ad|ads|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|gdpr|newsletter|outbrain|pager|pagination|"
+    r"promo\w*|replies|respond|sidebar|signup|sponsor\w*|subscribe|taboola",
+    re.I,
+)
+#: Words that stand on menus and notices, but on some articles' sections too.
+WEAK_HINTS = re.compile(
+    _WORD % r"alert|banner|complementary|contentinfo|dialog|disclaimer|footer|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|notices?|notification|popup|recommend\w*|related|search|share|sharing|skip|social|toolbar|widgets?",
     re.I,
 )
 #: The same for elements that otherwise hold articles.
@@ -57,28 +74,61 @@ _TAG = re.compile(
     re.S | re.I | re.X,
 )
 
-#: Labelled blocks: words, link density, then both for the block before and the
-#: block after; where it stands (2 in an article, 1 on a page without one,
-#: 0 beside the article, -1 in surroundings such as a menu); 1 for main text.
-LABELLED = (
-    (12, 0.0, 1, 1.0, 80, 0.0, 2, 1), (80, 0.0, 12, 0.0, 60, 0.0, 2, 1), (1, 0.0, 60, 0.0, 4, 0.0, 2, 1),
-    (4, 0.0, 1, 0.0, 0, 0.0, 2, 1), (9, 1.0, 50, 0.0, 40, 0.0, 2, 1), (3, 1.0, 3, 1.0, 3, 1.0, 2, 1),
-    (35, 0.2, 0, 0.0, 0, 0.0, 2, 1), (2, 0.0, 0, 0.0, 0, 0.0, 2, 1), (200, 0.0, 5, 0.0, 6, 1.0, 2, 1),
-    (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (1, 1.0, 1, 1.0, 1, 1.0, -1, 0), (15, 0.0, 1, 1.0, 10, 0.0, -1, 0),
-    (60, 0.0, 30, 0.0, 40, 0.0, -1, 0), (8, 0.1, 30, 0.0, 0, 0.0, -1, 0), (25, 0.0, 3, 0.0, 25, 0.0, -1, 0),
-    (120, 0.0, 80, 0.0, 90, 0.0, -1, 0), (2, 0.0, 90, 0.0, 0, 0.0, -1, 0), (5, 0.0, 0, 0.0, 12, 0.0, -1, 0),
-    (10, 0.0, 2, 1.0, 12, 0.0, 0, 0), (40, 0.0, 90, 0.0, 3, 0.0, 0, 0), (6, 1.0, 6, 1.0, 6, 1.0, 0, 0),
-    (3, 0.0, 0, 0.0, 8, 0.0, 0, 0), (90, 0.0, 70, 0.0, 70, 0.0, 0, 0), (18, 0.3, 40, 0.0, 0, 0.0, 0, 0),
-    (60, 0.0, 8, 0.0, 45, 0.0, 1, 1), (25, 0.05, 60, 0.0, 30, 0.1, 1, 1), (14, 0.0, 40, 0.0, 55, 0.0, 1, 1),
-    (90, 0.1, 0, 0.0, 0, 0.0, 1, 1), (16, 0.0, 35, 0.0, 2, 0.5, 1, 1), (22, 0.2, 3, 1.0, 50, 0.0, 1, 1),
-    (6, 0.0, 2, 1.0, 70, 0.0, 1, 1), (5, 0.0, 50, 0.0, 45, 0.0, 1, 1), (3, 0.0, 30, 0.0, 80, 0.0, 1, 1),
-    (2, 1.0, 2, 1.0, 2, 1.0, 1, 0), (12, 0.9, 10, 0.8, 11, 0.9, 1, 0), (30, 0.8, 5, 1.0, 5, 1.0, 1, 0),
-    (4, 0.0, 3, 1.0, 3, 1.0, 1, 0), (5, 0.0, 2, 0.5, 0, 0.0, 1, 0), (7, 0.5, 40, 0.0, 4, 1.0, 1, 0),
-    (3, 0.0, 5, 0.6, 4, 0.0, 1, 0), (2, 0.0, 60, 0.0, 0, 0.0, 1, 0), (6, 0.6, 60, 0.0, 30, 0.0, 1, 0),
-    (3, 1.0, 3, 1.0, 70, 0.0, 1, 0), (1, 1.0, 1, 1.0, 25, 0.0, 1, 0), (20, 0.9, 40, 0.0, 40, 0.0, 1, 0),
-    (5, 0.0, 1, 1.0, 24, 0.0, 1, 1), (9, 0.0, 0, 0.0, 30, 0.0, 1, 1), (6, 0.0, 25, 0.0, 28, 0.0, 1, 1),
-    (11, 0.0, 18, 0.0, 16, 0.0, 1, 1), (4, 0.0, 0, 0.0, 2, 1.0, 1, 0), (3, 0.0, 1, 1.0, 4, 0.2, 1, 0),
-)
+#: Where a block stands.
+SURROUNDED, BESIDE_ARTICLE, NO_ARTICLE, IN_ARTICLE = -1, 0, 1, 2
+#: Labelled blocks by place and hint (0 none, 1 weak, 2 strong): words and link density of the
+#: block, of the one before and of the one after it in the same part of the page; 1 for main text.
+LABELLED = {
+    (IN_ARTICLE, 0): (
+        # paragraphs, headings and short lines, whatever stands beside them
+        (12, 0.0, 0, 0.0, 80, 0.0, 1), (80, 0.0, 12, 0.0, 60, 0.0, 1), (1, 0.0, 60, 0.0, 4, 0.0, 1),
+        (2, 0.0, 0, 0.0, 0, 0.0, 1), (200, 0.0, 5, 0.0, 6, 1.0, 1), (3, 0.0, 2, 1.0, 2, 1.0, 1), (1, 0.0, 1, 1.0, 1, 1.0, 1),
+        (400, 0.1, 0, 0.0, 0, 0.0, 1), (35, 0.2, 40, 0.0, 3, 1.0, 1), (6, 0.4, 30, 0.0, 50, 0.0, 1), (4, 0.5, 3, 0.0, 9, 0.0, 1),
+        (25, 0.6, 30, 0.2, 41, 0.1, 1),
+        # a link on its own between paragraphs, and linked titles of works
+        (3, 1.0, 2, 0.0, 0, 0.0, 1), (4, 1.0, 50, 0.0, 40, 0.0, 1), (2, 1.0, 0, 0.0, 70, 0.0, 1), (9, 1.0, 50, 0.0, 40, 0.0, 1),
+        (14, 1.0, 15, 1.0, 13, 1.0, 1), (12, 0.9, 3, 0.0, 16, 0.9, 1), (18, 1.0, 16, 1.0, 0, 0.0, 1), (30, 0.9, 14, 1.0, 14, 1.0, 1),
+        # lists of short links: contents, tags, pages, more to read
+        (1, 1.0, 1, 1.0, 1, 1.0, 0), (3, 1.0, 3, 1.0, 3, 1.0, 0), (2, 1.0, 60, 0.0, 2, 1.0, 0), (2, 1.0, 2, 1.0, 0, 0.0, 0),
+        (5, 1.0, 4, 1.0, 50, 0.0, 0), (7, 1.0, 6, 1.0, 8, 1.0, 0), (8, 0.9, 30, 0.0, 7, 1.0, 0), (4, 1.0, 0, 0.0, 5, 1.0, 0),
+        (8, 1.0, 8, 0.9, 8, 1.0, 0), (1, 1.0, 2, 1.0, 0, 0.0, 0),
+    ),
+    (IN_ARTICLE, 1): (
+        # sections of text, with their headings
+        (60, 0.0, 2, 0.0, 40, 0.0, 1), (25, 0.1, 0, 0.0, 0, 0.0, 1), (15, 0.0, 3, 0.0, 0, 0.0, 1), (2, 0.0, 0, 0.0, 60, 0.0, 1),
+        (3, 0.0, 0, 0.0, 15, 0.0, 1), (12, 0.0, 0, 0.0, 0, 0.0, 1), (4, 0.0, 40, 0.0, 30, 0.0, 1), (120, 0.2, 80, 0.0, 0, 0.0, 1),
+        # buttons, boxes and their links
+        (1, 0.0, 0, 0.0, 0, 0.0, 0), (3, 0.0, 0, 0.0, 0, 0.0, 0), (6, 0.0, 0, 0.0, 0, 0.0, 0), (2, 0.0, 0, 0.0, 3, 1.0, 0),
+        (4, 1.0, 2, 0.0, 5, 1.0, 0), (10, 1.0, 2, 0.0, 9, 1.0, 0), (16, 1.0, 14, 1.0, 12, 1.0, 0), (1, 1.0, 0, 0.0, 1, 1.0, 0),
+        (2, 0.0, 1, 0.0, 3, 0.0, 0), (30, 0.9, 0, 0.0, 0, 0.0, 0), (3, 1.0, 2, 0.0, 40, 0.0, 0), (5, 1.0, 0, 0.0, 14, 0.0, 0),
+    ),
+    (NO_ARTICLE, 0): (
+        (60, 0.0, 8, 0.0, 45, 0.0, 1), (25, 0.05, 60, 0.0, 30, 0.1, 1), (14, 0.0, 40, 0.0, 55, 0.0, 1), (90, 0.1, 0, 0.0, 0, 0.0, 1),
+        (16, 0.0, 35, 0.0, 2, 0.5, 1), (22, 0.2, 3, 1.0, 50, 0.0, 1), (6, 0.0, 2, 1.0, 70, 0.0, 1), (5, 0.0, 50, 0.0, 45, 0.0, 1),
+        (3, 0.0, 30, 0.0, 80, 0.0, 1), (5, 0.0, 1, 1.0, 24, 0.0, 1), (9, 0.0, 0, 0.0, 30, 0.0, 1), (6, 0.0, 25, 0.0, 28, 0.0, 1),
+        (11, 0.0, 18, 0.0, 16, 0.0, 1),
+        (2, 1.0, 2, 1.0, 2, 1.0, 0), (12, 0.9, 10, 0.8, 11, 0.9, 0), (30, 0.8, 5, 1.0, 5, 1.0, 0), (4, 0.0, 3, 1.0, 3, 1.0, 0),
+        (5, 0.0, 2, 0.5, 0, 0.0, 0), (7, 0.5, 40, 0.0, 4, 1.0, 0), (3, 0.0, 5, 0.6, 4, 0.0, 0), (2, 0.0, 60, 0.0, 0, 0.0, 0),
+        (6, 0.6, 60, 0.0, 30, 0.0, 0), (3, 1.0, 3, 1.0, 70, 0.0, 0), (1, 1.0, 1, 1.0, 25, 0.0, 0), (20, 0.9, 40, 0.0, 40, 0.0, 0),
+        (4, 0.0, 0, 0.0, 2, 1.0, 0), (3, 0.0, 1, 1.0, 4, 0.2, 0),
+    ),
+    (NO_ARTICLE, 1): (
+        (60, 0.0, 5, 0.0, 40, 0.0, 1), (90, 0.1, 0, 0.0, 0, 0.0, 1), (40, 0.0, 50, 0.0, 0, 0.0, 1), (4, 0.0, 0, 0.0, 60, 0.0, 1),
+        (2, 0.0, 0, 0.0, 0, 0.0, 0), (12, 0.0, 0, 0.0, 0, 0.0, 0), (18, 0.1, 3, 0.0, 0, 0.0, 0), (1, 1.0, 1, 1.0, 1, 1.0, 0),
+        (25, 0.8, 0, 0.0, 0, 0.0, 0), (5, 0.0, 0, 0.0, 3, 0.0, 0), (50, 0.9, 40, 0.9, 45, 0.9, 0), (3, 1.0, 0, 0.0, 60, 0.0, 0),
+    ),
+    # adverts, notices and readers' comments may be as wordy as the article
+    **{
+        (place, 2): ((3, 0.0, 0, 0.0, 0, 0.0, 0), (15, 0.0, 0, 0.0, 30, 0.0, 0), (60, 0.0, 40, 0.0, 50, 0.0, 0), (4, 1.0, 4, 1.0, 0, 0.0, 0), (200, 0.0, 0, 0.0, 0, 0.0, 0))
+        for place in (NO_ARTICLE, IN_ARTICLE)
+    },
+    # and so may what stands beside an article, or in menus, forms, asides and footers
+    **{
+        (place, hint): ((1, 1.0, 1, 1.0, 1, 1.0, 0), (12, 0.0, 0, 0.0, 0, 0.0, 0), (40, 0.0, 90, 0.0, 30, 0.0, 0), (3, 0.0, 0, 0.0, 60, 0.0, 0), (200, 0.1, 0, 0.0, 80, 0.0, 0))
+        for place in (SURROUNDED, BESIDE_ARTICLE)
+        for hint in (0, 1, 2)
+    },
+}
 LEAF_ROWS = 1
 
 
@@ -110,18 +160,61 @@ def classify(tree, rows: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def block_tree():
-    """The tree for the labelled table."""
-    table = np.array(LABELLED, float)
-    return grow(table[:, :-1], table[:, -1])
+def block_trees() -> dict:
+    """The decision tree of each place and hint, grown on its labelled blocks."""
+    tables = {part: np.array(rows, float) for part, rows in LABELLED.items()}
+    return {part: grow(table[:, :-1], table[:, -1]) for part, table in tables.items()}
+
+
+def main_blocks(parts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each block is main text, from its (place, hint) and the six sizes of itself and its neighbours."""
+    found = np.zeros(len(parts), bool)
+    for part, tree in block_trees().items():
+        own = (parts == part).all(axis=1)
+        found[own] = classify(tree, sizes[own])
+    return found
+
+
+class OpenElements:
+    """The elements open at some point of a page, each with the place and hint that held around it.
+
+    Elements are counted by name, so that end tags without a start cost nothing, and a
+    search looks only at elements it is about to end: a page takes time in proportion to
+    its length, however many of its elements are never closed.
+    """
+
+    def __init__(self):
+        self.stack: list[tuple[str, int, int]] = []
+        self.counts: Counter[str] = Counter()
 
+    def push(self, name: str, place: int, hint: int) -> None:
+        self.stack.append((name, place, hint))
+        self.counts[name] += 1
 
-def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """(text, words, link density, place) for every block of a page that holds words."""
-    blocks: list[tuple[str, int, float, int]] = []
+    def depth(self, names: tuple[str, ...], within: tuple[str, ...] = ()) -> int:
+        """Place of the innermost open element of these names, -1 if there is none or one of ``within`` is nearer."""
+        if any(self.counts[name] for name in names):
+            for depth in range(len(self.stack) - 1, -1, -1):
+                if self.stack[depth][0] in names:
+                    return depth
+                if self.stack[depth][0] in within:
+                    break
+        return -1
+
+    def cut(self, depth: int) -> tuple[int, int]:
+        """Ends the element at this place and all inside it; returns the place and hint around it."""
+        while len(self.stack) > depth:
+            name, place, hint = self.stack.pop()
+            self.counts[name] -= 1
+        return place, hint
+
+
+def page_blocks(page: str) -> list[tuple[str, int, float, int, int]]:
+    """(text, words, link density, place, hint) for every block of a page that holds words."""
+    blocks: list[tuple[str, int, float, int, int]] = []
     parts: list[tuple[str, bool]] = []
-    stack: list[tuple[str, int]] = []
-    place, has_article, links = 0, False, 0
+    elements = OpenElements()
+    place, hint, has_article, links = BESIDE_ARTICLE, 0, False, 0
     hidden = None  # number of elements around an open hidden one
 
     def close() -> None:
@@ -129,24 +222,9 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
         if text:
             words = text.count(" ") + 1
             linked = sum(len(html.unescape(part).split()) for part, in_link in parts if in_link)
-            blocks.append((text, words, min(linked / words, 1.0), place))
+            blocks.append((text, words, min(linked / words, 1.0), place, hint))
         parts.clear()
 
-    def innermost(name: str) -> int:
-        """Place in the stack of the innermost open element of this name, -1 if there is none."""
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] == name:
-                return depth
-        return -1
-
-    def leave(name: str) -> None:
-        """Ends the innermost open element of this name and all inside it."""
-        nonlocal place
-        depth = innermost(name)
-        if depth >= 0:
-            place = stack[depth][1]
-            del stack[depth:]
-
     at = 0
     for tag in _TAG.finditer(page):
         if tag.start() > at and hidden is None:
@@ -158,14 +236,14 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
         if hidden is not None or name in HIDDEN:
             if not tag[2]:
                 if name not in INLINE and name not in VOID and not tag[4].endswith("/"):
-                    hidden = len(stack) if hidden is None else hidden
-                    stack.append((name, place))
+                    hidden = len(elements.stack) if hidden is None else hidden
+                    elements.push(name, place, hint)
                 continue
-            depth = innermost(name)
+            depth = elements.depth((name,))
             if hidden is None or depth < 0:
                 continue
             if depth >= hidden:
-                del stack[depth:]
+                elements.cut(depth)
                 hidden = None if depth == hidden else hidden
                 continue
             hidden = None  # left open, it ends with the element around it
@@ -177,36 +255,44 @@ def page_blocks(page: str) -> list[tuple[str, int, float, int]]:
             continue
         close()
         links = 0
+        ended = [elements.depth((name,))] if tag[2] else []
+        if not tag[2] and name in ENDS_PARAGRAPH:
+            ended.append(elements.depth(("p",)))
+        for depth in ended:
+            if depth >= 0:
+                place, hint = elements.cut(depth)
         if tag[2]:
-            leave(name)
             continue
-        if name in ENDS_PARAGRAPH:
-            leave("p")
+        if name in SIBLINGS and (depth := elements.depth(*SIBLINGS[name])) >= 0:
+            place, hint = elements.cut(depth)
         if name not in VOID:
-            stack.append((name, place))
+            elements.push(name, place, hint)
+            marks = " ".join(a or b or c for a, b, c in _MARKS.findall(tag[4]))
             if name in ARTICLE:
-                place = -1 if place < 0 or _hinted(tag[4], REPLY) else 2
-                has_article |= place == 2
-            elif name in SURROUNDINGS or name not in ("html", "body") and _hinted(tag[4], HINTS):
-                place = -1
+                place = SURROUNDED if place == SURROUNDED or hint == 2 or REPLY.search(marks) else IN_ARTICLE
+                has_article |= place == IN_ARTICLE
+            elif name in SURROUNDINGS and not (name == "header" and place == IN_ARTICLE):
+                place = SURROUNDED
+            elif marks and name not in ("html", "body"):
+                hint = max(hint, 2 if STRONG_HINTS.search(marks) else 1 if WEAK_HINTS.search(marks) else 0)
     if hidden is None:
         parts.append((page[at:], links > 0))
     close()
-    return blocks if has_article else [(text, n, density, where or 1) for text, n, density, where in blocks]
-
-
-def _hinted(attributes: str, hints: re.Pattern) -> bool:
-    return any(hints.search(a or b or c) for a, b, c in _MARKS.findall(attributes))
+    if has_article:
+        return blocks
+    return [(*block, NO_ARTICLE if where == BESIDE_ARTICLE else where, hint) for *block, where, hint in blocks]
 
 
 def main_text(pages: list[str | None]) -> list[str]:
     """The main text of each page, its blocks joined by blank lines."""
     found = [page_blocks(page or "") for page in pages]
-    rows, none = [], (0, 0.0)
+    parts, sizes = [], []
     for blocks in found:
-        sizes = [none, *((words, density) for _, words, density, _ in blocks), none]
-        rows += [(*sizes[i + 1], *sizes[i], *sizes[i + 2], block[3]) for i, block in enumerate(blocks)]
-    keep = iter(classify(block_tree(), np.array(rows, float).reshape(-1, 7)).tolist())
+        for i, (_, words, density, *part) in enumerate(blocks):
+            beside = [blocks[j] if 0 <= j < len(blocks) and [*blocks[j][3:]] == part else (0, 0, 0.0) for j in (i - 1, i + 1)]
+            parts.append(part)
+            sizes.append((words, density, *(value for block in beside for value in block[1:3])))
+    keep = iter(main_blocks(np.array(parts, int).reshape(-1, 2), np.array(sizes, float).reshape(-1, 6)).tolist())
     return ["\n\n".join([block[0] for block in blocks if next(keep)]) for blocks in found]
 
 

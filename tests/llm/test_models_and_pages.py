@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import random
+import re
 
 import corpus_pipeline
 import numpy as np
@@ -126,6 +127,51 @@ def test_main_text_of_a_page_without_an_article_element():
     assert html_text.main_text([page, html.escape(prose(3))]) == [expected, ""]
 
 
+PROSE = " ".join(f"word{i}" for i in range(40))
+#: Made-up pages whose blocks are labelled by their tags: text in <p lang=yes> and the like belongs to the article.
+LABELLED_PAGES = [
+    f"""<main><h1 lang=yes>A title</h1><p lang=yes>{PROSE}</p><section class="related-work"><h2 lang=yes>Related work</h2>
+    <p lang=yes>{PROSE}</p></section><section class="search results"><p lang=yes>{PROSE}</p><p lang=yes>{PROSE}</p></section>
+    <div id="social"><p lang=yes>{PROSE}</p></div><div class="share"><p>Share this</p></div></main><footer><p>Us</p></footer>""",
+    f"""<article><header><h1 lang=yes>A title</h1></header><ul><li><a>Part one</a><li><a>Part two</a><li><a>Part three</a></ul>
+    <p lang=yes>{PROSE}</p><div class="ad"><p>Buy one, get one free, only today and only here with us</p></div>
+    <p lang=yes>Short.</p><p lang=yes><a>The report</a></p><p lang=yes>{PROSE}</p><nav><p><a>Back</a></p></nav></article>
+    <p>{PROSE}</p>""",
+    f"""<div class="menu"><p><a>Home</a></p><p><a>News</a></p></div><div class="content"><h1 lang=yes>What happened here</h1>
+    <p lang=yes>{PROSE}</p><p lang=yes>{PROSE} <a>more</a></p></div><div class="comments"><p>{PROSE}</p></div>
+    <div class="cookie-consent"><p>{PROSE}</p></div><p><a>Imprint</a></p>""",
+    f"""<article><h1 lang=yes>Sources</h1><ol><li lang=yes><a>{PROSE[:90]}</a><li lang=yes><a>{PROSE[:100]}</a></ol>
+    <table><tr><td lang=yes>1<td lang=yes>2<tr><td lang=yes>3<td lang=yes>4</table><div class="tags"><p><a>one</a></p><p><a>two</a></p></div>
+    <div class="disclaimer"><p>No advice</p></div></article><aside><p>{PROSE}</p></aside>""",
+]
+
+
+def test_blocks_of_labelled_pages_are_told_apart():
+    right = total = 0
+    for page in LABELLED_PAGES:
+        # blocks are numbered, so that equal ones can be told apart
+        number = iter(range(1000))
+        marked = re.sub(r"<(p|h1|h2|li|td)\b([^>]*)>", lambda m: f"{m[0]}{'yes' if 'yes' in m[2] else 'no'}{next(number)}=", page)
+        kept = {block.split("=")[0] for block in html_text.main_text([marked])[0].split("\n\n")}
+        wanted = dict(re.findall(r"((yes|no)\d+)=", marked))
+        right += sum((name in kept) == (label == "yes") for name, label in wanted.items())
+        total += len(wanted)
+    assert total > 35 and right / total >= 0.95
+
+
+def test_words_and_links_decide_inside_an_article():
+    page = "<article><p>{}</p><ul><li><a>{}</a><li><a>Two</a></ul><section class='search'><p>{}</p></section></article>"
+    long = "a linked line of rather more than eight words"
+    assert html_text.main_text([page.format(PROSE, "One", "Find")]) == [PROSE]
+    assert html_text.main_text([page.format(PROSE, long, PROSE)]) == [f"{PROSE}\n\n{long}\n\n{PROSE}"]
+    assert html_text.main_text([page.format(PROSE, "</a>One<a>", f"<a>{PROSE}</a>")])[0].startswith(f"{PROSE}\n\nOne")
+
+
+def test_pages_of_unclosed_elements_take_time_in_proportion():
+    for tag in ("<li>", "<td>", "<div></p>", "<ul><li>"):
+        assert html_text.main_text([f"<article>{tag}" + f"{tag}word " * 60_000])[0].count("word") == 60_000
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     columns = docs.columns
