@@ -2,14 +2,13 @@
 
 Ordinary prose shrinks by a narrow range of factors that widens slowly with its
 length. Text far above that range repeats itself; text far below it is encoded
-or random data. The range is learned from the corpus itself, for every length
-on its own. Whole documents and fixed chunks are measured, so a long document
-cannot hide a large repetitive part.
+or random data. The range for each length belongs to the rules, like a trained
+model, so a text gets the same verdict in any collection. Whole documents and fixed
+chunks are measured, so a long document cannot hide a large repetitive part.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from math import log2
 
@@ -21,14 +20,15 @@ from pyspark.sql import functions as F
 
 from armlift.llm import blocks
 
-#: (bytes from which the limits hold, lowest ratio, highest ratio) for prose of any
-#: corpus. The lowest ratios lie above those of base64, in one line or wrapped. Below
-#: the first length the compressor's own overhead hides the text, so nothing is judged.
-OUTER_LIMITS = (
-    (256, 1.2, 3.0), (512, 1.28, 3.2), (1024, 1.36, 3.4), (4096, 1.4, 3.8), (16384, 1.4, 4.2), (65536, 1.4, 4.6),
+#: (bytes from which the limits hold, lowest ratio, highest ratio) of prose in languages
+#: with Latin letters. Below the first length the compressor's own overhead hides the
+#: text, so nothing is judged.
+PROSE_LIMITS = (
+    (256, 1.1, 1.95), (363, 1.17, 1.98), (512, 1.27, 2.05), (725, 1.38, 2.15), (1024, 1.5, 2.2), (1449, 1.6, 2.25),
+    (2048, 1.7, 2.3), (2897, 1.78, 2.35), (4096, 1.85, 2.4), (5793, 1.9, 2.45), (8192, 1.95, 2.55), (11586, 2.0, 2.65),
+    (16384, 2.0, 2.8), (23171, 2.0, 2.9), (32768, 2.0, 3.0), (46341, 2.0, 3.2), (65536, 2.0, 3.4), (131072, 2.0, 3.6),
 )
-#: A corpus narrows the limits for each length class (two to a doubling of the length)
-#: of which it has this many different texts.
+#: Different texts of a length class (two to a doubling of the length) that new limits are learned from.
 LEARNED_TEXTS = 100
 #: Distance of the learned limits from the quartiles, in interquartile ranges.
 MARGIN = 3.0
@@ -54,20 +54,17 @@ def length_class(size: int) -> int:
     return int(2 * log2(size))
 
 
-def outer_limits(size: int) -> tuple[float, float] | None:
-    """Lowest and highest ratio of any prose of ``size`` bytes; None if it is too short to judge."""
-    band = bisect_right([least for least, _, _ in OUTER_LIMITS], size) - 1
-    return OUTER_LIMITS[band][1:] if band >= 0 else None
+PROSE_BANDS: Bands = {length_class(size): (low, high) for size, low, high in PROSE_LIMITS}
 
 
 def in_band(body: memoryview | bytes, compressor: zstandard.ZstdCompressor, bands: Bands) -> tuple[bool, float]:
     """Whether a piece of text compresses like prose of its length, and its ratio."""
     ratio = len(body) / len(compressor.compress(body)) if len(body) else 0.0
-    outer = outer_limits(len(body))
-    if outer is None:
+    if len(body) < PROSE_LIMITS[0][0]:
         return True, ratio
-    low, high = bands.get(length_class(len(body)), outer)
-    return max(low, outer[0]) <= ratio <= min(high, outer[1]), ratio
+    number = length_class(len(body))
+    low, high = bands[number if number in bands else max(known for known in bands if known <= number)]
+    return low <= ratio <= high, ratio
 
 
 def passes_bands(body: memoryview | bytes, compressor: zstandard.ZstdCompressor, bands: Bands) -> tuple[bool, float]:
@@ -162,7 +159,7 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = blocks.prefix_hashes(blocks.word_hashes(data, starts, ends))
             view = memoryview(np.ascontiguousarray(data))
             found = []
-            for row in np.flatnonzero(~_base_failed(n_words, repeats) & (np.diff(bounds) >= OUTER_LIMITS[0][0])):
+            for row in np.flatnonzero(~_base_failed(n_words, repeats) & (np.diff(bounds) >= PROSE_LIMITS[0][0])):
                 body = view[bounds[row] : bounds[row + 1]]
                 first = np.arange(rows[row], rows[row + 1] - REPEAT_WINDOW + 1)
                 sketch = blocks.span_hashes(sums, first, first + REPEAT_WINDOW).min().view(np.int64)
@@ -176,9 +173,9 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_bands(docs: DataFrame, text_col: str = "text") -> Bands:
-    """Lowest and highest ratio of ordinary prose for each length class that ``docs`` has enough texts of.
+    """Limits for another kind of prose, learned from ``docs`` once and then passed to the rules.
 
-    The limits lie ``MARGIN`` interquartile ranges outside the quartiles, which
+    Length classes with too few texts keep the limits of PROSE_LIMITS. The new ones lie ``MARGIN`` interquartile ranges outside the quartiles, which
     a quarter of unusual texts on either side cannot move far. Copies and most
     near copies of a text share its smallest window hash and count once.
     """
@@ -187,35 +184,37 @@ def learn_bands(docs: DataFrame, text_col: str = "text") -> Bands:
     found = single.groupBy("class").agg(
         F.count("*").alias("n"), F.percentile("ratio", F.array(F.lit(0.25), F.lit(0.75))).alias("quartiles")
     )
-    bands = {}
+    bands = dict(PROSE_BANDS)
     for row in found.where(F.col("n") >= LEARNED_TEXTS).collect():
         low, high = row["quartiles"]
         bands[row["class"]] = low - MARGIN * (high - low), high + MARGIN * (high - low)
     return bands
 
 
-def judge_compression(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge_compression(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bands: Bands = PROSE_BANDS
+) -> DataFrame:
     """Measures and verdict for every document, over its whole text.
 
     Returns the id, n_words, word_chars (characters in words), n_symbols (of
     ``#*$%&|<>``), n_dup_lines (lines equal to an earlier one), n_repeat_words
     (words in eight-word windows that the text holds twice), ratio (size over
     compressed size), base_failed (too few words or too many repeated ones)
-    and kept. The limits for the ratio are learned from ``docs``, which is
-    therefore read twice. A null text counts as empty and is rejected for having
-    no words. Every input row gives one row; other columns are not read.
+    and kept. A text's verdict depends on nothing but the text and ``bands``. A null text
+    counts as empty and is rejected for having no words. Every input row gives one
+    row; other columns are not read.
     """
     kind = dict(docs.select(id_col).dtypes)[id_col]
-    bands = learn_bands(docs, text_col)
     measured = docs.select(id_col, text_col).mapInArrow(lambda part: _measure(part, bands), f"id {kind}, {_COLUMNS}")
     return measured.withColumnRenamed("id", id_col)
 
 
-def keep_prose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_prose(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bands: Bands = PROSE_BANDS
+) -> DataFrame:
     """The rows of ``docs`` whose text passes the rules, with all their columns."""
     names, kinds = docs.columns, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     ids, texts = names.index(id_col), names.index(text_col)
-    bands = learn_bands(docs, text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,12 +6,13 @@ partitioned by size, and each size class compares them with document windows of
 matching length, where an item makes up a fifth of the shingles or more: the
 chance that none of the hash functions agrees is below one in a million. Every
 candidate is then checked against the whole document by its exact share of
-shingles.
+shingles. Items of fewer words than a shingle are looked up as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +25,27 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 HASHES = 80
 #: Text of the items that one pass over the documents compares; more items take more passes.
-ITEM_BYTES = 4 << 20
+ITEM_BYTES = 16 << 20
 _FACTORS = np.random.default_rng(7).integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def shingles(text: str | bytes) -> set[bytes]:
-    """Distinct runs of five words; A-Z count as lower case."""
+def shingles(text: str | bytes, size: int = SHINGLE_WORDS) -> set[bytes]:
+    """Distinct runs of five words, or of another size; A-Z count as lower case."""
     words = (text.encode() if isinstance(text, str) else text).lower().split()
-    return {b" ".join(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)}
+    return {b" ".join(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
-def _shingle_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_hashes(
+    data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS
+) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of all shingles of a block, and the bounds of each row in shingles."""
     data = np.where((data >= 65) & (data <= 90), data | 32, data)
     starts, ends, rows = blocks.words(data, bounds)
     sums = blocks.prefix_hashes(blocks.word_hashes(data, starts, ends))
-    counts = np.maximum(np.diff(rows) - SHINGLE_WORDS + 1, 0)
+    counts = np.maximum(np.diff(rows) - size + 1, 0)
     owner, place = blocks.spread(counts)
     first = rows[owner] + place
-    hashes = blocks.span_hashes(sums, first, first + SHINGLE_WORDS)
+    hashes = blocks.span_hashes(sums, first, first + size)
     return (hashes >> np.uint64(32)).astype(np.uint32), np.concatenate(([0], np.cumsum(counts)))
 
 
@@ -55,22 +58,44 @@ def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items with their shingles, and MinHash values by size class.
+    """Benchmark items, with MinHash values by size class and hashes of the short ones.
 
     A class holds the items of up to as many shingles as its number, a power
-    of two, and of more than half as many.
+    of two, and of more than half as many. Shingles are made again for the few items
+    that are candidates, so an item takes little more memory than its text.
     """
 
     def __init__(self, items: list[tuple[object, str | None]]):
-        self.items = [(key, text, found) for key, text in items if (found := shingles(text or ""))]
+        self.items = [(key, text, min(n, SHINGLE_WORDS)) for key, text in items if (n := len((text or "").encode().split()))]
         self.classes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         members: dict[int, list[int]] = {}
-        for number, (_, _, found) in enumerate(self.items):
-            members.setdefault(1 << (len(found) - 1).bit_length(), []).append(number)
+        short: dict[int, list[int]] = {}
+        for number, (_, text, size) in enumerate(self.items):
+            if size < SHINGLE_WORDS:
+                short.setdefault(size, []).append(number)
+            else:
+                members.setdefault(1 << (len(shingles(text)) - 1).bit_length(), []).append(number)
+        texts = lambda numbers: blocks.buffers(pa.array([self.items[n][1] for n in numbers]))
         for size, numbers in sorted(members.items()):
-            values, rows = _shingle_hashes(*blocks.buffers(pa.array([self.items[n][1] for n in numbers])))
-            found = signatures(values, rows[:-1])
-            self.classes[size] = [(row[order], np.array(numbers)[order]) for row in found for order in [np.argsort(row)]]
+            values, rows = _shingle_hashes(*texts(numbers))
+            found, numbers = signatures(values, rows[:-1]), np.array(numbers, np.int32)
+            self.classes[size] = [(row[order], numbers[order]) for row in found for order in [np.argsort(row)]]
+        for size, numbers in short.items():
+            values = _shingle_hashes(*texts(numbers), size)[0]
+            order = np.argsort(values)
+            self.short[size] = values[order], np.array(numbers, np.int32)[order]
+
+    def short_items(self, data: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
+        """(row, item) pairs where a short item's hash stands in the row."""
+        found: set[tuple[int, int]] = set()
+        for size, (known, numbers) in self.short.items():
+            values, rows = _shingle_hashes(data, bounds, size)
+            for at in np.flatnonzero(np.isin(values, known)):
+                first, last = np.searchsorted(known, values[at]), np.searchsorted(known, values[at], "right")
+                doc = int(np.searchsorted(rows, at, "right")) - 1
+                found.update((doc, int(number)) for number in numbers[first:last])
+        return found
 
     def candidates(self, values: np.ndarray, rows: np.ndarray) -> set[tuple[int, int]]:
         """(row, item) pairs with a common MinHash value in some window.
@@ -100,15 +125,18 @@ class ItemIndex:
 
 def _search(index: ItemIndex, containment: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = lru_cache(maxsize=10_000)(lambda number: shingles(index.items[number][1], index.items[number][2]))
         for batch in batches:
             hits = []
             for row, _, data, bounds in blocks.text_blocks(batch.column(1)):
-                texts: dict[int, set[bytes]] = {}
-                for doc, number in sorted(index.candidates(*_shingle_hashes(data, bounds))):
-                    if doc not in texts:
-                        texts = {doc: shingles(data[bounds[doc] : bounds[doc + 1]].tobytes())}
-                    _, _, item = index.items[number]
-                    common = len(item & texts[doc])
+                texts: dict[tuple[int, int], set[bytes]] = {}
+                pairs = index.candidates(*_shingle_hashes(data, bounds)) | index.short_items(data, bounds)
+                for doc, number in sorted(pairs):
+                    size, item = index.items[number][2], wanted(number)
+                    if (doc, size) not in texts:
+                        texts = {key: found for key, found in texts.items() if key[0] == doc}
+                        texts[doc, size] = shingles(data[bounds[doc] : bounds[doc + 1]].tobytes(), size)
+                    common = len(item & texts[doc, size])
                     if common >= containment * len(item):
                         hits.append((row + doc, number, common, len(item)))
             rows, numbers, common, sizes = zip(*hits) if hits else ([],) * 4
@@ -137,13 +165,12 @@ def find_items(
     """Pairs of a document and a benchmark item that it contains.
 
     An item is contained if at least ``containment`` of its distinct five-word
-    shingles occur in the document. The items are the query set: they are read
+    shingles occur in the document; an item of fewer words is a single shingle. The items are the query set: they are read
     in passes of bounded size, and every pass searches all documents. If there
     are several, each stores its pairs in the checkpoint folder before the next
     items are read, so that only one pass's items are in memory. Returns
     the document id, the item id, n_common, n_shingles (of the item) and
-    containment. Null and empty texts, and items of fewer than five words,
-    match nothing. Repeated rows give repeated pairs.
+    containment. Null and empty texts match nothing. Repeated rows give repeated pairs.
     """
     spark = docs.sparkSession
     queries = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("body")).where("body is not null")
@@ -174,8 +201,13 @@ def find_items(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item; rows with a null id stay."""
-    hits = find_items(docs, items, id_col, text_col).select(id_col).distinct()
+    """The rows of ``docs`` that contain no benchmark item; rows with a null id stay.
+
+    Items of fewer than five words are no reason to drop a document, as they stand in
+    many by chance.
+    """
+    long = items.where(F.size(F.split(F.trim("text"), r"\s+")) >= SHINGLE_WORDS)
+    hits = find_items(docs, long, id_col, text_col).select(id_col).distinct()
     return docs.join(hits, id_col, "left_anti").select(docs.columns)
 
 

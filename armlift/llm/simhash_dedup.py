@@ -183,10 +183,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     missing, body = F.col(id_col).isNull().alias("missing"), F.xxhash64(text_col).alias("body")
     row = F.struct(missing, F.col(id_col).alias("id"), body)
-    marked = docs.withColumn("_row", row)
-    first = near_duplicate_groups(marked, "_row", text_col).select(F.col("component_id").alias("_first")).distinct()
-    kept = marked.join(first, F.col("_row") == F.col("_first"), "left_semi")
-    return kept.dropDuplicates(["_row"]).select(docs.columns)
+    marked = docs.select(row.alias("row"), F.struct("*").alias("doc"))
+    found = near_duplicate_groups(marked.select("row", F.col("doc")[text_col].alias("text")), "row", "text")
+    kept = marked.join(found.select(F.col("component_id").alias("row")).distinct(), "row", "left_semi")
+    return kept.dropDuplicates(["row"]).select(*(F.col("doc")[name].alias(name) for name in docs.columns))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,10 @@ def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (" ".join(f"{letter}{i}" for i in range(50)) for letter in "abcd")
     rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (2, c), (2, c), (3, c), (3, d), (4, d)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = [tuple(r) for r in simhash_dedup.drop_near_duplicates(docs).collect()]
+    docs = docs.withColumns({"row": F.lit("kept"), "_row": F.lit("kept"), "doc": F.lit("kept")})
+    found = simhash_dedup.drop_near_duplicates(docs).collect()
+    assert {tuple(r)[2:] for r in found} == {("kept",) * 3}
+    kept = [tuple(r)[:2] for r in found]
     assert sorted(kept, key=lambda r: r[1]) == [(1, a), (None, b), (2, c), (3, d)]
 
 
@@ -97,7 +100,7 @@ def test_benchmark_search_matches_comparing_all_pairs(spark, monkeypatch):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(500)] + ["The", "été"]
     prose = lambda n: rng.choices(words, k=n)
-    items = [prose(rng.choice([5, 6, 9, 17, 40, 70, 300])) for _ in range(60)] + [prose(4), []]
+    items = [prose(rng.choice([5, 6, 9, 17, 40, 70, 300])) for _ in range(60)] + [prose(4), prose(2), prose(1), []]
     docs = [None, "", "too short"]
     for i in range(200):
         text = prose(rng.choice([10, 300, 6000]))
@@ -108,14 +111,16 @@ def test_benchmark_search_matches_comparing_all_pairs(spark, monkeypatch):
             at = rng.randint(0, len(text))
             text[at:at] = item
         docs.append(" ".join(text).upper() if i % 5 == 0 else "\n".join(text))
-    ids = {i: decontamination.shingles(t or "") for i, t in enumerate(docs)}
+    docs.append("word " * 300_000)
+    ids = {i: {n: decontamination.shingles(t or "", n) for n in (1, 2, 4, 5)} for i, t in enumerate(docs)}
     expected = {
         (d, i)
         for i, item in enumerate(items)
-        if (wanted := decontamination.shingles(" ".join(item)))
+        if (size := min(len(item), 5)) and (wanted := decontamination.shingles(" ".join(item), size))
         for d, have in ids.items()
-        if len(wanted & have) >= 0.8 * len(wanted)
+        if len(wanted & have[size]) >= 0.8 * len(wanted)
     }
+    assert {len(items[i]) for _, i in expected} >= {1, 5, 6}
     frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").withColumn("item_id", F.lit(1))
     bench = spark.createDataFrame(
         [(i, " ".join(t)) for i, t in enumerate(items)] + [(99, None), (None, None)], "item_id long, text string"
@@ -130,5 +135,6 @@ def test_benchmark_search_matches_comparing_all_pairs(spark, monkeypatch):
         assert len(found) == len(expected)
     kept = decontamination.drop_contaminated(frame, bench)
     assert kept.columns == frame.columns
-    assert {r.doc_id for r in kept.collect()} == set(ids) - {d for d, _ in expected}
+    assert {r.doc_id for r in kept.collect()} == set(ids) - {d for d, i in expected if len(items[i]) > 4}
+    assert decontamination.find_items(frame.limit(0), bench).collect() == []
     assert decontamination.find_items(frame, bench.limit(0)).collect() == []
