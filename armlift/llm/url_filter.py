@@ -1,8 +1,9 @@
 """URL filter: a list of host and path rules, then a weighted vocabulary.
 
+Every word has a weight, and different words that weigh 1 together reject an address.
 Words that only occur in addresses of unwanted sites are *strict*: one is
-enough to reject. Words that ordinary addresses also use are *soft*: several
-different ones together reject. An Aho-Corasick automaton finds all of them in
+enough. Words that ordinary addresses also use are *soft*: it takes several. A team's
+own vocabulary can come from a table. An Aho-Corasick automaton finds all of them in
 one pass over the address; a hit counts only if no letter or digit touches it.
 """
 
@@ -33,7 +34,11 @@ SOFT = (
     "discount", "free", "hot", "loan", "loans", "lottery", "offer", "popup", "prize", "promo", "replica",
     "sale", "track", "tracker", "tracking", "win", "winner",
 )
+#: Different soft words that reject an address.
 SOFT_LIMIT = 2
+VOCABULARY = {word: 1 / SOFT_LIMIT for word in SOFT} | {word: 1.0 for word in STRICT}
+#: Most words that a vocabulary may have, as every task holds all of them.
+VOCABULARY_WORDS = 1_000_000
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -56,26 +61,37 @@ def longest_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return F.coalesce(*fits)
 
 
-def vocabulary_verdict(strict: tuple = STRICT, soft: tuple = SOFT, soft_limit: int = SOFT_LIMIT):
+def read_vocabulary(words: DataFrame) -> dict[str, float]:
+    """A vocabulary from a table of ``word`` and ``weight``; words repeated in it keep their largest weight.
+
+    Words are compared in lower case. NULLs and empty words are left out.
+    """
+    words = words.select(F.lower("word").alias("word"), F.col("weight").cast("double").alias("weight"))
+    words = words.where("word <> '' AND weight > 0").groupBy("word").agg(F.max("weight").alias("weight"))
+    found = words.limit(VOCABULARY_WORDS + 1).collect()
+    if len(found) > VOCABULARY_WORDS:
+        raise ValueError(f"a vocabulary may have {VOCABULARY_WORDS} words")
+    return {row["word"]: row["weight"] for row in found}
+
+
+def vocabulary_verdict(vocabulary: dict[str, float]):
     """A pandas UDF that gives ``allow`` or ``block`` for lower-case addresses."""
 
     @F.pandas_udf("string")
     def judge(addresses: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
-        for word in soft:
-            automaton.add_word(word, (len(word), False))
-        for word in strict:
-            automaton.add_word(word, (len(word), True))
+        for word, weight in vocabulary.items():
+            automaton.add_word(word, (len(word), weight))
         automaton.make_automaton()
 
         def verdict(text: str) -> str:
-            seen = set()
-            for end, (size, is_strict) in automaton.iter(text):
+            seen: dict[str, float] = {}
+            for end, (size, weight) in automaton.iter(text) if vocabulary else ():
                 start = end - size + 1
                 if text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum():
                     continue
-                seen.add(text[start : end + 1])
-                if is_strict or len(seen) >= soft_limit:
+                seen[text[start : end + 1]] = weight
+                if sum(seen.values()) > 1 - 1e-9:  # thirds may add up to a little less
                     return "block"
             return "allow"
 
@@ -85,7 +101,13 @@ def vocabulary_verdict(strict: tuple = STRICT, soft: tuple = SOFT, soft_limit: i
     return judge
 
 
-def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: tuple = RULES) -> DataFrame:
+def filter_urls(
+    pages: DataFrame,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    rules: tuple = RULES,
+    vocabulary: dict[str, float] = VOCABULARY,
+) -> DataFrame:
     """Host, path, rule and verdict for every address.
 
     The longest rule that fits decides; without one, the vocabulary does. A
@@ -94,7 +116,7 @@ def filter_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     columns are not read.
     """
     host, path = host_and_path(F.col(url_col))
-    judge = vocabulary_verdict()
+    judge = vocabulary_verdict(vocabulary)
     return (
         pages.select(
             id_col, F.lower(F.coalesce(url_col, F.lit(""))).alias("_url"), host.alias("host"), path.alias("path")
