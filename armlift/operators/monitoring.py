@@ -121,21 +121,28 @@ def order_attribution_rate(cart_events: DataFrame, order_lines: DataFrame) -> Da
     )
 
 
+#: Groups that offers are ranked in before the best of all are.
+OFFER_GROUPS = 256
+
+
 def top_offers(click_events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` offers with the most clean clicks, with their share of all clean clicks.
 
-    Per-offer counts are partial aggregates, so the hot offer is combined in
-    every map task; the top k is a bounded take-ordered, and the total is a
-    scalar subquery.
+    Offers are counted once, with a partial count in every map task. The best of each of
+    many groups of offers go on, together with the groups' totals, and only they are ranked.
     """
-    total = click_events.select(F.count(F.lit(1))).scalar()
-    per_offer = click_events.where(F.col("ware_md5").isNotNull()).groupBy("ware_md5").agg(
+    per_offer = click_events.groupBy("ware_md5").agg(
         F.count(F.lit(1)).alias("clicks"), F.coalesce(F.sum("price"), F.lit(0)).cast("long").alias("price_total")
     )
-    top = per_offer.orderBy(F.col("clicks").desc(), F.col("ware_md5").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("clicks").desc(), F.col("ware_md5").asc()))
-    return top.select(
-        rank.cast("int").alias("rank"), "ware_md5", "clicks", (F.col("clicks") / total).alias("share"), "price_total"
+    order = (F.col("ware_md5").isNull(), F.col("clicks").desc(), F.col("ware_md5").asc())
+    group = Window.partitionBy(F.pmod(F.xxhash64("ware_md5"), F.lit(OFFER_GROUPS)))
+    best = per_offer.withColumns(
+        {"_place": F.row_number().over(group.orderBy(*order)), "_clicks": F.sum("clicks").over(group)}
+    ).where(F.col("_place") <= k)
+    total = F.sum(F.when(F.col("_place") == 1, F.col("_clicks"))).over(Window.partitionBy())
+    ranked = best.withColumns({"_total": total, "rank": F.row_number().over(Window.orderBy(*order)).cast("int")})
+    return ranked.where((F.col("rank") <= k) & F.col("ware_md5").isNotNull()).select(
+        "rank", "ware_md5", "clicks", (F.col("clicks") / F.col("_total")).alias("share"), "price_total"
     )
 
 

@@ -7,7 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlift.operators import calibration, interactions, metrics, offer_reach as reach, price_quantiles, restatement, slot_reports, stats
+from armlift.operators import (
+    calibration,
+    interactions,
+    metrics,
+    price_quantiles,
+    restatement,
+    slot_reports,
+    stats,
+)
+from armlift.operators import joint_effects as joint
+from armlift.operators import offer_reach as reach
+from armlift.operators import price_drivers as drivers
 from armlift.operators.report import KEYS, samples_long
 from armlift.plans.inputs import STANDARD_BUILD, clean_clicks, fact_table, fact_version
 from armlift.session import shared_root
@@ -97,3 +108,13 @@ def offer_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different offers each bucket's users clicked, per region and recent span of days."""
     return reach.offer_reach(offer_summaries(spark, data_dir), STANDARD_BUILD.start_day, STANDARD_BUILD.end_day)
+
+
+def joint_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every experiment's effect on click price, corrected for all other experiments."""
+    return joint.joint_effects(clean_clicks(spark, data_dir), tables.scan_registry(spark, data_dir), STANDARD_BUILD)
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences in click price of the stored requests, split into category mix and prices within categories."""
+    return drivers.price_drivers(clean_clicks(spark, data_dir), tables.scan_requests(spark, data_dir), STANDARD_BUILD)

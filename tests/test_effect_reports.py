@@ -243,3 +243,60 @@ def test_offer_reach_is_close_to_exact_counts(spark, medium_dir):
                         offers[bucket, True, None, last, window].add(r.ware_md5)
     assert set(found) == set(offers)
     assert all(abs(found[key] - len(own)) <= 0.05 * len(own) for key, own in offers.items())
+
+
+@pytest.mark.parametrize("tables_name", ["odd", "sf0.01"])
+def test_joint_effects_equal_a_fit_of_single_clicks(spark, data_root, tables_name):
+    data_dir = os.path.join(data_root, tables_name)
+    buckets = sorted(r.bucket_id for r in tables.scan_registry(spark, data_dir).collect())
+    rows = inputs.clean_clicks(spark, data_dir).where("price IS NOT NULL").select("price", "test_buckets").collect()
+    named = [{int(t) for x in r.test_buckets.split(";") if (t := x.split(",")[0]).isascii() and t.isdigit()} for r in rows]
+    x = np.array([[1.0, *(b in own for b in buckets)] for own in named])
+    y = np.array([r.price * 0.3 for r in rows])
+    inverse = np.linalg.pinv(x.T @ x)
+    fit = inverse @ x.T @ y
+    middle = (x * ((y - x @ fit) ** 2)[:, None]).T @ x
+    covariance, span = inverse @ middle @ inverse, inverse @ (x.T @ x)
+    found = effect_jobs.joint_effects(spark, data_dir).collect()
+    assert len(found) == 14 and any(r.effect is not None for r in found)
+    for r in found:
+        c, t = buckets.index(r.control_id) + 1, buckets.index(r.test_id) + 1
+        assert (r.control_events, r.test_events) == (x[:, c].sum(), x[:, t].sum())
+        if r.control_events and r.test_events:
+            assert r.raw_difference == near(y[x[:, t] == 1].mean() - y[x[:, c] == 1].mean())
+        contrast = np.zeros(len(buckets) + 1)
+        contrast[[c, t]] = -1, 1
+        if np.abs(contrast @ span - contrast).max() > 1e-6:
+            assert (r.effect, r.std_error, r.p_value) == (None, None, None)
+            continue
+        error = math.sqrt(contrast @ covariance @ contrast)
+        assert (r.effect, r.std_error) == (near(contrast @ fit), near(error))
+        assert r.p_value == near(math.erfc(abs(r.effect) / error / math.sqrt(2)))
+
+
+@pytest.mark.parametrize("tables_name", ["odd", "sf0.001"])
+def test_price_drivers_add_up_to_the_difference_of_the_means(spark, data_root, tables_name):
+    data_dir = os.path.join(data_root, tables_name)
+    requests = tables.scan_requests(spark, data_dir)
+    clicks = inputs.clean_clicks(spark, data_dir).withColumn("click_type", F.lit("cpc")).where("price IS NOT NULL")
+    prices = defaultdict(lambda: defaultdict(list))
+    for r in metrics.tag_requests(event_counts.event_rows(clicks, STANDARD_BUILD), requests).collect():
+        prices[r.request_id, r.test_bucket_id][r.hid].append(r.price * 0.3)
+    found = {tuple(r)[:4]: r for r in effect_jobs.price_drivers(spark, data_dir).collect()}
+    count = 0
+    for request, control, test in pairs_of(requests.collect()):
+        c, t = prices[request.request_id, control], prices[request.request_id, test]
+        if not c or not t:
+            continue
+        own = [found[request.request_id, control, test, hid] for hid in {*c, *t}]
+        count += len(own)
+        for r in own:
+            assert (r.control_clicks, r.test_clicks) == (len(c.get(r.hid, ())), len(t.get(r.hid, ())))
+            if r.control_clicks and r.test_clicks:
+                shares = r.control_clicks / sum(map(len, c.values())) + r.test_clicks / sum(map(len, t.values()))
+                assert r.price_effect == near((statistics.fmean(t[r.hid]) - statistics.fmean(c[r.hid])) * shares / 2)
+            else:
+                assert r.price_effect == near(0.0)
+        means = [statistics.fmean(p for rows in side.values() for p in rows) for side in (c, t)]
+        assert sum(r.mix_effect + r.price_effect for r in own) == near(means[1] - means[0])
+    assert count == len(found)
