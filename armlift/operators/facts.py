@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armlift import schemas
-from armlift.config import BuildSpec
+from armlift.config import LEVEL_NAMES, BuildSpec
 from armlift.functions.columns import level_flag, split_fields
 from armlift.operators import attribution, cleaning
 
@@ -76,9 +76,9 @@ def union_channels(cpa_rows: DataFrame, cpc_rows: DataFrame) -> DataFrame:
 
 
 def expand_facts(rows: DataFrame, levels: dict[str, tuple[int, ...]]) -> DataFrame:
-    """Expands channel rows into memberships and flags their placements."""
-    expanded = membership_tokens(rows)
-    return with_placement_flags(expanded, levels).select(*schemas.FACTS.fieldNames())
+    """Expands channel rows into memberships and flags their placements, one column for each of ``levels``."""
+    columns = [name for name in schemas.FACTS.fieldNames() if name not in LEVEL_NAMES]
+    return with_placement_flags(membership_tokens(rows), levels).select(*columns, *levels)
 
 
 def channel_rows(

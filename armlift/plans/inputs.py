@@ -132,9 +132,12 @@ def fact_table(
     Jobs that read the facts go through here, so a report reads only the day
     partitions and buckets of its request instead of running the whole build.
     """
+    if data_version is None:
+        data_version = input_version(spark, data_dir)
     version = fact_version(spark, data_dir, spec, data_version)
     path = storage.published_path(spark, fact_root(spark, data_dir), version)
-    return storage.read_fact_table(spark, path or store_facts(spark, data_dir, spec, data_version))
+    path = path or store_facts(spark, data_dir, spec, data_version)
+    return storage.read_fact_table(spark, path, levels=spec.levels)
 
 
 def clean_carts(spark: SparkSession, data_dir: str, spec: BuildSpec = STANDARD_BUILD) -> DataFrame:

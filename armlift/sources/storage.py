@@ -10,12 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from armlift import schemas
+from armlift.config import LEVEL_NAMES
 
 SUCCESS_MARKER = "_SUCCESS"
 PUBLISHED = "version string, path string, published_at long"
@@ -60,18 +63,22 @@ def spread_by_day(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.sql("SELECT /*+ REBALANCE(day) */ * FROM {rows}", rows=rows)
 
 
-def replace_fact_days(facts: DataFrame, path: str, days: list[dt.date]) -> None:
-    """Replaces the ``days`` of the table at ``path`` by the stored rows ``facts``; other days are kept.
+def replace_fact_days(
+    facts: DataFrame, path: str, days: list[dt.date], present: list[dt.date] | None = None
+) -> None:
+    """Replaces the ``days`` of the table at ``path`` by the rows ``facts``; other days are kept.
 
     Days with rows are replaced by dynamic partition overwrite: new partitions
     are staged and moved in at job commit, so a stopped rebuild leaves the
     previous days in place. Days without rows get an empty partition. A rerun
-    gives the same table.
+    gives the same table. ``present`` names the days that have rows, if they are known;
+    otherwise ``facts`` is read again to find them, and should be stored.
     """
     (
         facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     )
-    present = {row["day"] for row in facts.select("day").distinct().collect()}
+    if present is None:
+        present = [row["day"] for row in facts.select("day").distinct().collect()]
     empty = facts.sparkSession.createDataFrame([], facts.drop("day").schema)
     for day in days:
         if day not in present:
@@ -95,15 +102,22 @@ def published_path(spark: SparkSession, root: str, version: str) -> str | None:
 
 
 def read_fact_table(
-    spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None
+    spark: SparkSession,
+    path: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    levels: Iterable[str] = LEVEL_NAMES,
 ) -> DataFrame:
-    """Reads a completed fact table; a day range prunes partitions at the scan."""
+    """Reads a completed fact table with its placement levels; a day range prunes partitions at the scan."""
     if not is_complete(spark, path):
         raise IncompleteTableError(f"no completed fact table at {path}")
-    df = spark.read.schema(schemas.STORED_FACTS).parquet(path)
+    fields = [field for field in schemas.STORED_FACTS.fields if field.name not in LEVEL_NAMES]
+    schema = T.StructType([*fields, *(T.StructField(name, T.BooleanType()) for name in levels)])
+    df = spark.read.schema(schema).parquet(path)
     if start is not None and end is not None:
         df = df.where(F.col("day").between(F.lit(start), F.lit(end)))
-    return df.select(*schemas.STORED_FACTS.fieldNames())
+    known = [name for name in schemas.STORED_FACTS.fieldNames() if name in schema.fieldNames()]
+    return df.select(*known, *(name for name in levels if name not in known))
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

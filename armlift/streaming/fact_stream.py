@@ -19,6 +19,7 @@ from armlift import schemas
 from armlift.config import BuildSpec
 from armlift.operators import attribution, cleaning, facts
 from armlift.session import cut_lineage
+from armlift.sources import storage
 from armlift.streaming import incremental
 
 LOG_COLUMN = "_log"
@@ -102,7 +103,7 @@ def process_fact_batch(
     cpa = attribution.attribute_orders(carts, orders, spec)
     cpc = attribution.lookup_conversion(clicks, rates, spec)
     day_facts = facts.expand_facts(facts.union_channels(cpa, cpc), spec.levels)
-    incremental.replace_days(spark, day_facts, facts_path, days, present, schemas.FACTS)
+    storage.replace_fact_days(storage.spread_by_day(day_facts), facts_path, days, present)
 
 
 def start_fact_stream(

@@ -100,32 +100,6 @@ def collect_days(days: DataFrame) -> list[dt.date]:
     return sorted(r["day"] for r in days.distinct().collect())
 
 
-def replace_days(
-    spark: SparkSession,
-    result: DataFrame,
-    path: str,
-    days: list[dt.date],
-    present_days: list[dt.date],
-    schema: T.StructType,
-    files_per_day: int = 8,
-) -> None:
-    """Replaces the ``days`` partitions of the table at ``path`` with ``result``.
-
-    Days with rows are replaced by dynamic partition overwrite in one job;
-    each day of ``days`` without rows gets an empty partition written over it.
-    """
-    (
-        result.repartition(F.col("day"), F.pmod(F.xxhash64(*result.columns), F.lit(files_per_day)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    without_day = T.StructType([f for f in schema.fields if f.name != "day"])
-    for day in sorted(set(days) - set(present_days)):
-        spark.createDataFrame([], without_day).write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
-
-
 def read_day_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a table maintained by :func:`replace_days` with its columns in schema order."""
+    """Reads a table that is replaced day by day, with its columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from armlift.operators import metrics
 from armlift.plans import experiment_jobs, storage_jobs
-from armlift.plans.inputs import REBUILD_END, REBUILD_START, STANDARD_EXPERIMENT, fact_table, fact_version
+from armlift.plans.inputs import (
+    REBUILD_END,
+    REBUILD_START,
+    STANDARD_BUILD,
+    STANDARD_EXPERIMENT,
+    fact_table,
+    fact_version,
+)
 from armlift.session import shared_root
 from armlift.sources import cache, exchange, storage
 
@@ -38,12 +46,21 @@ def test_partial_rebuild_keeps_other_days(spark, odd_dir):
     data_dir = odd_dir
     rebuilt = storage_jobs.rebuild_fact_days(spark, data_dir)
     assert rebuilt.where(~rebuilt.day.between(REBUILD_START, REBUILD_END)).count() == 0
-    table = storage.read_fact_table(spark, storage_jobs.rebuilt_facts_path(spark, data_dir))
+    table = storage_jobs.facts_with_rebuilt_days(spark, data_dir)
+    assert _same_bag(table.where(table.day.between(REBUILD_START, REBUILD_END)).select(*rebuilt.columns), rebuilt)
     outside = ~table.day.between(REBUILD_START, REBUILD_END)
     full = fact_table(spark, data_dir)
     assert _same_bag(table.where(outside), full.where(~full.day.between(REBUILD_START, REBUILD_END)))
 
 
+def test_a_build_keeps_levels_of_its_own(spark, odd_dir):
+    spec = replace(STANDARD_BUILD, levels={**STANDARD_BUILD.levels, "pp_search": (7, 22)})
+    table = fact_table(spark, odd_dir, spec)
+    assert set(table.columns) == {*fact_table(spark, odd_dir).columns, "pp_search"}
+    assert table.where("pp_search").count() == table.where("pp IN (7, 22)").count() > 0
+    assert _same_bag(table.drop("pp_search"), fact_table(spark, odd_dir))
+
+
 def test_a_stored_result_tells_its_parameters(spark, tmp_path):
     params = {"cache_key": "k", "num_splits": 20, "segment_geo_id": None}
     exchange.params_manifest(spark, params, f"{tmp_path}/params")
