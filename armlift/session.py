@@ -48,17 +48,16 @@ def build_session(
     return spark
 
 
-def state_session(spark: SparkSession) -> SparkSession:
-    """``spark`` itself, or a session beside it, that keeps streaming state in RocksDB.
+def state_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session beside ``spark`` that keeps streaming state in RocksDB, in ``partitions`` parts.
 
-    Streams with map state and timers need it. Other streams of ``spark`` keep their store.
+    Streams with map state and timers need that store. Every part costs each batch a task, so
+    a stream may want fewer than large joins do; a checkpoint keeps the number it began with.
     """
-    if spark.conf.get(STATE_STORE) == ROCKSDB:
-        return spark
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark = spark.newSession()
     spark.conf.set(STATE_STORE, ROCKSDB)
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return spark
 
 

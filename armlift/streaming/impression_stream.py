@@ -172,6 +172,7 @@ def start_impression_stream(
     spec: BuildSpec,
     accept_days: int = ACCEPT_DAYS,
     groups: int = GROUPS,
+    partitions: int | None = None,
     disorder: str = DISORDER,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
@@ -182,8 +183,9 @@ def start_impression_stream(
     ``landing`` names the folders where files of ``cart_log`` and ``order_log`` land, in
     order of arrival up to ``disorder``. ``results`` receives changed impressions and late
     rows, ``checkpoint`` keeps progress and state; a restart goes on where it stopped.
+    State is kept in ``partitions`` parts, by default as many as shuffles have.
     """
-    spark = state_session(spark)
+    spark = state_session(spark, min(groups, partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
     def read(name: str) -> DataFrame:
         rows = spark.readStream.schema(schemas.INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
