@@ -76,11 +76,21 @@ def as_text(found: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes().hex() for row in found.astype(">u2")], pa.string())
 
 
+def _hashed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What ``shingle_hashes`` finds in a column."""
+    data, offsets = blocks.buffers(column)
+    return shingle_hashes(data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+
+def _distinct(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The distinct shingle hashes of every text."""
+    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def _fingerprinted(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """Fingerprint and distinct shingle hashes of every text of a column."""
-    data, offsets = blocks.buffers(column)
-    hashes, bounds = shingle_hashes(data[offsets[0] : offsets[-1]], offsets - offsets[0])
-    return signatures(hashes, bounds), [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    found = _hashed(column)
+    return signatures(*found), _distinct(*found)
 
 
 def compare_texts(rows: DataFrame, text_col: str, other_cols: list[str], keep: list[str]) -> DataFrame:
@@ -136,7 +146,7 @@ def _alike(similarity: float):
         for batch in batches:
             for row, end, _, _ in blocks.text_blocks(batch.column(2)):
                 part = batch.slice(row, end - row)
-                sides = (_fingerprinted(part.column(side))[1] for side in (2, 3))
+                sides = (_distinct(*_hashed(part.column(side))) for side in (2, 3))
                 alike = pa.array([jaccard(a, b) >= similarity for a, b in zip(*sides)], pa.bool_())
                 yield pa.record_batch([part.column(0), part.column(1), alike], ["a", "b", "alike"])
 
@@ -163,7 +173,7 @@ def near_copy_groups(
     texts = marked.select("doc", "shingles", "bands").checkpoint()
     distinct = texts.groupBy("shingles").agg(F.min("doc").alias("first"), F.first("bands").alias("bands")).checkpoint()
     members = distinct.select(F.explode("bands").alias("band"), "shingles")
-    links = None
+    links = bodies = None
     while True:
         heads = members.groupBy("band").agg(F.min("shingles").alias("head"), F.count("*").alias("uses"))
         shared = members.join(heads.where("uses > 1"), "band").checkpoint()
@@ -171,8 +181,10 @@ def near_copy_groups(
         pairs = few.selectExpr("band", "shingles AS a").join(few.selectExpr("band", "shingles AS b"), "band").where("a < b")
         pairs = pairs.select("a", "b").unionByName(many.where("head < shingles").selectExpr("head AS a", "shingles AS b"))
         pairs = pairs.distinct().checkpoint()
-        asked = pairs.selectExpr("a AS shingles").unionByName(pairs.selectExpr("b AS shingles")).distinct()
-        bodies = marked.select("shingles", "body").join(asked, "shingles", "left_semi").dropDuplicates(["shingles"]).checkpoint()
+        if bodies is None:  # later rounds compare no other texts than the first
+            met = shared.select("shingles").distinct()
+            bodies = marked.select("shingles", "body").join(met, "shingles", "left_semi")
+            bodies = bodies.dropDuplicates(["shingles"]).checkpoint()
         for side in ("a", "b"):
             pairs = pairs.join(bodies.selectExpr(f"shingles AS {side}", f"body AS body_{side}"), side)
         pairs = pairs.select("a", "b", "body_a", "body_b")
