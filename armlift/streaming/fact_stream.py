@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from armlift import schemas
 from armlift.config import BuildSpec
 from armlift.operators import attribution, cleaning, facts
-from armlift.session import cut_lineage
+from armlift.session import expanding_session
 from armlift.sources import storage
 from armlift.streaming import incremental
 
@@ -92,18 +92,13 @@ def process_fact_batch(
     if not days:
         return
     in_days = F.col("day").isin(days)
-    carts = cut_lineage(
-        cleaning.clean_cart_events(incremental.rows_of_keys_in_days(logged["cart_log"], days), spec).where(in_days)
-    )
-    clicks = cut_lineage(
-        cleaning.clean_click_events(incremental.rows_of_keys_in_days(logged["click_log"], days), spec).where(in_days)
-    )
-    present = incremental.collect_days(carts.select("day").unionByName(clicks.select("day")))
+    carts = cleaning.clean_cart_events(logged["cart_log"], spec).where(in_days)
+    clicks = cleaning.clean_click_events(logged["click_log"], spec).where(in_days)
     orders = cleaning.valid_order_lines(logged["order_log"], spec)
     cpa = attribution.attribute_orders(carts, orders, spec)
     cpc = attribution.lookup_conversion(clicks, rates, spec)
-    day_facts = facts.expand_facts(facts.union_channels(cpa, cpc), spec.levels)
-    storage.replace_fact_days(storage.spread_by_day(day_facts), facts_path, days, present)
+    rows = storage.spread_by_day(facts.union_channels(cpa, cpc))
+    storage.replace_fact_days(facts.expand_facts(rows, spec.levels), facts_path, days)
 
 
 def start_fact_stream(
@@ -125,7 +120,7 @@ def start_fact_stream(
     query runs every ``processing_time``.
     """
     writer = (
-        read_log_streams(spark, landing, max_files_per_trigger)
+        read_log_streams(expanding_session(spark), landing, max_files_per_trigger)
         .writeStream.foreachBatch(
             lambda df, batch_id: process_fact_batch(df, batch_id, rates, state_root, facts_path, spec)
         )

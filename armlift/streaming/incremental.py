@@ -11,9 +11,8 @@ Every micro-batch of a streaming job goes through the same three steps:
    survivors of the reduction alike), plus the days of cart rows whose
    impression received order lines. This list is bounded by the days of the
    build, not by the data.
-3. Those days are recomputed with the batch operators from the logged rows
-   of the offers and blocks present on them (all the rows their reduction
-   needs, so the rest of the log is scanned but never shuffled), and replace
+3. Those days are recomputed with the batch operators from the logged rows,
+   which cross the network once, and replace
    their partitions of the output table; a day left without rows is replaced
    by an empty partition, so a superseded row never remains.
 
@@ -64,7 +63,8 @@ def logged_rows(
     return stored.where(keep).drop(BATCH_COLUMN)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
+def null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
+    """Equality of ``keys`` as a join condition, NULL equal to NULL."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
@@ -75,7 +75,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
 def days_of_touched_keys(logged: DataFrame, batch_rows: DataFrame, keys=DEDUP_KEYS) -> DataFrame:
     """Days of logged rows sharing an offer and page block with the batch (NULL equal to NULL)."""
     touched = checked_broadcast(batch_rows.select(*keys).distinct(), BATCH_KEYS_BROADCAST_MAX_ROWS)
-    return logged.join(touched, _null_safe_on(logged, touched, keys), "left_semi").select("day").distinct()
+    return logged.join(touched, null_safe_on(logged, touched, keys), "left_semi").select("day").distinct()
 
 
 def days_of_ordered_carts(logged_carts: DataFrame, batch_orders: DataFrame) -> DataFrame:
@@ -85,16 +85,6 @@ def days_of_ordered_carts(logged_carts: DataFrame, batch_orders: DataFrame) -> D
     return logged_carts.join(uids, "show_uid", "left_semi").select("day").distinct()
 
 
-def rows_of_keys_in_days(logged: DataFrame, days: list[dt.date], keys=DEDUP_KEYS) -> DataFrame:
-    """Every logged row (any day) of the offers and blocks that have a row on one of ``days``.
-
-    These are all the rows the reduction needs to pick the survivors of those
-    days, so only they, not the whole log, reach the window's shuffle.
-    """
-    in_days = logged.where(F.col("day").isin(days)).select(*keys).distinct()
-    return logged.join(in_days, _null_safe_on(logged, in_days, keys), "left_semi")
-
-
 def collect_days(days: DataFrame) -> list[dt.date]:
     """The affected days, bounded by the days of the build."""
     return sorted(r["day"] for r in days.distinct().collect())
