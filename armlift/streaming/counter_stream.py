@@ -3,14 +3,14 @@
 The click log lands as Parquet files in arrival order. The stream keeps, in
 Spark's state store, the current survivor of every offer and page block (the
 row with the smallest ``event_id`` among rows that pass the cleaning
-checks). When a micro-batch brings a smaller ``event_id`` for a key, the key
-emits the old survivor's token counts with a minus sign and the new one's
-with a plus sign; rows that lose, replayed copies included, emit nothing.
-Work per batch is therefore proportional to the batch, not to the history.
-
-A ``foreachBatch`` sink adds the batch's deltas to the previous snapshot of
-the counters and writes the result as the snapshot of that batch id. The
-state store and the snapshots are both versioned by batch id, so a batch
+checks). A micro-batch hands on only the survivors it changed; rows that lose,
+replayed copies included, change nothing.
+
+A ``foreachBatch`` sink logs the changed survivors, counts their memberships, and takes
+off those of the survivors they displaced. The log of earlier batches is read
+only when a batch displaces some. The sums are added to the previous snapshot of
+the counters and stored as the snapshot of that batch id. The state store, the log
+and the snapshots are all versioned by batch id, so a batch
 replayed after a stop recomputes the same deltas from the same state and
 rewrites the same snapshot: nothing is lost or doubled.
 """
@@ -18,20 +18,18 @@ rewrites the same snapshot: nothing is lost or doubled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from armlift import schemas
 from armlift.config import BuildSpec
-from armlift.functions.columns import digits_to_int
+from armlift.functions.columns import checked_broadcast, digits_to_int, split_fields
 from armlift.operators import cleaning, facts
+from armlift.streaming import incremental
 
 COUNTERS = T.StructType(
     [
@@ -41,11 +39,13 @@ COUNTERS = T.StructType(
         T.StructField("events", T.LongType()),
     ]
 )
-SURVIVOR_STATE = T.StructType(
+SURVIVORS = T.StructType(
     [
-        T.StructField("event_id", T.LongType()),
+        T.StructField("ware_md5", T.StringType()),
+        T.StructField("block_id", T.StringType()),
         T.StructField("day", T.DateType()),
         T.StructField("test_buckets", T.StringType()),
+        T.StructField("displaces", T.BooleanType()),
     ]
 )
 BATCH_COLUMN = "batch_id"
@@ -69,6 +69,8 @@ def survivor_counts(day, test_buckets: str, sign: int) -> list[tuple]:
 
     Tokens are the ';'-separated pieces, empty ones included; the bucket is
     the text before the first ',' when it is digits only and fits an int.
+    This is the rule for a single event in plain Python; :func:`survivor_totals`
+    applies it to whole tables.
     """
     per_bucket: dict[int, int] = {}
     for token in test_buckets.split(";"):
@@ -79,35 +81,56 @@ def survivor_counts(day, test_buckets: str, sign: int) -> list[tuple]:
     return [(day, bucket, sign * n, sign) for bucket, n in per_bucket.items()]
 
 
-def survivor_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counter deltas of one offer and page block when its survivor changes."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["event_id"].idxmin()]
-        if best is None or row["event_id"] < best["event_id"]:
-            best = row
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] <= best["event_id"]:
-        return
-    rows = []
-    if old is not None:
-        rows += survivor_counts(old[1], old[2], -1)
-    rows += survivor_counts(best["day"], best["test_buckets"], 1)
-    state.update((int(best["event_id"]), best["day"], best["test_buckets"]))
-    if rows:
-        yield pd.DataFrame(rows, columns=COUNTERS.fieldNames())
-
-
-def counter_deltas(clicks: DataFrame, spec: BuildSpec) -> DataFrame:
-    """The stream of counter deltas, keyed by offer and page block (NULL keys form their own group)."""
-    passing = cleaning.passes_checks(clicks, spec).select(*cleaning.DEDUP_KEYS, "event_id", "day", "test_buckets")
-    return passing.groupBy(*cleaning.DEDUP_KEYS).applyInPandasWithState(
-        survivor_deltas, COUNTERS, SURVIVOR_STATE, "append", GroupStateTimeout.NoTimeout
+def survivor_totals(survivors: DataFrame, sign: int) -> DataFrame:
+    """:func:`survivor_counts` of every row, summed per day and bucket."""
+    bucket = lambda token: digits_to_int(F.get(split_fields(token, ","), 0))
+    listed = survivors.select("day", F.transform(split_fields("test_buckets", ";"), bucket).alias("buckets"))
+    tokens = listed.select("*", F.posexplode("buckets").alias("pos", "test_bucket_id"))
+    first = F.array_position("buckets", F.col("test_bucket_id")) == F.col("pos") + 1
+    return (
+        tokens.where(F.col("test_bucket_id").isNotNull())
+        .groupBy("day", "test_bucket_id")
+        .agg((F.count(F.lit(1)) * sign).alias("tokens"), (F.count_if(first) * sign).alias("events"))
+    )
+
+
+def changed_survivors(clicks: DataFrame, spec: BuildSpec) -> DataFrame:
+    """The stream of survivors that a batch changed, per offer and page block (NULL keys form their own group).
+
+    Every row carries the time of its batch, which a replay keeps. A survivor is new when
+    its time is that of the present batch, and displaces another when the key has rows of other batches.
+    """
+    now = F.current_timestamp()
+    passing = cleaning.passes_checks(clicks, spec).withColumn("seen", now)
+    best = passing.groupBy(*cleaning.DEDUP_KEYS).agg(
+        F.min(F.struct("event_id", "seen", "day", "test_buckets")).alias("best"),
+        (F.min("seen") != F.max("seen")).alias("displaces"),
     )
+    return best.where(F.col("best.seen") == now).select(
+        *cleaning.DEDUP_KEYS, "best.day", "best.test_buckets", "displaces"
+    )
+
+
+def displaced_survivors(logged: DataFrame, changed: DataFrame) -> DataFrame:
+    """The last logged survivor of every key whose survivor ``changed`` replaces."""
+    keys = list(cleaning.DEDUP_KEYS)
+    replaced = checked_broadcast(changed.where("displaces").select(*keys), incremental.BATCH_KEYS_BROADCAST_MAX_ROWS)
+    found = logged.join(replaced, incremental.null_safe_on(logged, replaced, keys), "left_semi")
+    last = found.groupBy(*keys).agg(F.max_by(F.struct("day", "test_buckets"), BATCH_COLUMN).alias("last"))
+    return last.select("last.*")
+
+
+def count_survivors(changed: DataFrame, batch_id: int, counters_path: str) -> None:
+    """Logs the survivors changed by one batch and brings the counters up to date."""
+    spark, path = changed.sparkSession, f"{counters_path.rstrip('/')}-survivors"
+    incremental.append_batch(changed, path, batch_id)
+    schema = T.StructType([*SURVIVORS.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    changed = spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) == batch_id)
+    deltas = survivor_totals(changed, 1)
+    if not changed.where("displaces").isEmpty():
+        earlier = spark.read.schema(schema).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+        deltas = deltas.unionByName(survivor_totals(displaced_survivors(earlier, changed), -1))
+    merge_deltas(deltas, batch_id, counters_path)
 
 
 def _snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -168,8 +191,9 @@ def start_counter_stream(
         spark.readStream.schema(schemas.CLICK_LOG).option("maxFilesPerTrigger", max_files_per_trigger).parquet(click_landing)
     )
     writer = (
-        counter_deltas(clicks, spec)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_deltas(df, batch_id, counters_path))
+        changed_survivors(clicks, spec)
+        .writeStream.foreachBatch(lambda df, batch_id: count_survivors(df, batch_id, counters_path))
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
