@@ -4,7 +4,7 @@ The cart and order logs are read as streams in the order in which their rows lan
 rows of an open impression are kept in Spark's state store, so replayed copies count
 once and a late event or order corrects the impression's numbers. Impressions are dealt
 into groups by a hash of their id; a group is called once per batch, reads and writes
-only the impressions the batch touches, and has a timer for each day on which some of
+its open impressions in one piece, and has a timer for each day on which some of
 them can be forgotten. State therefore holds the traffic of some weeks, however long the
 stream runs.
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -118,6 +119,71 @@ class ImpressionRows(StatefulProcessor):
         return iter(())
 
 
+class GroupState:
+    """The open impressions of one group, held in memory while the group is called.
+
+    Offers :class:`ImpressionRows` the map and the timers it asks for. One by one, every impression
+    would cost a call to the state store for reading and one for writing.
+    """
+
+    def __init__(self, packed: bytes | None):
+        self.rows = json.loads(zlib.decompress(packed)) if packed else {}
+        self.timers: set[int] = set()
+
+    def packed(self) -> bytes:
+        return zlib.compress(json.dumps(self.rows).encode(), 1)
+
+    def getMapState(self, *_) -> GroupState:
+        return self
+
+    def getValue(self, key: tuple) -> tuple | None:
+        return self.rows.get(key[0])
+
+    def updateValue(self, key: tuple, value: tuple) -> None:
+        self.rows[key[0]] = value
+
+    def removeKey(self, key: tuple) -> None:
+        del self.rows[key[0]]
+
+    def iterator(self) -> Iterator[tuple]:
+        return (((uid,), value) for uid, value in self.rows.items())
+
+    def registerTimer(self, at: int) -> None:
+        self.timers.add(at)
+
+
+class ImpressionGroups(StatefulProcessor):
+    """Calls :class:`ImpressionRows` for a group, with its state read and written in one piece."""
+
+    def __init__(self, impressions: ImpressionRows):
+        self.impressions = impressions
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.stored = handle.getValueState("group", "packed binary")
+
+    def close(self) -> None:
+        pass
+
+    def _call(self, method: str, *args) -> Iterator[Row]:
+        value = self.stored.get()
+        state = GroupState(value[0] if value else None)
+        self.impressions.init(state)
+        yield from getattr(self.impressions, method)(*args)
+        if state.rows:
+            self.stored.update((state.packed(),))
+        else:
+            self.stored.clear()
+        for at in state.timers:
+            self.handle.registerTimer(at)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        return self._call("handleInputRows", key, rows, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        return self._call("handleExpiredTimer", key, timerValues, expiredTimerInfo)
+
+
 def in_time(day: str, accept_days: int = ACCEPT_DAYS) -> Column:
     """Whether a row landed before the start (UTC) of its day plus ``accept_days`` days."""
     closes = (F.unix_date(day) + accept_days).cast("long") * _DAY_MS * 1000
@@ -195,7 +261,7 @@ def start_impression_stream(
     logs = [read(name).withWatermark("arrived_at", disorder) for name in ("cart_log", "order_log")]
     rows = counting_rows(*logs, spec, accept_days).withColumn("group", F.pmod(F.xxhash64("show_uid"), F.lit(groups)))
     changes = rows.groupBy("group").transformWithState(
-        ImpressionRows(spec.order_lag_days, accept_days), EPISODES, "Update", "EventTime"
+        ImpressionGroups(ImpressionRows(spec.order_lag_days, accept_days)), EPISODES, "Update", "EventTime"
     )
     late = counting_rows(read("cart_log"), read("order_log"), spec, accept_days, late=True)
     started = []

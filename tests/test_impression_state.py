@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 from types import SimpleNamespace
 
-from armlift.streaming.impression_stream import _DAY_MS, ImpressionRows
+from armlift.streaming.impression_stream import _DAY_MS, ImpressionGroups, ImpressionRows
 
 
 class Store(dict):
@@ -50,3 +50,32 @@ def test_an_impression_is_corrected_and_forgotten_after_its_order_window():
     assert expire(112) == {("a",), ("b",)}
     assert expire(113) == {("b",)}
     assert expire(117) == set()
+
+
+def test_a_group_calls_the_state_store_once_for_all_its_impressions():
+    calls = []
+
+    class Value:
+        stored = None
+
+        def get(self):
+            calls.append("get")
+            return self.stored
+
+        def update(self, value):
+            calls.append("update")
+            self.stored = value
+
+        def clear(self):
+            self.stored = None
+
+    value, timers = Value(), set()
+    groups = ImpressionGroups(ImpressionRows(order_lag_days=7, accept_days=10))
+    groups.init(SimpleNamespace(getValueState=lambda *_: value, registerTimer=timers.add))
+    found = list(groups.handleInputRows(None, [row(f"u{n}", n, 100) for n in range(50)], None))
+    assert len(found) == 50 and calls == ["get", "update"]
+    (again,) = groups.handleInputRows(None, [row("u7", 7, 100), row("u8", 60, 101)], None)
+    assert (again.show_uid, again.version, again.cart_events) == ("u8", 2, 2)
+    assert timers == {117 * _DAY_MS}
+    list(groups.handleExpiredTimer(None, None, SimpleNamespace(getExpiryTimeInMs=lambda: 117 * _DAY_MS)))
+    assert value.stored is None
